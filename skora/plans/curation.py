@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from skora.functions.keys import slash_path
 from skora.functions.vectors import l2_norm, unit_vector
-from skora.operators import dedup
+from skora.operators import dedup, evaluate
+from skora.session import output_dir
+from skora.sources import sinks
 from skora.tables import read_table
 
 # Reference SQL (DuckDB) for the pair list: an exhaustive self-join.
@@ -145,3 +147,45 @@ def normalize_vectors(df: DataFrame, col: str = "embedding") -> DataFrame:
     computed once per row in its own projection, not per element."""
     with_norm = df.withColumn("norm", l2_norm(col))
     return with_norm.withColumn(col, unit_vector(col, F.col("norm")))
+
+
+def curate(emb: DataFrame, out: str, threshold: float = 0.97) -> dict[str, DataFrame]:
+    """Near-duplicate curation as written tables under ``out``: the pair
+    table, the cross-target pairs, the survivors and survivor counts per
+    target. The pair table is written once and the rest is derived from
+    the written copy, so the quadratic step runs once."""
+    rows = dedup.distinct_embeddings(emb)
+    sinks.write_table(dedup.similar_pairs(rows, threshold), f"{out}/pairs")
+    pairs = emb.sparkSession.read.parquet(f"{out}/pairs")
+    sinks.write_table(dedup.label_conflicts(pairs), f"{out}/cross_target_pairs")
+    losers = pairs.where(F.col("target_a") == F.col("target_b")).select(F.col("id_b").alias("sample_id")).distinct()
+    sinks.write_table(rows.join(losers, "sample_id", "left_anti").select("sample_id", "target"), f"{out}/survivors")
+    survivors = emb.sparkSession.read.parquet(f"{out}/survivors")
+    sinks.write_table(evaluate.class_counts(survivors, "target").withColumnRenamed("class", "target"),
+                      f"{out}/survivor_counts")
+    spark = emb.sparkSession
+    return {name: spark.read.parquet(f"{out}/{name}")
+            for name in ("pairs", "cross_target_pairs", "survivors", "survivor_counts")}
+
+
+def near_duplicate_curation(spark: SparkSession, root: str, threshold: float = 0.97,
+                            path: str | None = None) -> DataFrame:
+    """Find near-identical samples, write the curation tables and return the
+    survivors (``sample_id, target``)."""
+    out = path or output_dir(spark, "curation")
+    return curate(read_table(spark, root, "sketch_embeddings"), out, threshold)["survivors"]
+
+
+def near_duplicates_approx(spark: SparkSession, root: str, threshold: float = 0.97) -> DataFrame:
+    """Near-identical pairs by hyperplane LSH with exact verification."""
+    emb = read_table(spark, root, "sketch_embeddings")
+    return dedup.approx_similar_pairs(emb, threshold).select("id_a", "id_b", "similarity", "target_a", "target_b")
+
+
+def survivors_with_paths(spark: SparkSession, root: str, threshold: float = 0.97) -> DataFrame:
+    """Curation survivors beside their normalised manifest paths."""
+    survivors = dedup.drop_near_duplicates(read_table(spark, root, "sketch_embeddings"), threshold) \
+        .select("sample_id")
+    manifest = read_table(spark, root, "sketch_train").select("sample_id", slash_path("image_path").alias("image_path"),
+                                                              "target")
+    return manifest.join(survivors, "sample_id", "left_semi")
