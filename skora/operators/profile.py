@@ -39,11 +39,13 @@ def exact_quantiles(long_df: DataFrame, group_cols: list[str], value_col: str, t
     return picked.groupBy(*group_cols).pivot("_name", list(quantiles)).agg(F.first(value))
 
 
-def long_format(df: DataFrame, columns: list[str], id_col: str, value_type: str = "double") -> DataFrame:
-    """``id, column, value`` rows for the given columns."""
-    return df.select(id_col, F.explode(F.array(*[
+def long_format(df: DataFrame, columns: list[str], id_col: str, value_type: str = "double",
+                keep: list[str] | None = None) -> DataFrame:
+    """``id, keep..., column, value`` rows for the given columns."""
+    keep = list(keep or [])
+    return df.select(id_col, *keep, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast(value_type).alias("value")) for c in columns])).alias("_kv")) \
-        .select(id_col, "_kv.column", "_kv.value")
+        .select(id_col, *keep, "_kv.column", "_kv.value")
 
 
 def profile_table(df: DataFrame, id_col: str) -> DataFrame:

@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from skora.functions.keys import path_keys, slash_path
+from skora.functions.keys import path_keys, seeded_hash, slash_path
+from skora.operators import evaluate
 from skora.operators import images as ops
+from skora.operators.models import run_models
 from skora.operators import profile
 from skora.operators.positions import with_group_rank, with_position
 from skora.plans import splits as split_jobs
@@ -136,8 +139,7 @@ def class_box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts per class for height, width
     and aspect ratio."""
     joined = _features_by_class(spark, root).withColumn("_tie", F.concat_ws("|", "path", F.col("sample_id").cast("string")))
-    longs = profile.long_format(joined.withColumn("target", F.col("target")), ["height", "width", "img_aspect_ratio"],
-                                "_tie").join(joined.select("_tie", "target"), "_tie")
+    longs = profile.long_format(joined, ["height", "width", "img_aspect_ratio"], "_tie", keep=["target"])
     out = profile.box_stats(longs, ["target", "column"], "_tie")
     return out.select(F.col("target").cast("int"), "column", F.col("n").cast("bigint"), "q1", "median", "q3",
                       "low", "high", F.col("outliers").cast("bigint"))
@@ -273,3 +275,73 @@ def image_store_audit(spark: SparkSession, root: str) -> DataFrame:
     relisted = named.where((F.col("_dir") == "train/") & (F.col("_ids") > 1)) \
         .select(F.lit("relisted").alias("problem"), "path", "n")
     return missing.unionByName(unlisted).unionByName(unreadable).unionByName(relisted)
+
+
+def _decoded_test(spark: SparkSession, root: str) -> DataFrame:
+    """Test manifest paths joined to their store files (under ``/test/``)
+    and decoded; ``status`` as in :func:`_decoded`."""
+    manifest = read_table(spark, root, "sketch_test").select("image_path").where(F.col("image_path").isNotNull()) \
+        .distinct()
+    files = _files(spark, root).where(F.col("path").contains("/test/")) \
+        .select(_after("path", "/test/").alias("image_path"), "path", "content").dropDuplicates(["image_path"])
+    decoded = ops.decode(manifest.join(files, "image_path", "left"))
+    return decoded.withColumn("status", F.when(F.col("path").isNull(), "missing")
+                              .when(F.col("data").isNull(), "undecodable").otherwise("ok"))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def embed_images(spark: SparkSession, root: str, model, path: str | None = None, buckets: int = 8,
+                 batch_size: int = 64) -> DataFrame:
+    """Embed every decodable labelled image with a caller-supplied frozen
+    model and write the embedding table.
+
+    The work is split into ``buckets`` by a hash of ``sample_id``; each
+    bucket is written atomically and skipped when the job is run again on
+    the same ``path``, so a stopped job resumes without gaps or duplicates.
+    """
+    out = path or output_dir(spark, "embeddings")
+    images_path = f"{out}/_images"
+    if not path_exists(spark, f"{images_path}/_SUCCESS"):
+        sinks.write_table(_decoded(spark, root), images_path, ["status"])
+    images = read_decoded(spark, images_path).withColumn(
+        "_bucket", F.pmod(seeded_hash(0, "embed", "sample_id"), F.lit(buckets)))
+    for bucket in range(buckets):
+        target = f"{out}/table/bucket={bucket}"
+        if path_exists(spark, f"{target}/_SUCCESS"):
+            continue
+        part = images.where(F.col("_bucket") == bucket)
+        embedded = ops.apply_model(part, ["sample_id", "target"], model, "embedding", T.ArrayType(T.FloatType()),
+                                   batch_size)
+        sinks.write_table(embedded, target)
+    return spark.read.parquet(f"{out}/table").select("sample_id", "target", "embedding")
+
+
+def score_models(spark: SparkSession, root: str, models: dict, path: str | None = None,
+                 batch_size: int = 64) -> DataFrame:
+    """Score every decodable test image with each caller-supplied model;
+    undecodable and missing images are written to a quarantine. Each batch
+    is decoded and preprocessed once for all models."""
+    out = path or output_dir(spark, "scores")
+    sinks.write_table(_decoded_test(spark, root), f"{out}/_images", ["status"])
+    decoded = spark.read.parquet(f"{out}/_images")
+    images = decoded.where(F.col("status") == "ok")
+    scored = run_models(images, ["image_path"], models, "scores", batch_size)
+    sinks.write_table(scored, f"{out}/table")
+    return spark.read.parquet(f"{out}/table").select("model_id", "image_path", "scores")
+
+
+def misclassified_images(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded images of held-out misses (``run_id, image_path, target,
+    pred`` beside the pixels); the filter runs before any decoding."""
+    misses = evaluate.misclassified(read_table(spark, root, "oof_predictions")) \
+        .select("run_id", slash_path("image_path").alias("image_path"), "target", "pred").distinct()
+    files = _train_files(_files(spark, root)).select(F.col("_rel").alias("image_path"), "content") \
+        .dropDuplicates(["image_path"])
+    decoded = ops.decode(misses.join(files, "image_path"))
+    return decoded.where(F.col("data").isNotNull())
