@@ -30,8 +30,7 @@ FROM p a JOIN p b ON a.image_path = b.image_path AND a.checkpoint < b.checkpoint
 GROUP BY a.checkpoint, b.checkpoint
 """
 
-# Vote without re-applying softmax; the argmax is taken on rounded means so
-# that summation order cannot move a tie.
+# Vote without re-applying softmax: mean probability per class, then argmax.
 SOFT_VOTE_SQL = """
 WITH r AS (SELECT DISTINCT ON (checkpoint, image_path) checkpoint, image_path, logits::DOUBLE[] AS z FROM model_logits),
 e AS (SELECT checkpoint, image_path, list_transform(z, lambda x: exp(x - list_max(z))) AS ez FROM r),
@@ -79,3 +78,17 @@ def ensemble_checkpoints(spark: SparkSession, root: str, path: str | None = None
     path = path or output_dir(spark, "submission")
     sinks.write_submission(sub, path)
     return sinks.read_submission(spark, path)
+
+
+ENSEMBLE_CHECKPOINTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (checkpoint, image_path) checkpoint, image_path, logits::DOUBLE[] AS z FROM model_logits),
+e AS (SELECT checkpoint, image_path, list_transform(z, lambda x: exp(x - list_max(z))) AS ez FROM r),
+p AS (SELECT checkpoint, image_path, list_transform(ez, lambda x: x / list_sum(ez)) AS probs FROM e),
+u AS (SELECT image_path, unnest(probs) AS v, generate_subscripts(probs, 1) AS i FROM p),
+m AS (SELECT image_path, i, avg(v) AS v FROM u GROUP BY image_path, i),
+l AS (SELECT image_path, list(v ORDER BY i) AS probs FROM m GROUP BY image_path),
+t AS (SELECT DISTINCT image_path FROM sketch_test WHERE image_path IS NOT NULL)
+SELECT TRY_CAST(NULLIF(regexp_extract(t.image_path, '([0-9]+)', 1), '') AS BIGINT) AS ID, t.image_path,
+       (list_position(l.probs, list_max(l.probs)) - 1)::INT AS target
+FROM t LEFT JOIN l USING (image_path)
+"""
