@@ -21,7 +21,8 @@ def unit_vector(col: str | Column, norm: Column) -> Column:
     """``v / max(norm, 1e-12)`` in double; a zero vector stays zero."""
     c = F.col(col) if isinstance(col, str) else col
     denom = F.greatest(norm, F.lit(NORM_EPS))
-    return F.transform(c, lambda x: x.cast("double") / denom)
+    # the norm is repeated into an array so it is evaluated once per row
+    return F.zip_with(c, F.array_repeat(denom, F.size(c)), lambda x, d: x.cast("double") / d)
 
 
 def list_matrix(arr: pa.Array | pa.ChunkedArray, dtype=np.float64) -> np.ndarray:

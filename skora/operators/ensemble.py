@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skora.functions.scores import apply_steps, argmax, drop_helpers, softmax_steps
+from skora.functions.scores import apply_steps, argmax, drop_helpers, elementwise_mean, softmax_steps
 
 
 def distinct_scores(logits: DataFrame, model_col: str = "checkpoint", key_col: str = "image_path") -> DataFrame:
@@ -62,8 +62,7 @@ def soft_vote(logits: DataFrame, resoftmax: bool = False, model_col: str = "chec
         steps2, probs = _softmax_each(F.col("_p1"), False)
         out = apply_steps(out, steps2)
     out = out.withColumn("_n", F.size(probs))
-    mean = F.transform(F.get(F.col(probs), 0), lambda _, i: F.aggregate(
-        F.col(probs), F.lit(0.0), lambda acc, v: acc + F.get(v, i)) / F.col("_n"))
+    mean = elementwise_mean(F.col(probs), F.size(F.get(F.col(probs), 0)))
     out = out.withColumn("probs", mean).withColumn("pred", argmax("probs"))
     return out.select(key_col, F.col("_n").cast("int").alias("n_models"), "probs", "pred")
 
