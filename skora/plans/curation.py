@@ -15,7 +15,7 @@ from skora.session import output_dir
 from skora.sources import sinks
 from skora.tables import read_table
 
-# Reference SQL (DuckDB) for the pair list: an exhaustive self-join.
+# DuckDB SQL stating the same pair list as an exhaustive self-join.
 SIMILAR_PAIRS_SQL = r"""
 WITH e AS (
   SELECT sample_id, any_value(target) AS target, any_value(embedding)::DOUBLE[] AS v

@@ -35,6 +35,12 @@ def root001():
     return data_root("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_root():
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return data_root("odd")
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLES:
