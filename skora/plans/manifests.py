@@ -104,7 +104,8 @@ def first_classes(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """All manifest rows of the first ``n`` classes in label order."""
     rows = read_table(spark, root, "sketch_train").select("sample_id", "class_name", "image_path", "target").distinct()
     first = rows.where(F.col("target").isNotNull()).select("target").distinct().orderBy("target").limit(n)
-    return rows.join(F.broadcast(first), "target", "left_semi")
+    return rows.join(F.broadcast(first), "target", "left_semi") \
+        .select("sample_id", "class_name", "image_path", "target")
 
 
 def random_samples(spark: SparkSession, root: str, n: int = 10, seed: int = 42) -> DataFrame:

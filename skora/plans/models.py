@@ -21,7 +21,7 @@ def _embeddings(spark: SparkSession, root: str) -> DataFrame:
 def fit_linear_head(spark: SparkSession, root: str) -> DataFrame:
     """Fit a multinomial linear head on all embeddings and score the same rows."""
     emb = _embeddings(spark, root).cache()
-    model = models.fit_linear_head(emb)
+    model = models.fit_linear_head(emb, num_classes=NUM_CLASSES)
     return models.score(model, emb.select("sample_id", "target", "embedding")) \
         .select("sample_id", "target", "pred", "probs")
 
@@ -55,7 +55,7 @@ def holdout_train_predict(spark: SparkSession, root: str, fraction: float = 0.2,
     emb = _embeddings(spark, root)
     split = splits.protect_rare_classes(emb, fraction, seed).select("sample_id", "split")
     data = emb.join(split, "sample_id").cache()
-    model = models.fit_linear_head(data.where(F.col("split") == "train"))
+    model = models.fit_linear_head(data.where(F.col("split") == "train"), num_classes=NUM_CLASSES)
     held = models.score(model, data.where(F.col("split") == "valid").select("sample_id", "target", "embedding"))
     sinks.write_table(held.select("sample_id", "target", "pred"), f"{out}/valid_predictions")
     test = models.score(model, _test_embeddings(spark, root))
@@ -73,7 +73,7 @@ def kfold_train_predict(spark: SparkSession, root: str, k: int = 5, seed: int =
     data = emb.join(folds, "sample_id").cache()
     test = _test_embeddings(spark, root).cache()
     for fold in range(k):
-        model = models.fit_linear_head(data.where(F.col("fold") != fold))
+        model = models.fit_linear_head(data.where(F.col("fold") != fold), num_classes=NUM_CLASSES)
         held = models.score(model, data.where(F.col("fold") == fold).select("sample_id", "target", "embedding", "fold"))
         sinks.write_table(held.select("sample_id", "target", "pred", "fold"), f"{out}/oof/fold={fold}")
         scored = models.score(model, test).select("image_path", F.lit(fold).alias("model"), "probs")
@@ -90,4 +90,4 @@ def hyperparameter_sweep(spark: SparkSession, root: str, k: int = 2, seed: int =
     emb = _embeddings(spark, root)
     folds = splits.stratified_kfold(emb, k, seed)
     grid = {"regParam": [1e-4, 1e-2], "elasticNetParam": [0.0, 0.5]}
-    return models.sweep(emb, folds, grid)
+    return models.sweep(emb, folds, grid, num_classes=NUM_CLASSES)
