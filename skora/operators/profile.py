@@ -132,8 +132,10 @@ def density(long_df: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian kernel density per column on an even grid from
     ``min - 3b`` to ``max + 3b``, bandwidth ``b = s * n^(-1/5)``.
 
-    Every value meets every grid point of its column (a fixed fan-out of
-    ``points``), and the sums are partially aggregated in each task.
+    Values are first counted per distinct value, so only distinct values
+    meet the grid points (a fixed fan-out of ``points`` each); image sizes
+    and shapes repeat heavily, so the fan-out stays far below the row
+    count. The weighted sums are partially aggregated in each task.
     """
     vals = long_df.where(F.col("value").isNotNull())
     stats = vals.groupBy("column").agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("value").alias("_s"),
@@ -142,12 +144,15 @@ def density(long_df: DataFrame, points: int = 200) -> DataFrame:
         .withColumn("_b", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))) \
         .withColumn("_x0", F.col("_min") - 3 * F.col("_b")) \
         .withColumn("_step", (F.col("_max") + 3 * F.col("_b") - F.col("_x0")) / (points - 1))
-    fanned = vals.join(F.broadcast(stats), "column") \
+    distinct_values = vals.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_w"))
+    # one row per column: bounded by the number of profiled columns
+    fanned = distinct_values.join(F.broadcast(stats), "column") \
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))) \
         .withColumn("x", F.col("_x0") + F.col("point") * F.col("_step"))
     z = (F.col("x") - F.col("value")) / F.col("_b")
     kernel = F.exp(-0.5 * z * z) / (F.col("_b") * F.lit(math.sqrt(2 * math.pi)))
-    return fanned.groupBy("column", "point").agg(F.first("x").alias("x"), F.avg(kernel).alias("density")) \
+    return fanned.groupBy("column", "point").agg(
+        F.first("x").alias("x"), (F.sum(F.col("_w") * kernel) / F.sum("_w")).alias("density")) \
         .select("column", F.col("point").cast("int"), "x", "density")
 
 
