@@ -250,18 +250,25 @@ def class_contact_sheets(spark: SparkSession, root: str, columns: int = 5, per_s
     return ops.contact_sheets(ranked, "_slot", "target", columns, per_sheet)
 
 
-def image_store_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Files missing, files unlisted, files unreadable and paths listed twice."""
+def image_store_audit(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Files missing, files unlisted, files unreadable and paths listed twice.
+
+    Manifest paths become store paths under ``store_root`` (by default the
+    folder above ``train/`` and ``test/`` in the store listing, found by a
+    scalar subquery).
+    """
     files = _files(spark, root).select("path", "content")
-    store_root = F.regexp_extract("path", r"^(.*/)(train|test)/", 1)
-    roots = files.select(store_root.alias("_root")).where(F.col("_root") != "").distinct()
+    if store_root is None:
+        folder = F.regexp_extract("path", r"^(.*/)(train|test)/", 1)
+        base = files.select(folder.alias("_root")).where(F.col("_root") != "").agg(F.min("_root")).scalar()
+    else:
+        base = F.lit(store_root)
     train = read_table(spark, root, "sketch_train").select("sample_id", slash_path("image_path").alias("_p"))
     test = read_table(spark, root, "sketch_test").select(F.lit(None).cast("bigint").alias("sample_id"),
                                                          F.col("image_path").alias("_p"))
-    # the store roots are the distinct folders above train/ and test/: a handful of rows
     listed = train.withColumn("_dir", F.lit("train/")).unionByName(test.withColumn("_dir", F.lit("test/"))) \
-        .where(F.col("_p").isNotNull()).crossJoin(F.broadcast(roots)) \
-        .select("sample_id", F.concat("_root", "_dir", "_p").alias("path"), "_dir")
+        .where(F.col("_p").isNotNull()) \
+        .select("sample_id", F.concat(base, "_dir", "_p").alias("path"), "_dir")
     named = listed.groupBy("path", "_dir").agg(F.count(F.lit(1)).alias("n"),
                                                F.count_distinct("sample_id").alias("_ids"))
     in_store = files.where(F.col("path").rlike("/(train|test)/"))
