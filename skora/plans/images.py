@@ -315,14 +315,17 @@ def embed_images(spark: SparkSession, root: str, model, path: str | None = None,
     out = path or output_dir(spark, "embeddings")
     images_path = f"{out}/_images"
     if not path_exists(spark, f"{images_path}/_SUCCESS"):
-        sinks.write_table(_decoded(spark, root), images_path, ["status"])
-    images = read_decoded(spark, images_path).withColumn(
-        "_bucket", F.pmod(seeded_hash(0, "embed", "sample_id"), F.lit(buckets)))
+        # staged by status and bucket, so each bucket's job reads only its own folders
+        staged = _decoded(spark, root).withColumn("bucket", F.pmod(seeded_hash(0, "embed", "sample_id"),
+                                                                   F.lit(buckets)).cast("int"))
+        sinks.write_table(staged, images_path, ["status", "bucket"])
+    staged = spark.read.parquet(images_path).where(F.col("status") == "ok")
     for bucket in range(buckets):
         target = f"{out}/table/bucket={bucket}"
         if path_exists(spark, f"{target}/_SUCCESS"):
             continue
-        part = images.where(F.col("_bucket") == bucket)
+        part = staged.where(F.col("bucket") == bucket) \
+            .select("sample_id", "target", "height", "width", "channels", "data")
         embedded = ops.apply_model(part, ["sample_id", "target"], model, "embedding", T.ArrayType(T.FloatType()),
                                    batch_size)
         sinks.write_table(embedded, target)
