@@ -130,21 +130,23 @@ def mix_pairs(batches: DataFrame, labels: DataFrame, size: int, ratio: float = 0
     A batch of ``B >= 2`` rows gets exactly ``max(1, int(B * ratio))``
     distinct anchors, the rows with the smallest hash; each anchor's partner
     is another row of the batch, drawn uniformly (repeats allowed). A batch
-    of one row gives no pair. Windows here span one batch, at most ``size``
-    rows.
+    of one row gives no pair. A plan of several epochs is paired per epoch
+    (and keeps its ``epoch`` column), with fresh draws in each. Windows here
+    span one batch, at most ``size`` rows.
     """
-    rows = batches.select("batch", id_col, (F.col("position") - F.col("batch") * F.lit(size)).alias("_slot"))
-    by_batch = Window.partitionBy("batch")
+    keys = [c for c in ("epoch",) if c in batches.columns] + ["batch"]
+    rows = batches.select(*keys, id_col, (F.col("position") - F.col("batch") * F.lit(size)).alias("_slot"))
+    by_batch = Window.partitionBy(*keys)
     sized = rows.withColumn("_b", F.count(F.lit(1)).over(by_batch)) \
-        .withColumn("_h", seeded_hash(seed, "anchor", id_col))
+        .withColumn("_h", seeded_hash(seed, "anchor", *keys[:-1], id_col))
     anchors_per_batch = F.greatest(F.floor(F.col("_b") * _exact(ratio)), F.lit(1))
     ranked = sized.withColumn("_r", F.row_number().over(by_batch.orderBy("_h", id_col)))
     anchors = ranked.where((F.col("_b") >= 2) & (F.col("_r") <= anchors_per_batch))
-    draw = F.pmod(seeded_hash(seed, "partner", id_col), F.col("_b") - 1)
+    draw = F.pmod(seeded_hash(seed, "partner", *keys[:-1], id_col), F.col("_b") - 1)
     anchors = anchors.withColumn("_pslot", F.pmod(F.col("_slot") + 1 + draw, F.col("_b")))
-    partners = rows.select("batch", F.col("_slot").alias("_pslot"), F.col(id_col).alias("partner_id"))
+    partners = rows.select(*keys, F.col("_slot").alias("_pslot"), F.col(id_col).alias("partner_id"))
     lab = labels.select(id_col, label_col).dropDuplicates([id_col])
-    out = anchors.join(partners, ["batch", "_pslot"]) \
+    out = anchors.join(partners, [*keys, "_pslot"]) \
         .join(lab.select(F.col(id_col), F.col(label_col).alias("target_a")), id_col, "left") \
         .join(lab.select(F.col(id_col).alias("partner_id"), F.col(label_col).alias("target_b")), "partner_id", "left")
-    return out.select("batch", F.col(id_col).alias("anchor_id"), "partner_id", "target_a", "target_b")
+    return out.select(*keys, F.col(id_col).alias("anchor_id"), "partner_id", "target_a", "target_b")

@@ -27,10 +27,22 @@ def step_stream(spark: SparkSession, folder: str, glob: str | None = None,
     return reader.load(folder)
 
 
-def monitor_runs(steps: DataFrame, out: str, trigger_once: bool = True):
+def monitor_runs(steps: DataFrame, out: str, trigger_once: bool = True, repeats_within: str | None = None):
     """Start the monitor; returns the running query. Metrics land in
-    ``out/metrics``, progress in ``out/_checkpoint``."""
-    metrics = epoch_rollup(steps.dropDuplicates(["run_id", "fold", "step"]))
+    ``out/metrics``, progress in ``out/_checkpoint``.
+
+    By default a repeated step is recognised however late it arrives, which
+    keeps one state entry per step for the life of the query. With
+    ``repeats_within`` (say ``"2 hours"``) repeats are only looked for within
+    that much ``logged_at`` time, so the state stays bounded on a long-lived
+    stream; rows logged further behind the newest row than that are dropped.
+    """
+    keys = ["run_id", "fold", "step"]
+    if repeats_within:
+        distinct_steps = steps.withWatermark("logged_at", repeats_within).dropDuplicatesWithinWatermark(keys)
+    else:
+        distinct_steps = steps.dropDuplicates(keys)
+    metrics = epoch_rollup(distinct_steps)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/metrics")

@@ -108,7 +108,7 @@ def test_batches_without_shuffle_keep_id_order(spark):
 def test_mix_pairs_counts_and_partners(spark):
     df = spark.range(0, 129).withColumnRenamed("id", "sample_id")
     labels = df.withColumn("target", (F.col("sample_id") % 3).cast("int"))
-    batches = splits.assign_batches(df, size=64, epochs=1, shuffle=True)
+    batches = splits.assign_batches(df, size=64, epochs=1, shuffle=True).drop("epoch")
     pairs = splits.mix_pairs(batches, labels, size=64, ratio=0.2).collect()
     per_batch = Counter(r.batch for r in pairs)
     # 64-row batches get int(64 * 0.2) = 12 anchors; a batch of one row gets none
@@ -119,3 +119,13 @@ def test_mix_pairs_counts_and_partners(spark):
         assert batch_of[r.anchor_id] == batch_of[r.partner_id] == r.batch
         assert r.target_a == r.anchor_id % 3 and r.target_b == r.partner_id % 3
     assert len({r.anchor_id for r in pairs}) == len(pairs)
+
+
+def test_mix_pairs_are_drawn_per_epoch(spark):
+    df = spark.range(0, 128).withColumnRenamed("id", "sample_id")
+    labels = df.withColumn("target", F.lit(0))
+    batches = splits.assign_batches(df, size=64, epochs=2, shuffle=True)
+    pairs = splits.mix_pairs(batches, labels, size=64).collect()
+    assert Counter((r.epoch, r.batch) for r in pairs) == {(0, 0): 12, (0, 1): 12, (1, 0): 12, (1, 1): 12}
+    plan = {(r.epoch, r.sample_id): r.batch for r in batches.collect()}
+    assert all(plan[(r.epoch, r.anchor_id)] == plan[(r.epoch, r.partner_id)] == r.batch for r in pairs)

@@ -82,19 +82,20 @@ def write_steps(folder, name, rows):
     land(folder, name, {f.name: pa.array([r[i] for r in stamped], f.type) for i, f in enumerate(schema)})
 
 
-def monitor_now(spark, landing, out):
-    monitor.monitor_runs(monitor.step_stream(spark, landing), out).awaitTermination()
+def monitor_now(spark, landing, out, repeats_within=None):
+    monitor.monitor_runs(monitor.step_stream(spark, landing), out, repeats_within=repeats_within).awaitTermination()
     return {r.epoch: r for r in monitor.read_metrics(spark, out).collect()}
 
 
-def test_run_monitor_tolerates_late_and_repeated_rows(spark, tmp_path):
+@pytest.mark.parametrize("repeats_within", [None, "2 hours"])
+def test_run_monitor_tolerates_late_and_repeated_rows(spark, tmp_path, repeats_within):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     write_steps(landing, "a.parquet", [STEP_ROWS[0], STEP_ROWS[2]])
-    first = monitor_now(spark, landing, out)
+    first = monitor_now(spark, landing, out, repeats_within)
     assert first[0].steps == 1
     # the late step of epoch 0 arrives with a copy of an earlier row
     write_steps(landing, "b.parquet", [STEP_ROWS[1], STEP_ROWS[0]])
-    second = monitor_now(spark, landing, out)
+    second = monitor_now(spark, landing, out, repeats_within)
     assert second[0].steps == 2 and second[0].rows == 96
     assert second[0].train_loss == pytest.approx((64 * 1.0 + 32 * 4.0) / 96)
     assert second[1].steps == 1 and second[0].val_acc == 0.7
