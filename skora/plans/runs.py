@@ -66,6 +66,32 @@ SELECT run_id, fold,
 FROM e GROUP BY run_id, fold
 """
 
+# early stopping on validation loss with patience 5, over epochs that log a loss
+EARLY_STOP_EPOCHS_SQL = """
+WITH r AS (SELECT DISTINCT ON (run_id, fold, step) * FROM run_steps),
+e AS (SELECT run_id, fold, epoch, arg_max(valid_loss, step) FILTER (WHERE valid_loss IS NOT NULL) AS valid_loss
+      FROM r GROUP BY run_id, fold, epoch),
+k AS (SELECT DISTINCT run_id, fold FROM e),
+l AS (SELECT run_id, fold, epoch, valid_loss,
+             row_number() OVER (PARTITION BY run_id, fold ORDER BY epoch) AS idx,
+             min(valid_loss) OVER (PARTITION BY run_id, fold ORDER BY epoch
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_best
+      FROM e WHERE valid_loss IS NOT NULL),
+m AS (SELECT *, prev_best IS NULL OR valid_loss < prev_best AS improves FROM l),
+n AS (SELECT *,
+             max(CASE WHEN improves THEN idx END) OVER (PARTITION BY run_id, fold ORDER BY epoch
+                                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_idx,
+             max(CASE WHEN improves THEN epoch END) OVER (PARTITION BY run_id, fold ORDER BY epoch
+                                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_epoch
+      FROM m),
+s AS (SELECT run_id, fold, min(epoch) FILTER (WHERE idx - last_idx >= 5) AS stop_epoch,
+             max(epoch) FILTER (WHERE improves) AS overall FROM n GROUP BY run_id, fold),
+b AS (SELECT n.run_id, n.fold, n.last_epoch AS best_at_stop
+      FROM n JOIN s ON n.run_id = s.run_id AND n.fold = s.fold AND n.epoch = s.stop_epoch)
+SELECT k.run_id, k.fold, s.stop_epoch::INT AS stop_epoch, coalesce(b.best_at_stop, s.overall)::INT AS best_epoch
+FROM k LEFT JOIN s USING (run_id, fold) LEFT JOIN b USING (run_id, fold)
+"""
+
 SCAN_RESULTS_SQL = """
 SELECT 'train' AS kind, run_id, image_path, fold, class_name, target, pred FROM (SELECT DISTINCT * FROM oof_predictions)
 UNION ALL

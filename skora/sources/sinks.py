@@ -43,10 +43,17 @@ VALIDATION_SCHEMA = T.StructType([
 ])
 
 
-def write_validation(df: DataFrame, path: str, by: tuple[str, ...] = ("run_id", "fold")) -> None:
-    """Held-out rows with ``pred`` as CSV, one folder per run and fold."""
+def write_validation(df: DataFrame, path: str, by: tuple[str, ...] = ("run_id", "fold"),
+                     files_per_folder: int = 16) -> None:
+    """Held-out rows with ``pred`` as CSV, one folder per run and fold.
+
+    Rows are shuffled on the folder keys plus a hash of the path, so a fold
+    holding a fifth of all rows is written by up to ``files_per_folder``
+    tasks instead of one, and no folder gets more files than that.
+    """
+    salt = F.pmod(F.xxhash64("image_path"), F.lit(files_per_folder))
     (df.select("class_name", "image_path", "target", "pred", *by)
-       .repartition(*by)
+       .repartition(*[F.col(c) for c in by], salt)
        .write.mode("overwrite").partitionBy(*by).options(**CSV_OPTIONS).csv(path))
 
 
