@@ -9,7 +9,8 @@ to the same operators.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +51,91 @@ SELECT c.path, c.class_name, k.class_index FROM c JOIN k USING (class_name)
 """
 
 
+# The aggregations over the image feature table, stated in DuckDB SQL over a
+# view ``image_features`` of image_feature_table's output (decoding has no
+# SQL form) and the manifest. Tests compare the jobs with them.
+_STAT_VALUES = """
+v AS (SELECT * FROM (
+  SELECT 'size' AS "column", size::DOUBLE AS value FROM image_features
+  UNION ALL SELECT 'height', height::DOUBLE FROM image_features
+  UNION ALL SELECT 'width', width::DOUBLE FROM image_features
+  UNION ALL SELECT 'img_aspect_ratio', img_aspect_ratio FROM image_features
+  UNION ALL SELECT 'mean_red', mean_red FROM image_features
+  UNION ALL SELECT 'mean_green', mean_green FROM image_features
+  UNION ALL SELECT 'mean_blue', mean_blue FROM image_features) WHERE value IS NOT NULL)"""
+
+HISTOGRAM_SQL = "WITH" + _STAT_VALUES + """,
+b AS (SELECT "column", min(value) AS mn, max(value) AS mx FROM v GROUP BY "column"),
+g AS (SELECT "column", i AS bin, mn, mx FROM b, range(0, 30) t(i) WHERE mx > mn
+      UNION ALL SELECT "column", 0, mn, mx FROM b WHERE mx = mn),
+c AS (SELECT v.column, CASE WHEN b.mx = b.mn THEN 0
+                            ELSE least(floor((v.value - b.mn) / (b.mx - b.mn) * 30), 29) END AS bin, count(*) AS n
+      FROM v JOIN b USING ("column") GROUP BY ALL)
+SELECT g.column, g.bin::INT AS bin, g.mn + g.bin * ((g.mx - g.mn) / 30) AS lo,
+       CASE WHEN g.bin = 29 OR g.mx = g.mn THEN g.mx ELSE g.mn + (g.bin + 1) * ((g.mx - g.mn) / 30) END AS hi,
+       coalesce(c.n, 0)::BIGINT AS n
+FROM g LEFT JOIN c USING ("column", bin)
+"""
+
+DENSITY_SQL = "WITH" + _STAT_VALUES + """,
+s AS (SELECT "column", count(*) AS n, stddev_samp(value) AS sd, min(value) AS mn, max(value) AS mx FROM v GROUP BY "column"
+      HAVING count(*) >= 2 AND stddev_samp(value) > 0),
+b AS (SELECT *, sd * pow(n::DOUBLE, -0.2) AS bw FROM s),
+p AS (SELECT "column", i AS point, (mn - 3 * bw) + i * ((mx + 3 * bw - (mn - 3 * bw)) / 199) AS x, bw
+      FROM b, range(0, 200) t(i))
+SELECT p.column, p.point::INT AS point, p.x,
+       avg(exp(-0.5 * ((p.x - v.value) / p.bw) ^ 2) / (p.bw * sqrt(2 * pi()))) AS density
+FROM p JOIN v USING ("column") GROUP BY p.column, p.point, p.x
+"""
+
+CLASS_MEANS_SQL = r"""
+WITH m AS (SELECT DISTINCT sample_id, replace(image_path, '\', '/') AS image_path, target FROM sketch_train),
+j AS (SELECT * FROM image_features f JOIN m USING (image_path)),
+a AS (SELECT target, count(*) AS n, avg(mean_red) AS mean_red, avg(mean_green) AS mean_green,
+             avg(mean_blue) AS mean_blue, avg(height) AS height, avg(width) AS width FROM j GROUP BY target)
+SELECT target, n::BIGINT AS n, mean_red, mean_green, mean_blue, height, width,
+       (row_number() OVER (ORDER BY height DESC NULLS LAST, target))::INT AS rank_height,
+       (row_number() OVER (ORDER BY width DESC NULLS LAST, target))::INT AS rank_width
+FROM a
+"""
+
+CLASS_BOX_STATS_SQL = r"""
+WITH m AS (SELECT DISTINCT sample_id, replace(image_path, '\', '/') AS image_path, target FROM sketch_train),
+j AS (SELECT * FROM image_features f JOIN m USING (image_path)),
+v AS (SELECT target, 'height' AS "column", height::DOUBLE AS value FROM j
+      UNION ALL SELECT target, 'width', width::DOUBLE FROM j
+      UNION ALL SELECT target, 'img_aspect_ratio', img_aspect_ratio FROM j),
+q AS (SELECT target, "column", count(*) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+             quantile_cont(value, 0.75) AS q3 FROM v WHERE value IS NOT NULL GROUP BY target, "column"),
+w AS (SELECT q.*, min(v.value) FILTER (WHERE v.value >= q1 - 1.5 * (q3 - q1)) AS low,
+             max(v.value) FILTER (WHERE v.value <= q3 + 1.5 * (q3 - q1)) AS high
+      FROM q JOIN v USING (target, "column") WHERE v.value IS NOT NULL GROUP BY ALL)
+SELECT w.target, w.column, w.n::BIGINT AS n, w.q1, w.median, w.q3, w.low, w.high,
+       (count(*) FILTER (WHERE v.value < w.low OR v.value > w.high))::BIGINT AS outliers
+FROM w JOIN v USING (target, "column") WHERE v.value IS NOT NULL
+GROUP BY w.target, w.column, w.n, w.q1, w.median, w.q3, w.low, w.high
+"""
+
+ATTACH_FEATURES_SQL = r"""
+WITH m AS (SELECT sample_id, replace(image_path, '\', '/') AS image_path, target FROM sketch_train)
+SELECT m.sample_id, image_path, m.target, f.height, f.width, f.size, f.img_aspect_ratio,
+       row_number() OVER (ORDER BY m.target, m.sample_id) AS rank
+FROM image_features f JOIN m USING (image_path)
+"""
+
+EXTREME_SAMPLES_SQL = """
+WITH d AS (SELECT f.path, s.length, f.img_aspect_ratio FROM image_features f JOIN sketch_files s USING (path)
+           WHERE f.height IS NOT NULL)
+SELECT 'largest' AS kind, (row_number() OVER (ORDER BY length DESC, path))::INT AS rank, path, length, img_aspect_ratio
+FROM d QUALIFY rank <= 1
+UNION ALL
+SELECT 'smallest', (row_number() OVER (ORDER BY length, path))::INT AS rank, path, length, img_aspect_ratio
+FROM d QUALIFY rank <= 4
+UNION ALL
+SELECT 'widest', (row_number() OVER (ORDER BY img_aspect_ratio DESC, path))::INT AS rank, path, length,
+       img_aspect_ratio FROM d QUALIFY rank <= 1
+"""
+
 def _files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sketch_files")
 
@@ -161,16 +247,16 @@ def density(spark: SparkSession, root: str, points: int = 200) -> DataFrame:
 
 def extreme_samples(spark: SparkSession, root: str) -> DataFrame:
     """The largest file, the four smallest and the widest aspect ratio,
-    among decodable files. Each is a top-k (``orderBy`` + ``limit``), which
-    keeps only k rows per task before the final merge."""
+    among decodable files. The narrow (path, length, ratio) table is decoded
+    once and kept; each pick is a top-k (``orderBy`` + ``limit``, k rows per
+    task before the merge) ranked by a window over its k rows."""
     rows = feature_rows(spark, root).where(F.col("height").isNotNull()) \
-        .select("path", "length", "img_aspect_ratio")
+        .select("path", "length", "img_aspect_ratio").persist(StorageLevel.MEMORY_AND_DISK)
 
     def top(kind, order, k):
         picked = rows.orderBy(*order).limit(k)
-        return with_position(picked, order, "_p").select(F.lit(kind).alias("kind"),
-                                                         (F.col("_p") + 1).cast("int").alias("rank"),
-                                                         "path", "length", "img_aspect_ratio")
+        return picked.select(F.lit(kind).alias("kind"), F.row_number().over(Window.orderBy(*order)).cast("int")
+                             .alias("rank"), "path", "length", "img_aspect_ratio")
 
     return top("largest", [F.desc("length"), F.asc("path")], 1) \
         .unionByName(top("smallest", [F.asc("length"), F.asc("path")], 4)) \
