@@ -90,3 +90,48 @@ def test_early_stop_epochs_cover_every_run_and_fold(spark, root01):
     keys = {(r.run_id, r.fold) for r in runs.best_epochs(spark, root01).collect()}
     assert {(r.run_id, r.fold) for r in out} == keys
     assert all(r.stop_epoch is None or r.best_epoch <= r.stop_epoch for r in out)
+
+
+def test_decoded_images_are_whole_and_unique(spark, root001):
+    out = images.decode_images(spark, root001).collect()
+    assert len({r.sample_id for r in out}) == len(out) > 0
+    assert all(r.channels == 3 and len(r.data) == r.height * r.width * 3 for r in out)
+    feats = images.image_feature_table(spark, root001).where("height IS NOT NULL")
+    manifest = images._manifest(spark, root001).select("sample_id", "image_path")
+    assert {r.sample_id for r in manifest.join(feats, "image_path").collect()} == {r.sample_id for r in out}
+
+
+def test_padded_images_are_square(spark, root001):
+    sizes = {r.sample_id: (r.height, r.width) for r in images.decode_images(spark, root001).collect()}
+    for r in images.pad_images(spark, root001).collect():
+        assert r.height == r.width == max(sizes[r.sample_id])
+        assert len(r.data) == r.height * r.width * 3
+
+
+def test_model_inputs_have_the_tensor_shape(spark, root001):
+    rows = images.preprocess_images(spark, root001).limit(20).collect()
+    assert all(list(r.shape) == [3, 224, 224] and len(r.tensor) == 150528 for r in rows)
+
+
+def test_cutmix_rows_report_box_and_area(spark, root001):
+    for r in images.cutmix_images(spark, root001).drop("tensor").collect():
+        assert 0.1 <= r["lambda"] <= 0.9
+        assert 0 <= r.x0 <= r.x1 <= 224 and 0 <= r.y0 <= r.y1 <= 224
+        assert abs(r.area - (1 - (r.x1 - r.x0) * (r.y1 - r.y0) / 224 ** 2)) < 1e-12
+
+
+def test_mixup_labels_blend_the_two_targets(spark, root001):
+    pairs = {r.anchor_id: r for r in splits.mix_pairs(spark, root001).collect()}
+    for r in images.mixup_images(spark, root001).drop("tensor").collect():
+        lam = r["lambda"]
+        assert 0.5 <= lam <= 0.6
+        assert abs(sum(r.label) - 1) < 1e-9
+        p = pairs[r.anchor_id]
+        if p.target_a != p.target_b:
+            assert abs(r.label[p.target_a] - lam) < 1e-12 and abs(r.label[p.target_b] - (1 - lam)) < 1e-12
+
+
+def test_approximate_pairs_are_exact_pairs(spark, root01):
+    exact = {(r.id_a, r.id_b) for r in curation.similar_pairs(spark, root01).collect()}
+    approx = {(r.id_a, r.id_b) for r in curation.near_duplicates_approx(spark, root01).collect()}
+    assert approx <= exact and len(approx) >= 0.9 * len(exact)
