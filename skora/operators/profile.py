@@ -156,22 +156,35 @@ def density(long_df: DataFrame, points: int = 200) -> DataFrame:
         .select("column", F.col("point").cast("int"), "x", "density")
 
 
-def box_stats(long_df: DataFrame, group_cols: list[str], tie_col: str) -> DataFrame:
-    """Box-plot statistics per group over non-null ``value``: quartiles,
-    whiskers at the furthest values within 1.5 IQR and the outlier count."""
-    vals = long_df.where(F.col("value").isNotNull())
-    qs = exact_quantiles(vals, group_cols, "value", tie_col, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+def box_stats(long_df: DataFrame, group_cols: list[str], tie_col: str | None = None) -> DataFrame:
+    """Box-plot statistics per group over non-null ``value``: quartiles by
+    linear interpolation, whiskers at the furthest values within 1.5 IQR
+    and the outlier count.
+
+    Rows are first counted per (group, value), with partial aggregation in
+    every task; everything after works on that table. The quartiles come
+    from Spark's exact ``percentile`` weighted by those counts, whose buffer
+    holds one entry per distinct value of a group, so a class with a third
+    of all rows costs no more than its distinct values (image sizes and
+    shapes repeat heavily). ``tie_col`` is not needed and kept for callers.
+    """
+    counts = long_df.where(F.col("value").isNotNull()) \
+        .groupBy(*group_cols, F.col("value").cast("double").alias("value")).agg(F.count(F.lit(1)).alias("_w"))
+    quartiles = counts.groupBy(*group_cols).agg(
+        F.sum("_w").alias("n"), F.percentile("value", [0.25, 0.5, 0.75], F.col("_w")).alias("_q"))
+    quartiles = quartiles.select(*group_cols, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
+                                 F.col("_q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
-    fences = qs.withColumn("_lf", F.col("q1") - 1.5 * iqr).withColumn("_hf", F.col("q3") + 1.5 * iqr)
-    joined = vals.join(fences, group_cols)
     v = F.col("value")
-    agg = joined.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
+    fenced = counts.join(quartiles, group_cols)
+    whiskers = fenced.groupBy(*group_cols).agg(
+        F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
         F.first("q3").alias("q3"),
-        F.min(F.when(v >= F.col("_lf"), v)).alias("low"), F.max(F.when(v <= F.col("_hf"), v)).alias("high"))
-    outliers = joined.join(agg.select(*group_cols, "low", "high"), group_cols) \
-        .groupBy(*group_cols).agg(F.count_if((v < F.col("low")) | (v > F.col("high"))).alias("outliers"))
-    return agg.join(outliers, group_cols)
+        F.min(F.when(v >= F.col("q1") - 1.5 * iqr, v)).alias("low"),
+        F.max(F.when(v <= F.col("q3") + 1.5 * iqr, v)).alias("high"))
+    outliers = counts.join(whiskers.select(*group_cols, "low", "high"), group_cols).groupBy(*group_cols).agg(
+        F.sum(F.when((v < F.col("low")) | (v > F.col("high")), F.col("_w")).otherwise(0)).alias("outliers"))
+    return whiskers.join(outliers, group_cols)
 
 
 def rank_by(df: DataFrame, col: str, name: str, tie: str) -> DataFrame:
