@@ -13,21 +13,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skora.functions.keys import slash_path
 from skora.operators import images as ops
 from skora.tables import SCHEMAS
 
+# the fixed schema of Spark's binaryFile source, which a stream must state
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 
 def file_stream(spark: SparkSession, folder: str, glob: str | None = None, max_files_per_trigger: int | None = None,
-                fmt: str = "parquet") -> DataFrame:
+                fmt: str = "parquet", recursive: bool = False) -> DataFrame:
     """A stream of store files landing in ``folder`` (only names matching
-    ``glob`` when given)."""
+    ``glob`` when given; sub-folders too with ``recursive``)."""
     reader = spark.readStream.format(fmt)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if fmt == "parquet":
         reader = reader.schema(SCHEMAS["sketch_files"])
+    elif fmt == "binaryFile":
+        reader = reader.schema(BINARY_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(folder)

@@ -99,3 +99,29 @@ def test_run_monitor_tolerates_late_and_repeated_rows(spark, tmp_path, repeats_w
     assert second[0].steps == 2 and second[0].rows == 96
     assert second[0].train_loss == pytest.approx((64 * 1.0 + 32 * 4.0) / 96)
     assert second[1].steps == 1 and second[0].val_acc == 0.7
+
+
+def test_image_folder_source_and_file_stream(spark, tmp_path):
+    """Real image files in class folders, read by the batch source and by a
+    binaryFile stream landing in a folder."""
+    from skora.operators import images as ops
+    from skora.sources.image_store import read_image_folder
+
+    store = tmp_path / "store" / "train"
+    for i in range(6):
+        folder = store / f"c{i % 3}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{i}.png").write_bytes(encode_png(np.full((4, 3 + i, 3), 10 * i, np.uint8)))
+    (store / "c0" / "notes.db").write_bytes(b"made-up junk")
+    listed = read_image_folder(spark, str(tmp_path / "store"))
+    assert listed.count() == 6
+    decoded = {r.path.rsplit("/", 1)[-1]: r for r in ops.decode(listed).collect()}
+    assert decoded["5.png"].width == 8 and decoded["5.png"].data[:3] == bytes([50, 50, 50])
+
+    out = str(tmp_path / "out")
+    listed_manifest = manifest(spark, range(0, 6))
+    query = ingest.ingest_images(ingest.file_stream(spark, str(tmp_path / "store"), glob="*.png",
+                                                    fmt="binaryFile", recursive=True),
+                                 listed_manifest, out)
+    query.awaitTermination()
+    assert sorted(r.sample_id for r in ingest.read_ingested(spark, out).collect()) == list(range(6))
