@@ -5,12 +5,12 @@ Each job reads a folder of tables (``root``) and returns its result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skora.functions.keys import slash_path
 from skora.functions.vectors import l2_norm, unit_vector
-from skora.operators import dedup, evaluate
+from skora.operators import dedup, evaluate, splits
 from skora.session import output_dir
 from skora.sources import sinks
 from skora.tables import read_table
@@ -101,6 +101,23 @@ SELECT sample_id, target,
 FROM sketch_embeddings
 """
 
+# per target: rows before and after same-label removal at 0.97, and class shares
+SURVIVOR_CLASS_SHIFT_SQL = r"""
+WITH e AS (
+  SELECT sample_id, any_value(target) AS target, any_value(embedding)::DOUBLE[] AS v
+  FROM sketch_embeddings GROUP BY sample_id),
+d AS (
+  SELECT DISTINCT b.sample_id
+  FROM e a JOIN e b ON a.target = b.target AND a.sample_id < b.sample_id
+  WHERE list_dot_product(a.v, a.v) > 0 AND list_dot_product(b.v, b.v) > 0
+    AND list_cosine_similarity(a.v, b.v) > 0.97),
+c AS (SELECT e.target, count(*) AS before, count(*) FILTER (WHERE d.sample_id IS NULL) AS after
+      FROM e LEFT JOIN d USING (sample_id) GROUP BY e.target)
+SELECT target, before::BIGINT AS before, after::BIGINT AS after, (before - after)::BIGINT AS dropped,
+       before / sum(before) OVER () AS share_before, after / sum(after) OVER () AS share_after
+FROM c
+"""
+
 
 def with_paths(pairs: DataFrame, manifest: DataFrame) -> DataFrame:
     """Attach both sides' manifest paths (``/`` separators, null if absent)."""
@@ -189,3 +206,35 @@ def survivors_with_paths(spark: SparkSession, root: str, threshold: float = 0.97
     manifest = read_table(spark, root, "sketch_train").select("sample_id", slash_path("image_path").alias("image_path"),
                                                               "target")
     return manifest.join(survivors, "sample_id", "left_semi")
+
+
+def survivor_class_shift(spark: SparkSession, root: str, threshold: float = 0.97) -> DataFrame:
+    """Per target, rows before and after same-label near-duplicate removal
+    and the target's share of all rows on each side, to check that curation
+    does not thin out small classes. Shares come from a window over the
+    class table (one row per target)."""
+    emb = read_table(spark, root, "sketch_embeddings")
+    before = dedup.distinct_embeddings(emb).groupBy("target").agg(F.count(F.lit(1)).alias("before"))
+    after = dedup.drop_near_duplicates(emb, threshold).groupBy("target").agg(F.count(F.lit(1)).alias("after"))
+    counts = before.join(after, "target", "left").withColumn("after", F.coalesce("after", F.lit(0)))
+    whole = Window.partitionBy()
+    return counts.select(
+        F.col("target").cast("int"), F.col("before").cast("bigint"), F.col("after").cast("bigint"),
+        (F.col("before") - F.col("after")).cast("bigint").alias("dropped"),
+        (F.col("before") / F.sum("before").over(whole)).alias("share_before"),
+        (F.col("after") / F.sum("after").over(whole)).alias("share_after"))
+
+
+def split_leakage(spark: SparkSession, root: str, threshold: float = 0.97, fraction: float = 0.2,
+                  seed: int = 42) -> DataFrame:
+    """Near-identical pairs whose two rows a plain stratified hold-out (made
+    without removing copies first) puts on different sides: the copies that
+    would leak between training and validation. The pair table is small;
+    each side's split is found by an equi-join on its id."""
+    emb = read_table(spark, root, "sketch_embeddings")
+    pairs = dedup.similar_pairs(emb, threshold)
+    split = splits.protect_rare_classes(emb, fraction, seed).select("sample_id", "split")
+    a = split.select(F.col("sample_id").alias("id_a"), F.col("split").alias("split_a"))
+    b = split.select(F.col("sample_id").alias("id_b"), F.col("split").alias("split_b"))
+    return pairs.join(a, "id_a").join(b, "id_b").where(F.col("split_a") != F.col("split_b")) \
+        .select("id_a", "id_b", "similarity", "target_a", "target_b", "split_a", "split_b")

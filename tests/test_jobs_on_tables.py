@@ -135,3 +135,11 @@ def test_approximate_pairs_are_exact_pairs(spark, root01):
     exact = {(r.id_a, r.id_b) for r in curation.similar_pairs(spark, root01).collect()}
     approx = {(r.id_a, r.id_b) for r in curation.near_duplicates_approx(spark, root01).collect()}
     assert approx <= exact and len(approx) >= 0.9 * len(exact)
+
+
+def test_split_leakage_lists_exactly_the_straddling_pairs(spark, root01):
+    pairs = {(r.id_a, r.id_b) for r in curation.similar_pairs(spark, root01).collect()}
+    split = {r.sample_id: r.split for r in splits.dedup_then_split(spark, root01, threshold=2.0).collect()}
+    want = {p for p in pairs if split[p[0]] != split[p[1]]}
+    got = {(r.id_a, r.id_b) for r in curation.split_leakage(spark, root01).collect()}
+    assert got == want and got
