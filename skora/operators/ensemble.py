@@ -44,6 +44,27 @@ def _softmax_each(vectors: Column, cast_double: bool) -> tuple[list[tuple[str, C
     return steps, "_v_p"
 
 
+def _mean_softmax(grouped: DataFrame, key_col: str) -> DataFrame:
+    """Mean softmax of each group's score vectors: one log-normaliser
+    ``c = max + log(sum(exp(z - max)))`` per model, then the running sum of
+    ``exp(z - c)`` over models, divided by their count. Every per-model
+    scalar is a field of the lambda's own element, so no expression is
+    re-evaluated per class."""
+    def d(x):
+        return x.cast("double")
+
+    with_max = F.transform(F.col("_runs"), lambda r: F.struct(r["z"].alias("z"), d(F.array_max(r["z"])).alias("mx")))
+    normalised = F.transform(with_max, lambda t: F.struct(t["z"].alias("z"), (t["mx"] + F.log(F.aggregate(
+        t["z"], F.lit(0.0), lambda acc, x: acc + F.exp(d(x) - t["mx"])))).alias("c")))
+    width = F.size(F.col("_runs")[0]["z"])
+    sums = F.aggregate(normalised, F.array_repeat(F.lit(0.0), width),
+                       lambda acc, t: F.zip_with(acc, t["z"], lambda a, z: a + F.exp(d(z) - t["c"])))
+    n = F.size(F.col("_runs"))
+    mean = F.zip_with(sums, F.array_repeat(n.cast("double"), width), lambda total, k: total / k)
+    out = grouped.withColumn("probs", mean).withColumn("pred", argmax("probs"))
+    return out.select(key_col, n.cast("int").alias("n_models"), "probs", "pred")
+
+
 def soft_vote(logits: DataFrame, resoftmax: bool = False, model_col: str = "checkpoint",
               key_col: str = "image_path", scores_col: str = "logits") -> DataFrame:
     """``key, n_models, probs, pred``: the unweighted mean of the models'
@@ -55,6 +76,8 @@ def soft_vote(logits: DataFrame, resoftmax: bool = False, model_col: str = "chec
     """
     grouped = logits.groupBy(key_col).agg(
         F.array_sort(F.collect_set(F.struct(F.col(model_col).alias("m"), F.col(scores_col).alias("z")))).alias("_runs"))
+    if not resoftmax:
+        return _mean_softmax(grouped, key_col)
     steps, probs = _softmax_each(F.transform(F.col("_runs"), lambda r: r["z"]), True)
     out = apply_steps(grouped, steps)
     if resoftmax:

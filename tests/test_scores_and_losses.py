@@ -98,3 +98,17 @@ def test_score_expressions_need_no_python_stage(spark):
                 losses.cross_entropy(df.withColumn("y", F.lit(0)), "logits", "y", [0.0])):
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_score_expressions_stay_linear_in_the_class_count(spark):
+    """Per-row scalars must not be re-evaluated for every element: with
+    5,000 classes a quadratic plan would take minutes, a linear one seconds."""
+    import time
+
+    wide = spark.range(0, 100).select(
+        F.lit("m").alias("checkpoint"), F.col("id").cast("string").alias("image_path"),
+        F.transform(F.sequence(F.lit(0), F.lit(4999)), lambda i: (i % 17).cast("float")).alias("logits"))
+    start = time.time()
+    ensemble.predict_labels(wide).write.format("noop").mode("overwrite").save()
+    ensemble.soft_vote(wide).write.format("noop").mode("overwrite").save()
+    assert time.time() - start < 60
