@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skora.functions.keys import slash_path
 from skora.functions.vectors import l2_norm, unit_vector
 from skora.operators import dedup, evaluate, splits
-from skora.session import output_dir
+from skora.session import cut_lineage, output_dir
 from skora.sources import sinks
 from skora.tables import read_table
 
@@ -148,9 +148,11 @@ def drop_near_duplicates(spark: SparkSession, root: str, threshold: float = 0.97
 
 
 def duplicate_summary(spark: SparkSession, root: str, threshold: float = 0.97) -> DataFrame:
-    """Pair counts per target and overall."""
+    """Pair counts per target and overall. The summary reads the pair table
+    twice (per target and overall), so the pairs are checkpointed first and
+    the quadratic search runs once."""
     emb = read_table(spark, root, "sketch_embeddings")
-    return dedup.duplicate_summary(dedup.similar_pairs(emb, threshold))
+    return dedup.duplicate_summary(cut_lineage(dedup.similar_pairs(emb, threshold)))
 
 
 def normalize_embeddings(spark: SparkSession, root: str) -> DataFrame:

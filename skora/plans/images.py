@@ -21,7 +21,7 @@ from skora.operators.models import run_models
 from skora.operators import profile
 from skora.operators.positions import with_group_rank, with_position
 from skora.plans import splits as split_jobs
-from skora.session import output_dir
+from skora.session import cut_lineage, output_dir
 from skora.sources import sinks
 from skora.tables import read_table
 
@@ -225,14 +225,21 @@ def class_box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts per class for height, width
     and aspect ratio."""
     joined = _features_by_class(spark, root).withColumn("_tie", F.concat_ws("|", "path", F.col("sample_id").cast("string")))
-    longs = profile.long_format(joined, ["height", "width", "img_aspect_ratio"], "_tie", keep=["target"])
-    out = profile.box_stats(longs, ["target", "column"], "_tie")
+    # the statistics read these values several times: checkpoint them so the
+    # images are decoded once
+    longs = cut_lineage(profile.long_format(joined, ["height", "width", "img_aspect_ratio"], "_tie", keep=["target"])
+                        .select("target", "column", "value"))
+    out = profile.box_stats(longs, ["target", "column"])
     return out.select(F.col("target").cast("int"), "column", F.col("n").cast("bigint"), "q1", "median", "q3",
                       "low", "high", F.col("outliers").cast("bigint"))
 
 
 def _stat_values(spark: SparkSession, root: str) -> DataFrame:
-    return profile.long_format(image_feature_table(spark, root), STAT_COLUMNS, "path")
+    """``column, value`` rows of the image statistics, checkpointed: the
+    histogram and density read them more than once, and decoding is the
+    costly step."""
+    return cut_lineage(profile.long_format(image_feature_table(spark, root), STAT_COLUMNS, "path")
+                       .select("column", "value"))
 
 
 def histogram(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
