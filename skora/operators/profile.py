@@ -162,29 +162,31 @@ def box_stats(long_df: DataFrame, group_cols: list[str], tie_col: str | None = N
     and the outlier count.
 
     Rows are first counted per (group, value), with partial aggregation in
-    every task; everything after works on that table. The quartiles come
-    from Spark's exact ``percentile`` weighted by those counts, whose buffer
-    holds one entry per distinct value of a group, so a class with a third
-    of all rows costs no more than its distinct values (image sizes and
-    shapes repeat heavily). ``tie_col`` is not needed and kept for callers.
+    every task. The rest is window aggregates over that count table
+    partitioned by group, one shuffle in all: Spark's exact ``percentile``
+    weighted by the counts, then the whiskers, then the outliers. A window
+    partition holds one entry per distinct value of a group, so a class with
+    a third of all rows costs no more than its distinct values (image sizes
+    and shapes repeat heavily). ``tie_col`` is not needed and kept for
+    callers.
     """
     counts = long_df.where(F.col("value").isNotNull()) \
         .groupBy(*group_cols, F.col("value").cast("double").alias("value")).agg(F.count(F.lit(1)).alias("_w"))
-    quartiles = counts.groupBy(*group_cols).agg(
-        F.sum("_w").alias("n"), F.percentile("value", [0.25, 0.5, 0.75], F.col("_w")).alias("_q"))
-    quartiles = quartiles.select(*group_cols, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                                 F.col("_q")[2].alias("q3"))
-    iqr = F.col("q3") - F.col("q1")
+    group = Window.partitionBy(*group_cols)
     v = F.col("value")
-    fenced = counts.join(quartiles, group_cols)
-    whiskers = fenced.groupBy(*group_cols).agg(
-        F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
-        F.first("q3").alias("q3"),
-        F.min(F.when(v >= F.col("q1") - 1.5 * iqr, v)).alias("low"),
-        F.max(F.when(v <= F.col("q3") + 1.5 * iqr, v)).alias("high"))
-    outliers = counts.join(whiskers.select(*group_cols, "low", "high"), group_cols).groupBy(*group_cols).agg(
-        F.sum(F.when((v < F.col("low")) | (v > F.col("high")), F.col("_w")).otherwise(0)).alias("outliers"))
-    return whiskers.join(outliers, group_cols)
+    quartiles = counts.withColumn("n", F.sum("_w").over(group)) \
+        .withColumn("_q", F.percentile("value", [0.25, 0.5, 0.75], F.col("_w")).over(group)) \
+        .withColumn("q1", F.col("_q")[0]).withColumn("median", F.col("_q")[1]).withColumn("q3", F.col("_q")[2])
+    iqr = F.col("q3") - F.col("q1")
+    whiskers = quartiles \
+        .withColumn("low", F.min(F.when(v >= F.col("q1") - 1.5 * iqr, v)).over(group)) \
+        .withColumn("high", F.max(F.when(v <= F.col("q3") + 1.5 * iqr, v)).over(group))
+    outside = (v < F.col("low")) | (v > F.col("high"))
+    marked = whiskers.withColumn("outliers", F.sum(F.when(outside, F.col("_w")).otherwise(0)).over(group)) \
+        .withColumn("_first", F.row_number().over(group.orderBy("value")))
+    return marked.where(F.col("_first") == 1).select(
+        *group_cols, F.col("n").cast("bigint"), "q1", "median", "q3", "low", "high",
+        F.col("outliers").cast("bigint"))
 
 
 def rank_by(df: DataFrame, col: str, name: str, tie: str) -> DataFrame:
