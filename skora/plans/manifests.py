@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skora.functions.keys import seeded_hash
 from skora.operators import profile
+from skora.operators.topk import page as top_k_page
 from skora.session import output_dir
 from skora.sources import manifests, sinks
 from skora.tables import read_table
@@ -126,18 +127,9 @@ def random_samples(spark: SparkSession, root: str, n: int = 10, seed: int = 42)
 def paginate(spark: SparkSession, root: str, size: int = 25, page: int = 2) -> DataFrame:
     """One page of the submissions sorted by target, run and path, with the
     page count (rounded up, so a short last page is reachable)."""
-    if size not in (10, 25, 50) or page < 1:
-        raise ValueError("page size must be 10, 25 or 50 and pages start at 1")
     rows = read_table(spark, root, "run_predictions")
-    order = ["target", "run_id", "image_path"]
-    total = rows.count()
-    # a top-k: each task keeps only offset + size rows before the final merge
-    chunk = rows.orderBy(*order).offset((page - 1) * size).limit(size)
-    # the window covers the page's rows only (at most ``size``)
-    ranked = chunk.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + (page - 1) * size)
-                              .cast("bigint"))
-    pages = -(-total // size)
-    return ranked.select("position", "run_id", "ID", "image_path", "target", F.lit(pages).cast("bigint").alias("pages"))
+    out = top_k_page(rows, ["target", "run_id", "image_path"], size, page)
+    return out.select("position", "run_id", "ID", "image_path", "target", "pages")
 
 
 def profile_table(spark: SparkSession, root: str) -> DataFrame:

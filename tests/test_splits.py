@@ -129,3 +129,14 @@ def test_mix_pairs_are_drawn_per_epoch(spark):
     assert Counter((r.epoch, r.batch) for r in pairs) == {(0, 0): 12, (0, 1): 12, (1, 0): 12, (1, 1): 12}
     plan = {(r.epoch, r.sample_id): r.batch for r in batches.collect()}
     assert all(plan[(r.epoch, r.anchor_id)] == plan[(r.epoch, r.partner_id)] == r.batch for r in pairs)
+
+
+def test_pages_round_up_and_number_rows(spark):
+    from skora.operators.topk import page
+
+    df = spark.range(0, 23).select((22 - F.col("id")).alias("k"))
+    last = page(df, ["k"], size=10, number=3).collect()
+    assert [r.position for r in last] == [21, 22, 23] and [r.k for r in last] == [20, 21, 22]
+    assert {r.pages for r in last} == {3}
+    with pytest.raises(ValueError):
+        page(df, ["k"], size=7)
