@@ -204,26 +204,53 @@ def apply_model(images: DataFrame, keep: list[str], model: Callable[[np.ndarray]
 
 # -- augmentation -------------------------------------------------------------
 
-def augment(images: DataFrame, id_col: str, copies: int = 2, seed: int = 42) -> DataFrame:
-    """Augmented copies of each image by the default recipe: vertical flip
-    (p 0.3), horizontal flip (p 0.3), rotation within +-15 degrees (nearest,
-    black fill) and brightness and contrast factors in [0.8, 1.2].
+# The augmentation recipes, as (draw, parameter, expression) rules over a
+# uniform draw u in [0, 1): which steps run and with what strength.
+RECIPES = ("torchvision", "albumentations")
+
+
+def _recipe_params(recipe: str, seed: int, id_col: str) -> list:
+    def u(name):
+        return uniform(seed, name, id_col, "copy")
+
+    if recipe == "torchvision":
+        # vertical and horizontal flips (p 0.3 each), an always-on rotation
+        # within +-15 degrees with black fill, brightness and contrast in [0.8, 1.2]
+        return [(u("vflip") < 0.3).alias("vflip"), (u("hflip") < 0.3).alias("hflip"),
+                (u("rotate") * 30.0 - 15.0).alias("rotation"), F.lit(False).alias("reflect"),
+                (u("brightness") * 0.4 + 0.8).alias("brightness"), (u("contrast") * 0.4 + 0.8).alias("contrast")]
+    if recipe == "albumentations":
+        # horizontal flip (p 0.5), rotation within +-15 degrees (p 0.5) with a
+        # reflected border, brightness and contrast shifts within +-0.2 (p 0.2)
+        rotate, jitter = u("rotate_on") < 0.5, u("jitter_on") < 0.2
+        return [F.lit(False).alias("vflip"), (u("hflip") < 0.5).alias("hflip"),
+                F.when(rotate, u("rotate") * 30.0 - 15.0).otherwise(0.0).alias("rotation"),
+                F.lit(True).alias("reflect"),
+                F.when(jitter, u("brightness") * 0.4 - 0.2).otherwise(0.0).alias("brightness"),
+                F.when(jitter, u("contrast") * 0.4 - 0.2).otherwise(0.0).alias("contrast")]
+    raise ValueError(f"unknown augmentation recipe {recipe!r}; choose one of {RECIPES}")
+
+
+def augment(images: DataFrame, id_col: str, copies: int = 2, seed: int = 42,
+            recipe: str = "torchvision") -> DataFrame:
+    """Augmented copies of each image by a fixed recipe.
+
+    ``torchvision`` (the default): vertical flip (p 0.3), horizontal flip
+    (p 0.3), rotation within +-15 degrees (nearest, black fill) and
+    brightness and contrast factors in [0.8, 1.2]. ``albumentations``:
+    horizontal flip (p 0.5), rotation within +-15 degrees (p 0.5, reflected
+    border) and brightness and contrast shifts within +-0.2 (p 0.2).
 
     Every random parameter is an ordinary column drawn from a seeded hash of
     ``(id, copy)``, so the plan can be audited and replayed; the output is
     an image table that preprocessing can follow.
     """
-    rows = images.select(id_col, "height", "width", "data") \
+    params = images.select(id_col, "height", "width", "data") \
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
-    params = rows.select(
-        "*",
-        (uniform(seed, "vflip", id_col, "copy") < 0.3).alias("vflip"),
-        (uniform(seed, "hflip", id_col, "copy") < 0.3).alias("hflip"),
-        (uniform(seed, "rotate", id_col, "copy") * 30.0 - 15.0).alias("rotation"),
-        (uniform(seed, "brightness", id_col, "copy") * 0.4 + 0.8).alias("brightness"),
-        (uniform(seed, "contrast", id_col, "copy") * 0.4 + 0.8).alias("contrast"))
+    params = params.select("*", *_recipe_params(recipe, seed, id_col))
     keep = [id_col, "copy", "vflip", "hflip", "rotation", "brightness", "contrast"]
     schema = T.StructType([_field(params, c) for c in keep] + IMAGE_FIELDS)
+    additive = recipe == "albumentations"
 
     def kernel(batches):
         for batch in batches:
@@ -236,8 +263,13 @@ def augment(images: DataFrame, id_col: str, copies: int = 2, seed: int = 42) ->
                         img = img[::-1]
                     if cols["hflip"][i]:
                         img = img[:, ::-1]
-                    img = pixels.rotate_nearest(np.ascontiguousarray(img), cols["rotation"][i])
-                    out.append(pixels.jitter(img, cols["brightness"][i], cols["contrast"][i]))
+                    img = np.ascontiguousarray(img)
+                    if cols["rotation"][i] != 0.0:
+                        img = pixels.rotate_nearest(img, cols["rotation"][i], reflect=cols["reflect"][i])
+                    if additive:
+                        out.append(pixels.shift_scale(img, cols["brightness"][i], cols["contrast"][i]))
+                    else:
+                        out.append(pixels.jitter(img, cols["brightness"][i], cols["contrast"][i]))
                 yield _with_columns(part, keep, {
                     "height": pa.array([o.shape[0] for o in out], pa.int32()),
                     "width": pa.array([o.shape[1] for o in out], pa.int32()),

@@ -315,9 +315,11 @@ def pad_images(spark: SparkSession, root: str) -> DataFrame:
     return ops.pad(decode_images(spark, root), ["sample_id"])
 
 
-def augment_images(spark: SparkSession, root: str, copies: int = 2, seed: int = 42) -> DataFrame:
-    """Augmented copies of the training images (flips, rotation, jitter)."""
-    return ops.augment(decode_images(spark, root), "sample_id", copies, seed)
+def augment_images(spark: SparkSession, root: str, copies: int = 2, seed: int = 42,
+                   recipe: str = "torchvision") -> DataFrame:
+    """Augmented copies of the training images (flips, rotation, jitter) by
+    one of the fixed recipes."""
+    return ops.augment(decode_images(spark, root), "sample_id", copies, seed, recipe)
 
 
 def _mix_inputs(spark: SparkSession, root: str):

@@ -120,3 +120,21 @@ def test_heatmap_of_a_constant_map_is_plain_jet_zero(spark):
         .withColumn("map_shape", F.array(F.lit(2), F.lit(2), F.lit(2)))
     r = ops.heatmap_overlay(df, ["sample_id"]).collect()[0]
     assert (r.height, r.width) == (4, 4) and len(r.data) == 48
+
+
+def test_reflected_rotation_leaves_no_fill():
+    img = np.full((9, 13, 3), 200, np.uint8)
+    assert (pixels.rotate_nearest(img, 15.0, reflect=True) == 200).all()
+    assert (pixels.rotate_nearest(img, 15.0) == 0).any()
+
+
+def test_second_recipe_is_repeatable_and_bounded(spark):
+    table = decoded_table(spark, [(6, 6), (7, 11), (5, 9)])
+    a = sorted(map(tuple, ops.augment(table, "sample_id", copies=4, seed=3, recipe="albumentations").collect()))
+    b = sorted(map(tuple, ops.augment(table.repartition(2), "sample_id", copies=4, seed=3,
+                                      recipe="albumentations").collect()))
+    assert a == b and len(a) == 12
+    for r in a:
+        assert r[2] is False and -15 <= r[4] <= 15 and -0.2 <= r[5] <= 0.2 and -0.2 <= r[6] <= 0.2
+    with pytest.raises(ValueError):
+        ops.augment(table, "sample_id", recipe="unknown")
