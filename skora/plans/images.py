@@ -10,7 +10,7 @@ to the same operators.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,6 +140,13 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sketch_files")
 
 
+def store_root_of(files: DataFrame) -> Column:
+    """The store's root folder (the part of a path before ``train/`` or
+    ``test/``) as a scalar subquery over the path column only."""
+    folder = F.regexp_extract("path", r"^(.*/)(train|test)/", 1)
+    return files.select(folder.alias("_root")).where(F.col("_root") != "").agg(F.min("_root")).scalar()
+
+
 def _after(col: str, marker: str):
     """Text after the first ``marker`` (null when absent)."""
     pos = F.locate(marker, F.col(col))
@@ -171,7 +178,8 @@ def _train_files(files: DataFrame) -> DataFrame:
 
 def feature_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per-file statistics of labelled image files, with the file length."""
-    files = _train_files(_files(spark, root)).where(ops.is_image_name("path")).dropDuplicates(["path"]) \
+    # store paths are unique, so no de-duplication (which would shuffle the bytes) is needed
+    files = _train_files(_files(spark, root)).where(ops.is_image_name("path")) \
         .select("path", F.col("_rel").alias("image_path"), "length", "content")
     stats = ops.image_statistics(files)
     ok = F.col("height").isNotNull()
@@ -272,12 +280,21 @@ def extreme_samples(spark: SparkSession, root: str) -> DataFrame:
 
 def _decoded(spark: SparkSession, root: str) -> DataFrame:
     """Manifest rows joined to their files and decoded; ``status`` is 'ok',
-    'missing' or 'undecodable'. The join moves compressed bytes; pixels are
-    decoded after it."""
+    'missing' or 'undecodable'.
+
+    Each manifest row names its store path (root, ``train/``, the path with
+    ``/`` separators); store paths are unique, so one outer equi-join on the
+    path fetches the bytes with no de-duplication step. The image bytes are
+    shuffled at most once (the store side is broadcast only while it is
+    small), and pixels are decoded after the join.
+    """
+    files = _files(spark, root)
     manifest = read_table(spark, root, "sketch_train").select("sample_id", "target", "image_path") \
-        .dropDuplicates(["sample_id"]).withColumn("_rel", slash_path("image_path"))
-    files = _train_files(_files(spark, root)).select("_rel", "path", "content").dropDuplicates(["_rel"])
-    joined = manifest.join(files, "_rel", "left")
+        .dropDuplicates(["sample_id"]) \
+        .select("sample_id", "target", F.concat(store_root_of(files), F.lit("train/"), slash_path("image_path"))
+                .alias("_path"))
+    stored = files.select(F.col("path").alias("_path"), "path", "content")
+    joined = manifest.join(stored, "_path", "left")
     decoded = ops.decode(joined.select("sample_id", "target", "path", "content"))
     return decoded.withColumn("status", F.when(F.col("path").isNull(), "missing")
                               .when(F.col("data").isNull(), "undecodable").otherwise("ok"))
@@ -345,19 +362,15 @@ def class_contact_sheets(spark: SparkSession, root: str, columns: int = 5, per_s
     return ops.contact_sheets(ranked, "_slot", "target", columns, per_sheet)
 
 
-def image_store_audit(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+def image_store_audit(spark: SparkSession, root: str, root_folder: str | None = None) -> DataFrame:
     """Files missing, files unlisted, files unreadable and paths listed twice.
 
-    Manifest paths become store paths under ``store_root`` (by default the
+    Manifest paths become store paths under ``root_folder`` (by default the
     folder above ``train/`` and ``test/`` in the store listing, found by a
     scalar subquery).
     """
     files = _files(spark, root).select("path", "content")
-    if store_root is None:
-        folder = F.regexp_extract("path", r"^(.*/)(train|test)/", 1)
-        base = files.select(folder.alias("_root")).where(F.col("_root") != "").agg(F.min("_root")).scalar()
-    else:
-        base = F.lit(store_root)
+    base = store_root_of(files) if root_folder is None else F.lit(root_folder)
     train = read_table(spark, root, "sketch_train").select("sample_id", slash_path("image_path").alias("_p"))
     test = read_table(spark, root, "sketch_test").select(F.lit(None).cast("bigint").alias("sample_id"),
                                                          F.col("image_path").alias("_p"))
@@ -380,13 +393,13 @@ def image_store_audit(spark: SparkSession, root: str, store_root: str | None = N
 
 
 def _decoded_test(spark: SparkSession, root: str) -> DataFrame:
-    """Test manifest paths joined to their store files (under ``/test/``)
-    and decoded; ``status`` as in :func:`_decoded`."""
+    """Test manifest paths joined to their store files (under ``test/``)
+    and decoded, as in :func:`_decoded`."""
+    files = _files(spark, root)
     manifest = read_table(spark, root, "sketch_test").select("image_path").where(F.col("image_path").isNotNull()) \
-        .distinct()
-    files = _files(spark, root).where(F.col("path").contains("/test/")) \
-        .select(_after("path", "/test/").alias("image_path"), "path", "content").dropDuplicates(["image_path"])
-    decoded = ops.decode(manifest.join(files, "image_path", "left"))
+        .distinct().withColumn("_path", F.concat(store_root_of(files), F.lit("test/"), F.col("image_path")))
+    stored = files.select(F.col("path").alias("_path"), "path", "content")
+    decoded = ops.decode(manifest.join(stored, "_path", "left").drop("_path"))
     return decoded.withColumn("status", F.when(F.col("path").isNull(), "missing")
                               .when(F.col("data").isNull(), "undecodable").otherwise("ok"))
 
