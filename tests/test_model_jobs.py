@@ -69,3 +69,17 @@ def test_sweep_ranks_every_setting(spark, root001):
     assert sorted(r["rank"] for r in out) == list(range(1, len(out) + 1))
     best = min(out, key=lambda r: r["rank"])
     assert best.log_loss == min(r.log_loss for r in out)
+
+
+def test_hierarchical_heads_beat_each_levels_majority(spark, root01):
+    out = model_jobs.fit_hierarchical_heads(spark, root01).collect()
+    labels = {r.sample_id: r for r in read_table(spark, root01, "sketch_train").collect()}
+    assert len({r.sample_id for r in out}) == len(out)
+    for pred_col, label_col in (("pred_large", "large_label"), ("pred_small", "small_label"), ("pred", "target")):
+        pairs = [(getattr(r, pred_col), getattr(labels[r.sample_id], label_col)) for r in out
+                 if r.sample_id in labels and getattr(labels[r.sample_id], label_col) is not None]
+        truth = np.array([t for _, t in pairs])
+        acc = np.mean([p == t for p, t in pairs])
+        assert acc > np.bincount(truth).max() / len(truth)
+    with_levels = [r for r in out if r.sample_id in labels and labels[r.sample_id].large_label is not None]
+    assert all(r.loss is not None and r.loss > 0 for r in with_levels)
