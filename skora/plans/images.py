@@ -9,7 +9,6 @@ to the same operators.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -263,10 +262,10 @@ def density(spark: SparkSession, root: str, points: int = 200) -> DataFrame:
 def extreme_samples(spark: SparkSession, root: str) -> DataFrame:
     """The largest file, the four smallest and the widest aspect ratio,
     among decodable files. The narrow (path, length, ratio) table is decoded
-    once and kept; each pick is a top-k (``orderBy`` + ``limit``, k rows per
-    task before the merge) ranked by a window over its k rows."""
-    rows = feature_rows(spark, root).where(F.col("height").isNotNull()) \
-        .select("path", "length", "img_aspect_ratio").persist(StorageLevel.MEMORY_AND_DISK)
+    once and checkpointed; each pick is a top-k (``orderBy`` + ``limit``, k
+    rows per task before the merge) ranked by a window over its k rows."""
+    rows = cut_lineage(feature_rows(spark, root).where(F.col("height").isNotNull())
+                       .select("path", "length", "img_aspect_ratio"))
 
     def top(kind, order, k):
         picked = rows.orderBy(*order).limit(k)

@@ -21,7 +21,10 @@ def _embeddings(spark: SparkSession, root: str) -> DataFrame:
 def fit_linear_head(spark: SparkSession, root: str) -> DataFrame:
     """Fit a multinomial linear head on all embeddings and score the same rows."""
     emb = _embeddings(spark, root).cache()
-    model = models.fit_linear_head(emb, num_classes=NUM_CLASSES)
+    try:
+        model = models.fit_linear_head(emb, num_classes=NUM_CLASSES)
+    finally:
+        emb.unpersist()
     return models.score(model, emb.select("sample_id", "target", "embedding")) \
         .select("sample_id", "target", "pred", "probs")
 
@@ -55,9 +58,12 @@ def holdout_train_predict(spark: SparkSession, root: str, fraction: float = 0.2,
     emb = _embeddings(spark, root)
     split = splits.protect_rare_classes(emb, fraction, seed).select("sample_id", "split")
     data = emb.join(split, "sample_id").cache()
-    model = models.fit_linear_head(data.where(F.col("split") == "train"), num_classes=NUM_CLASSES)
-    held = models.score(model, data.where(F.col("split") == "valid").select("sample_id", "target", "embedding"))
-    sinks.write_table(held.select("sample_id", "target", "pred"), f"{out}/valid_predictions")
+    try:
+        model = models.fit_linear_head(data.where(F.col("split") == "train"), num_classes=NUM_CLASSES)
+        held = models.score(model, data.where(F.col("split") == "valid").select("sample_id", "target", "embedding"))
+        sinks.write_table(held.select("sample_id", "target", "pred"), f"{out}/valid_predictions")
+    finally:
+        data.unpersist()
     test = models.score(model, _test_embeddings(spark, root))
     sinks.write_submission(_submission(test), f"{out}/submission")
     return sinks.read_submission(spark, f"{out}/submission")
@@ -72,12 +78,17 @@ def kfold_train_predict(spark: SparkSession, root: str, k: int = 5, seed: int =
     folds = splits.stratified_kfold(emb, k, seed).select("sample_id", "fold")
     data = emb.join(folds, "sample_id").cache()
     test = _test_embeddings(spark, root).cache()
-    for fold in range(k):
-        model = models.fit_linear_head(data.where(F.col("fold") != fold), num_classes=NUM_CLASSES)
-        held = models.score(model, data.where(F.col("fold") == fold).select("sample_id", "target", "embedding", "fold"))
-        sinks.write_table(held.select("sample_id", "target", "pred", "fold"), f"{out}/oof/fold={fold}")
-        scored = models.score(model, test).select("image_path", F.lit(fold).alias("model"), "probs")
-        sinks.write_table(scored, f"{out}/test_probs/fold={fold}")
+    try:
+        for fold in range(k):
+            model = models.fit_linear_head(data.where(F.col("fold") != fold), num_classes=NUM_CLASSES)
+            held = models.score(model, data.where(F.col("fold") == fold)
+                                .select("sample_id", "target", "embedding", "fold"))
+            sinks.write_table(held.select("sample_id", "target", "pred", "fold"), f"{out}/oof/fold={fold}")
+            scored = models.score(model, test).select("image_path", F.lit(fold).alias("model"), "probs")
+            sinks.write_table(scored, f"{out}/test_probs/fold={fold}")
+    finally:
+        data.unpersist()
+        test.unpersist()
     # each fold's probabilities are written once; the vote reads them back
     probs = spark.read.parquet(f"{out}/test_probs")
     voted = models.average_probabilities(probs, "image_path", "model")
