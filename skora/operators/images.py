@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skora.functions import pixels
-from skora.functions.keys import uniform
+from skora.functions.keys import seeded_hash, uniform
 from skora.functions.png import decode_png, encode_png
 
 IMAGE_EXTENSIONS = ("jpg", "jpeg", "png", "ppm", "bmp", "pgm", "tif", "tiff", "webp")
@@ -204,33 +204,80 @@ def apply_model(images: DataFrame, keep: list[str], model: Callable[[np.ndarray]
 
 # -- augmentation -------------------------------------------------------------
 
-# The augmentation recipes, as (draw, parameter, expression) rules over a
-# uniform draw u in [0, 1): which steps run and with what strength.
-RECIPES = ("torchvision", "albumentations")
+# The augmentation recipes, as parameter columns drawn from a uniform u in
+# [0, 1) per (id, copy): which steps run and with what strength.
+RECIPES = ("torchvision", "albumentations", "aug_test")
 
 
 def _recipe_params(recipe: str, seed: int, id_col: str) -> list:
     def u(name):
         return uniform(seed, name, id_col, "copy")
 
+    def between(name, low, high):
+        return u(name) * (high - low) + low
+
     if recipe == "torchvision":
         # vertical and horizontal flips (p 0.3 each), an always-on rotation
         # within +-15 degrees with black fill, brightness and contrast in [0.8, 1.2]
         return [(u("vflip") < 0.3).alias("vflip"), (u("hflip") < 0.3).alias("hflip"),
-                (u("rotate") * 30.0 - 15.0).alias("rotation"), F.lit(False).alias("reflect"),
-                (u("brightness") * 0.4 + 0.8).alias("brightness"), (u("contrast") * 0.4 + 0.8).alias("contrast")]
+                between("rotate", -15.0, 15.0).alias("rotation"), F.lit(False).alias("reflect"),
+                between("brightness", 0.8, 1.2).alias("brightness"), between("contrast", 0.8, 1.2).alias("contrast")]
     if recipe == "albumentations":
         # horizontal flip (p 0.5), rotation within +-15 degrees (p 0.5) with a
         # reflected border, brightness and contrast shifts within +-0.2 (p 0.2)
         rotate, jitter = u("rotate_on") < 0.5, u("jitter_on") < 0.2
         return [F.lit(False).alias("vflip"), (u("hflip") < 0.5).alias("hflip"),
-                F.when(rotate, u("rotate") * 30.0 - 15.0).otherwise(0.0).alias("rotation"),
+                F.when(rotate, between("rotate", -15.0, 15.0)).otherwise(0.0).alias("rotation"),
                 F.lit(True).alias("reflect"),
-                F.when(jitter, u("brightness") * 0.4 - 0.2).otherwise(0.0).alias("brightness"),
-                F.when(jitter, u("contrast") * 0.4 - 0.2).otherwise(0.0).alias("contrast")]
+                F.when(jitter, between("brightness", -0.2, 0.2)).otherwise(0.0).alias("brightness"),
+                F.when(jitter, between("contrast", -0.2, 0.2)).otherwise(0.0).alias("contrast")]
+    if recipe == "aug_test":
+        # square padding, CLAHE (clip 2, 8x8 tiles), elastic warp (alpha 50,
+        # sigma 10, p 0.5), grid distortion (5 cells, +-0.3, p 0.5), affine
+        # (p 0.5: scale 0.8-1.2, shift +-10%, rotation +-30, shear +-10),
+        # horizontal flip (p 0.5), rotation within +-15 (p 0.5), CLAHE again;
+        # every warp mirrors across the edges
+        return [(u("elastic_on") < 0.5).alias("elastic"),
+                seeded_hash(seed, "elastic_field", id_col, "copy").alias("elastic_seed"),
+                (u("grid_on") < 0.5).alias("grid"),
+                F.array(*[between(f"grid_{i}", 0.7, 1.3) for i in range(10)]).alias("grid_steps"),
+                (u("affine_on") < 0.5).alias("affine"), between("scale", 0.8, 1.2).alias("scale"),
+                between("shift_y", -0.1, 0.1).alias("shift_y"), between("shift_x", -0.1, 0.1).alias("shift_x"),
+                between("affine_rotate", -30.0, 30.0).alias("affine_rotation"),
+                between("shear", -10.0, 10.0).alias("shear"),
+                (u("hflip") < 0.5).alias("hflip"),
+                F.when(u("rotate_on") < 0.5, between("rotate", -15.0, 15.0)).otherwise(0.0).alias("rotation")]
     raise ValueError(f"unknown augmentation recipe {recipe!r}; choose one of {RECIPES}")
 
 
+def _apply_recipe(recipe: str, img: np.ndarray, p: dict) -> np.ndarray:
+    """One augmented copy of ``img`` under the drawn parameters ``p``."""
+    if recipe == "aug_test":
+        img = pixels.clahe(pixels.pad_square(img))
+        if p["elastic"]:
+            img = pixels.elastic(img, np.random.default_rng(p["elastic_seed"] & 0xFFFFFFFFFFFFFFFF))
+        if p["grid"]:
+            steps = np.asarray(p["grid_steps"], dtype=np.float64)
+            img = pixels.grid_distortion(img, steps[:5], steps[5:])
+        if p["affine"]:
+            img = pixels.affine(img, p["scale"], p["shift_y"], p["shift_x"], p["affine_rotation"], p["shear"])
+        if p["hflip"]:
+            img = np.ascontiguousarray(img[:, ::-1])
+        if p["rotation"] != 0.0:
+            img = pixels.rotate_nearest(img, p["rotation"], reflect=True)
+        return pixels.clahe(img)
+    if p["vflip"]:
+        img = img[::-1]
+    if p["hflip"]:
+        img = img[:, ::-1]
+    img = np.ascontiguousarray(img)
+    if p["rotation"] != 0.0:
+        img = pixels.rotate_nearest(img, p["rotation"], reflect=p["reflect"])
+    if recipe == "albumentations":
+        return pixels.shift_scale(img, p["brightness"], p["contrast"])
+    return pixels.jitter(img, p["brightness"], p["contrast"])
+
+
 def augment(images: DataFrame, id_col: str, copies: int = 2, seed: int = 42,
             recipe: str = "torchvision") -> DataFrame:
     """Augmented copies of each image by a fixed recipe.
@@ -240,17 +287,20 @@ def augment(images: DataFrame, id_col: str, copies: int = 2, seed: int = 42,
     brightness and contrast factors in [0.8, 1.2]. ``albumentations``:
     horizontal flip (p 0.5), rotation within +-15 degrees (p 0.5, reflected
     border) and brightness and contrast shifts within +-0.2 (p 0.2).
+    ``aug_test``: square padding, CLAHE, elastic and grid warps, a random
+    affine, flip and rotation, and CLAHE again (see :data:`RECIPES`).
 
     Every random parameter is an ordinary column drawn from a seeded hash of
-    ``(id, copy)``, so the plan can be audited and replayed; the output is
-    an image table that preprocessing can follow.
+    ``(id, copy)`` (the elastic noise field from a per-row seed column), so
+    the plan can be audited and replayed; the output is an image table that
+    preprocessing can follow.
     """
     params = images.select(id_col, "height", "width", "data") \
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
     params = params.select("*", *_recipe_params(recipe, seed, id_col))
-    keep = [id_col, "copy", "vflip", "hflip", "rotation", "brightness", "contrast"]
+    drawn = [c for c in params.columns if c not in (id_col, "height", "width", "data", "copy")]
+    keep = [id_col, "copy", *[c for c in drawn if c != "reflect"]]
     schema = T.StructType([_field(params, c) for c in keep] + IMAGE_FIELDS)
-    additive = recipe == "albumentations"
 
     def kernel(batches):
         for batch in batches:
@@ -259,17 +309,7 @@ def augment(images: DataFrame, id_col: str, copies: int = 2, seed: int = 42,
                 out = []
                 for i in range(part.num_rows):
                     img = pixels.from_bytes(cols["data"][i], cols["height"][i], cols["width"][i])
-                    if cols["vflip"][i]:
-                        img = img[::-1]
-                    if cols["hflip"][i]:
-                        img = img[:, ::-1]
-                    img = np.ascontiguousarray(img)
-                    if cols["rotation"][i] != 0.0:
-                        img = pixels.rotate_nearest(img, cols["rotation"][i], reflect=cols["reflect"][i])
-                    if additive:
-                        out.append(pixels.shift_scale(img, cols["brightness"][i], cols["contrast"][i]))
-                    else:
-                        out.append(pixels.jitter(img, cols["brightness"][i], cols["contrast"][i]))
+                    out.append(_apply_recipe(recipe, img, {c: cols[c][i] for c in drawn}))
                 yield _with_columns(part, keep, {
                     "height": pa.array([o.shape[0] for o in out], pa.int32()),
                     "width": pa.array([o.shape[1] for o in out], pa.int32()),

@@ -138,3 +138,23 @@ def test_second_recipe_is_repeatable_and_bounded(spark):
         assert r[2] is False and -15 <= r[4] <= 15 and -0.2 <= r[5] <= 0.2 and -0.2 <= r[6] <= 0.2
     with pytest.raises(ValueError):
         ops.augment(table, "sample_id", recipe="unknown")
+
+
+def test_third_recipe_pads_warps_and_replays(spark):
+    table = decoded_table(spark, [(6, 10), (12, 7), (9, 9)])
+    out = ops.augment(table, "sample_id", copies=3, seed=11, recipe="aug_test")
+    a = sorted(map(tuple, out.collect()))
+    b = sorted(map(tuple, ops.augment(table.repartition(3), "sample_id", copies=3, seed=11,
+                                      recipe="aug_test").collect()))
+    assert a == b and len(a) == 9
+    sides = {0: 10, 1: 12, 2: 9}
+    for r in out.collect():
+        assert r.height == r.width == sides[r.sample_id] and len(r.data) == r.height * r.width * 3
+        assert 0.8 <= r.scale <= 1.2 and len(r.grid_steps) == 10
+
+
+def test_warps_keep_a_constant_image_constant():
+    img = np.full((12, 12, 3), 90, np.uint8)
+    assert (pixels.elastic(img, np.random.default_rng(0)) == 90).all()
+    assert (pixels.grid_distortion(img, np.full(5, 1.2), np.full(5, 0.8)) == 90).all()
+    assert (pixels.affine(img, 1.1, 0.05, -0.05, 20.0, 5.0) == 90).all()
