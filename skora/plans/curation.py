@@ -240,3 +240,16 @@ def split_leakage(spark: SparkSession, root: str, threshold: float = 0.97, fract
     b = split.select(F.col("sample_id").alias("id_b"), F.col("split").alias("split_b"))
     return pairs.join(a, "id_a").join(b, "id_b").where(F.col("split_a") != F.col("split_b")) \
         .select("id_a", "id_b", "similarity", "target_a", "target_b", "split_a", "split_b")
+
+
+def fold_leakage(spark: SparkSession, root: str, threshold: float = 0.97, k: int = 5, seed: int = 42) -> DataFrame:
+    """Near-identical pairs whose two rows a plain stratified k-fold split
+    (made without removing copies first) puts in different folds: the
+    copies that would sit on both sides of some fold's validation."""
+    emb = read_table(spark, root, "sketch_embeddings")
+    pairs = dedup.similar_pairs(emb, threshold)
+    folds = splits.stratified_kfold(emb, k, seed).select("sample_id", "fold")
+    a = folds.select(F.col("sample_id").alias("id_a"), F.col("fold").alias("fold_a"))
+    b = folds.select(F.col("sample_id").alias("id_b"), F.col("fold").alias("fold_b"))
+    return pairs.join(a, "id_a").join(b, "id_b").where(F.col("fold_a") != F.col("fold_b")) \
+        .select("id_a", "id_b", "similarity", "target_a", "target_b", "fold_a", "fold_b")

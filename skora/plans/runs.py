@@ -92,6 +92,18 @@ SELECT k.run_id, k.fold, s.stop_epoch::INT AS stop_epoch, coalesce(b.best_at_sto
 FROM k LEFT JOIN s USING (run_id, fold) LEFT JOIN b USING (run_id, fold)
 """
 
+# rows where an unscored run's submission differs from the best scored run's
+SUBMISSION_DIFF_SQL = """
+WITH p AS (SELECT DISTINCT run_id, image_path, target FROM run_predictions),
+best AS (SELECT run_id FROM run_registry WHERE acc IS NOT NULL ORDER BY acc DESC, run_order LIMIT 1),
+c AS (SELECT run_id FROM run_registry WHERE acc IS NULL)
+SELECT c.run_id, b.run_id AS best_run, x.image_path, x.target AS pred, y.target AS best_pred
+FROM c CROSS JOIN best b
+JOIN p x ON x.run_id = c.run_id
+JOIN p y ON y.run_id = b.run_id AND y.image_path = x.image_path
+WHERE x.target <> y.target
+"""
+
 SCAN_RESULTS_SQL = """
 SELECT 'train' AS kind, run_id, image_path, fold, class_name, target, pred FROM (SELECT DISTINCT * FROM oof_predictions)
 UNION ALL
@@ -167,3 +179,22 @@ def write_validation(spark: SparkSession, root: str, path: str | None = None) ->
     rows = read_table(spark, root, "oof_predictions").distinct()
     sinks.write_validation(rows, path)
     return sinks.read_validation(spark, path).select("run_id", "fold", "class_name", "image_path", "target", "pred")
+
+
+def submission_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Test images on which each unscored run's submission differs from the
+    best scored run's (highest accuracy, the earlier run on ties), with both
+    predictions, for reviewing a new submission before scoring it.
+
+    The best run is a scalar subquery over the registry; the comparison is an
+    equi-join on the image path, so each image meets one row per side.
+    """
+    preds = _predictions(spark, root)
+    registry = read_table(spark, root, "run_registry")
+    best = registry.where(F.col("acc").isNotNull()) \
+        .agg(F.min_by("run_id", F.struct(-F.col("acc"), F.col("run_order")))).scalar()
+    cand = preds.join(F.broadcast(_candidates(spark, root)), "run_id", "left_semi")
+    reference_rows = preds.where(F.col("run_id") == best) \
+        .select(F.col("run_id").alias("best_run"), "image_path", F.col("target").alias("best_pred"))
+    return cand.join(reference_rows, "image_path").where(F.col("target") != F.col("best_pred")) \
+        .select("run_id", "best_run", "image_path", F.col("target").alias("pred"), "best_pred")

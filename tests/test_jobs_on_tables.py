@@ -5,7 +5,9 @@ permutations, repeatability and ranks."""
 from collections import Counter
 
 from conftest import duck
+from skora.operators import splits as split_ops
 from skora.plans import curation, images, manifests, runs, splits
+from skora.tables import read_table
 
 
 def test_holdout_meets_the_quotas(spark, root01):
@@ -143,3 +145,13 @@ def test_split_leakage_lists_exactly_the_straddling_pairs(spark, root01):
     want = {p for p in pairs if split[p[0]] != split[p[1]]}
     got = {(r.id_a, r.id_b) for r in curation.split_leakage(spark, root01).collect()}
     assert got == want and got
+
+
+def test_fold_leakage_lists_exactly_the_straddling_pairs(spark, root01):
+    pairs = {(r.id_a, r.id_b) for r in curation.similar_pairs(spark, root01).collect()}
+    # the folds of the embedding rows, as the k-fold head fit makes them
+    emb = read_table(spark, root01, "sketch_embeddings")
+    fold = {r.sample_id: r.fold for r in split_ops.stratified_kfold(emb, 5, 42).collect()}
+    want = {p for p in pairs if fold[p[0]] != fold[p[1]]}
+    got = {(r.id_a, r.id_b) for r in curation.fold_leakage(spark, root01).collect()}
+    assert got == want and got
