@@ -133,3 +133,30 @@ def test_submission_round_trip_in_id_order(spark, tmp_path):
     sinks.write_submission(df, str(tmp_path / "sub"))
     back = sinks.read_submission(spark, str(tmp_path / "sub")).collect()
     assert sorted(map(tuple, back), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_bounds_contain_the_true_accuracy(spark, seed):
+    """Made-up truth, scored runs and a candidate: the bounds drawn from
+    agreement with the scored runs always hold the candidate's accuracy."""
+    import numpy as np
+
+    rng = np.random.default_rng(seed)
+    n, classes = 200, 4
+    truth = rng.integers(0, classes, n)
+
+    def noisy(rate):
+        keep = rng.random(n) < rate
+        return np.where(keep, truth, rng.integers(0, classes, n))
+
+    runs_preds = {f"r{i}": noisy(rate) for i, rate in enumerate([0.9, 0.6, 0.3])}
+    runs_preds["cand"] = noisy(0.7)
+    rows = [(run, f"{i}.png", int(p)) for run, preds_ in runs_preds.items() for i, p in enumerate(preds_)]
+    predictions = spark.createDataFrame(rows, "run_id string, image_path string, target int")
+    registry = spark.createDataFrame(
+        [(run, i, float((p == truth).mean()) if run != "cand" else None) for i, (run, p) in enumerate(runs_preds.items())],
+        "run_id string, run_order int, acc double")
+    agreement = runs.run_agreement(predictions, spark.createDataFrame([("cand",)], "run_id string"))
+    b = runs.accuracy_bounds(agreement, registry).collect()[0]
+    true_acc = float((runs_preds["cand"] == truth).mean())
+    assert b.acc_low - 1e-12 <= true_acc <= b.acc_high + 1e-12
