@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skora.functions.keys import first_digits_id
-from skora.operators import models, splits
+from skora.operators import evaluate, models, splits
 from skora.session import output_dir
 from skora.sources import sinks
 from skora.tables import read_table
@@ -61,7 +61,8 @@ def holdout_train_predict(spark: SparkSession, root: str, fraction: float = 0.2,
     try:
         model = models.fit_linear_head(data.where(F.col("split") == "train"), num_classes=NUM_CLASSES)
         held = models.score(model, data.where(F.col("split") == "valid").select("sample_id", "target", "embedding"))
-        sinks.write_table(held.select("sample_id", "target", "pred"), f"{out}/valid_predictions")
+        sinks.write_table(held.select("sample_id", "target", "pred", F.array_max("probs").alias("max_prob")),
+                          f"{out}/valid_predictions")
     finally:
         data.unpersist()
     test = models.score(model, _test_embeddings(spark, root))
@@ -102,3 +103,14 @@ def hyperparameter_sweep(spark: SparkSession, root: str, k: int = 2, seed: int =
     folds = splits.stratified_kfold(emb, k, seed)
     grid = {"regParam": [1e-4, 1e-2], "elasticNetParam": [0.0, 0.5]}
     return models.sweep(emb, folds, grid, num_classes=NUM_CLASSES)
+
+
+def calibration_table(spark: SparkSession, root: str, bins: int = 10, fraction: float = 0.2, seed: int = 42,
+                      path: str | None = None) -> DataFrame:
+    """How well the linear head's confidence matches its held-out accuracy:
+    the hold-out job runs (split, fit, write), and its held-out rows are
+    binned by their top-class probability."""
+    out = path or output_dir(spark, "calibration")
+    holdout_train_predict(spark, root, fraction, seed, out)
+    held = spark.read.parquet(f"{out}/valid_predictions")
+    return evaluate.calibration(held, "max_prob", bins)

@@ -83,3 +83,22 @@ def test_hierarchical_heads_beat_each_levels_majority(spark, root01):
         assert acc > np.bincount(truth).max() / len(truth)
     with_levels = [r for r in out if r.sample_id in labels and labels[r.sample_id].large_label is not None]
     assert all(r.loss is not None and r.loss > 0 for r in with_levels)
+
+
+def test_calibration_table_matches_a_direct_count(spark, root01, tmp_path):
+    out = str(tmp_path / "calibration")
+    table = {r.bin: r for r in model_jobs.calibration_table(spark, root01, path=out).collect()}
+    held = spark.read.parquet(f"{out}/valid_predictions").collect()
+    conf = np.array([r.max_prob for r in held])
+    hit = np.array([r.pred == r.target for r in held], dtype=float)
+    bins = np.minimum(np.floor(conf * 10).astype(int), 9)
+    assert sorted(table) == list(range(10)) and sum(r.rows for r in table.values()) == len(held)
+    ece = 0.0
+    for b in range(10):
+        mask = bins == b
+        assert table[b].rows == mask.sum()
+        if mask.any():
+            assert table[b].accuracy == pytest.approx(hit[mask].mean())
+            assert table[b].mean_confidence == pytest.approx(conf[mask].mean())
+            ece += mask.sum() * abs(hit[mask].mean() - conf[mask].mean())
+    assert table[0].ece == pytest.approx(ece / len(held))
