@@ -8,7 +8,7 @@ ensembles, evaluates and compares predictions.
 
 Layout:
 
-- ``sources``    readers and writers (manifests, image stores, result trees)
+- ``sources``    readers and writers (manifests, image stores, submissions, validation folders)
 - ``functions``  column expressions and small per-batch NumPy helpers
 - ``operators``  ``DataFrame -> DataFrame`` building blocks
 - ``plans``      end-to-end jobs that read a table folder and return a result
