@@ -160,3 +160,24 @@ def test_bounds_contain_the_true_accuracy(spark, seed):
     b = runs.accuracy_bounds(agreement, registry).collect()[0]
     true_acc = float((runs_preds["cand"] == truth).mean())
     assert b.acc_low - 1e-12 <= true_acc <= b.acc_high + 1e-12
+
+
+def test_result_tree_reads_back_what_the_sinks_wrote(spark, tmp_path):
+    tree = tmp_path / "runs"
+    held = preds(spark, [0, 1, 2], [0, 1, 1], run="r1").unionByName(preds(spark, [3], [3], run="r1", fold=1)) \
+        .withColumn("class_name", F.concat(F.lit("class "), F.col("target").cast("string")))
+    sinks.write_validation(held, str(tree / "r1" / "valid"))
+    submission = spark.createDataFrame([(10, "10.png", 3), (None, "cat.png", 0)],
+                                       "ID bigint, image_path string, target int")
+    sinks.write_submission(submission, str(tree / "r2"))
+    # a made-up training log, which the reader must skip
+    (tree / "r2" / "log").mkdir(parents=True)
+    (tree / "r2" / "log" / "steps.csv").write_text("epoch,train_loss\n0,1.5\n")
+    rows = sinks.read_result_tree(spark, str(tree)).collect()
+    train = sorted((r.run, r.fold, r.class_name, r.image_path, r.target, r.pred) for r in rows if r.kind == "train")
+    want = sorted(("r1", r.fold, r.class_name, r.image_path, r.target, r.pred) for r in held.collect())
+    assert train == want
+    test = sorted(((r.ID, r.image_path, r.pred) for r in rows if r.kind == "test"), key=repr)
+    assert test == sorted(((10, "10.png", 3), (None, "cat.png", 0)), key=repr)
+    assert {r.run for r in rows if r.kind == "test"} == {"r2"}
+    assert not any("steps.csv" in r.file for r in rows)
