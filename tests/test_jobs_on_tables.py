@@ -155,3 +155,18 @@ def test_fold_leakage_lists_exactly_the_straddling_pairs(spark, root01):
     want = {p for p in pairs if fold[p[0]] != fold[p[1]]}
     got = {(r.id_a, r.id_b) for r in curation.fold_leakage(spark, root01).collect()}
     assert got == want and got
+
+
+def test_curation_tables_agree_with_each_other(spark, root01, tmp_path):
+    out = str(tmp_path / "curation")
+    emb = read_table(spark, root01, "sketch_embeddings")
+    tables = curation.curate(emb, out)
+    pairs = {(r.id_a, r.id_b, r.target_a, r.target_b) for r in tables["pairs"].collect()}
+    cross = {(r.id_a, r.id_b, r.target_a, r.target_b) for r in tables["cross_target_pairs"].collect()}
+    assert cross == {p for p in pairs if p[2] != p[3]}
+    survivors = {r.sample_id for r in tables["survivors"].collect()}
+    dropped = {p[1] for p in pairs if p[2] == p[3]}
+    ids = {r.sample_id for r in emb.select("sample_id").distinct().collect()}
+    assert survivors == ids - dropped
+    counts = {r.target: r.n for r in tables["survivor_counts"].collect()}
+    assert sum(counts.values()) == len(survivors)
