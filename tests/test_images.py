@@ -158,3 +158,14 @@ def test_warps_keep_a_constant_image_constant():
     assert (pixels.elastic(img, np.random.default_rng(0)) == 90).all()
     assert (pixels.grid_distortion(img, np.full(5, 1.2), np.full(5, 0.8)) == 90).all()
     assert (pixels.affine(img, 1.1, 0.05, -0.05, 20.0, 5.0) == 90).all()
+
+
+def test_contact_sheets_hold_every_image_in_bounded_sheets(spark):
+    shapes = [(6 + i % 3, 5 + i % 4) for i in range(23)]
+    table = decoded_table(spark, shapes).withColumn("target", F.lit(7)).withColumn("slot", F.col("sample_id"))
+    sheets = ops.contact_sheets(table, "slot", columns=5, per_sheet=10, thumb=4).collect()
+    assert sorted(r.n_images for r in sheets) == [3, 10, 10]
+    for r in sheets:
+        canvas = decode_png(r.png)
+        assert r.rows == r.n_images // 5 + 1
+        assert canvas.shape == (r.rows * 4, 5 * 4, 3)
