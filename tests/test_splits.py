@@ -140,3 +140,18 @@ def test_pages_round_up_and_number_rows(spark):
     assert {r.pages for r in last} == {3}
     with pytest.raises(ValueError):
         page(df, ["k"], size=7)
+
+
+def test_top_k_per_group_on_a_hot_group(spark):
+    from skora.operators.topk import top_k_per_group
+
+    # most made-up rows fall in group 0; top 3 by (score desc, id) per group
+    df = spark.range(0, 2000).select(F.when(F.col("id") % 10 < 7, 0).otherwise(F.col("id") % 4).alias("g"),
+                                     ((F.col("id") * 7919) % 101).alias("score"), "id")
+    got = {(r.g, r._rank): r.id for r in top_k_per_group(df, ["g"], [F.desc("score"), F.asc("id")], 3).collect()}
+    rows = df.collect()
+    want = {}
+    for g in {r.g for r in rows}:
+        best = sorted((r for r in rows if r.g == g), key=lambda r: (-r.score, r.id))[:3]
+        want.update({(g, i + 1): r.id for i, r in enumerate(best)})
+    assert got == want
