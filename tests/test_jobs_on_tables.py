@@ -170,3 +170,18 @@ def test_curation_tables_agree_with_each_other(spark, root01, tmp_path):
     assert survivors == ids - dropped
     counts = {r.target: r.n for r in tables["survivor_counts"].collect()}
     assert sum(counts.values()) == len(survivors)
+
+
+def test_approximate_profile_is_within_its_tolerances(spark, root01):
+    approx = {r.column: r for r in manifests.profile_approx(spark, root01).collect()}
+    train = read_table(spark, root01, "sketch_train")
+    for column in ("target", "large_label", "small_label"):
+        values = sorted(r[0] for r in train.select(column).collect() if r[0] is not None)
+        n, a = len(values), approx[column]
+        assert a.non_null == n and a.min == values[0] and a.max == values[-1]
+        assert abs(a.distinct - len(set(values))) <= 0.05 * len(set(values))
+        for q, got in ((0.25, a.q25), (0.5, a.q50), (0.75, a.q75)):
+            below = sum(v < got for v in values)
+            at_or_below = sum(v <= got for v in values)
+            target_rank = q * (n - 1)
+            assert below - 0.01 * n <= target_rank <= at_or_below + 0.01 * n
