@@ -102,3 +102,22 @@ def test_calibration_table_matches_a_direct_count(spark, root01, tmp_path):
             assert table[b].mean_confidence == pytest.approx(conf[mask].mean())
             ece += mask.sum() * abs(hit[mask].mean() - conf[mask].mean())
     assert table[0].ece == pytest.approx(ece / len(held))
+
+
+def test_embedding_job_resumes_without_gaps_or_repeats(spark, root001, tmp_path):
+    import shutil
+
+    from skora.plans import images
+
+    def channel_means(batch):
+        """A made-up frozen model: the mean of each channel of the tensor."""
+        return batch.reshape(len(batch), 3, -1).mean(axis=2).astype(np.float32)
+
+    out = str(tmp_path / "embed")
+    first = {r.sample_id: r.embedding for r in images.embed_images(spark, root001, channel_means, path=out,
+                                                                     buckets=4).collect()}
+    # a stop before the last bucket finished: its folder is gone
+    shutil.rmtree(tmp_path / "embed" / "table" / "bucket=3")
+    resumed = images.embed_images(spark, root001, channel_means, path=out, buckets=4).collect()
+    assert len({r.sample_id for r in resumed}) == len(resumed) == len(first)
+    assert all(r.embedding == pytest.approx(first[r.sample_id]) for r in resumed)
