@@ -28,7 +28,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     ``end_id`` closes each document; a null text is an empty document. Files
     are in ascending doc_id order, null ids first; rows with the same id follow
-    each other in the order of their texts. ``first`` counts the ids before a
+    each other in a fixed order. ``first`` counts the ids before a
     document in its file. An empty table gives files without rows.
     """
 
@@ -42,7 +42,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
                 ["part", "first", "n_tokens", "doc_id", "ids"])
             before += int(starts[-1])
 
-    (docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # a hash of the text, not the text: the bounds of the ranges are sampled rows
+    order = ["doc_id", F.xxhash64("text")]
+    (docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
      .mapInArrow(encode, "part int, first long, n_tokens long, doc_id long, ids array<int>")
      .write.option("orc.bloom.filter.columns", "doc_id").option("orc.stripe.size", str(STRIPE_BYTES))
      .option("orc.row.index.stride", str(ROWS_PER_INDEX)).option("compression", "zstd").orc(path))
