@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skora.session import cut_lineage
 
-SALTS = 32
+SALTS = 16
 
 
 def with_group_min(df: DataFrame, key: str, value: str, name: str) -> DataFrame:

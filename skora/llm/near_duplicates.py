@@ -7,9 +7,11 @@ of 0.8 two sets miss all 32 bands of 4 minima once in twenty million pairs.
 
 Documents with equal sets are joined first, and only one of them goes on. In
 each bucket every set is compared with the smallest id, signatures first, then
-the full sets. Sets that stay in different components although they share a
-bucket are compared with each other in a second pass, so a link is found even
-where the smallest id resembles neither side.
+the full sets. Where a bucket then still holds several components, each
+document proposes the members of other components whose signatures agree most
+with its own, until no proposal is confirmed. So a link is found even where the
+smallest id resembles neither side, and no bucket is ever expanded into all of
+its pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skora.llm.graph import connected_components, with_group_min
+from skora.llm.graph import SALTS, connected_components, with_group_min
 from skora.llm.text import mix, run_hashes, slices, word_hashes, words
 from skora.session import cut_lineage, output_dir
 
@@ -30,6 +32,9 @@ BANDS = 32
 ROWS = 4
 #: signatures may understate a similarity by this much, five standard errors
 MARGIN = 0.2
+#: documents of a bucket that are compared at once, and how many each may propose
+PART_ROWS = 256
+NEIGHBOURS = 3
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _FACTORS = (_SEEDS[::2] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (_SEEDS[1::2] >> np.uint64(32)).astype(np.uint32)
@@ -55,70 +60,113 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _describe(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, n_shingles, set_key, signature and band keys of every row."""
+    """doc_id, n_shingles, set_key and band keys of every row."""
     band = np.arange(BANDS, dtype=np.uint64)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                counts, keys, signatures, bands = [], [], [], []
+                counts, keys, bands = [], [], []
                 for shingles in shingle_sets(part["text"], size):
                     counts.append(len(shingles))
                     if not len(shingles):
-                        keys.append(None), signatures.append(None), bands.append(None)
+                        keys.append(None)
+                        bands.append(None)
                         continue
-                    low = signature(shingles)
-                    rows = low.reshape(BANDS, ROWS).astype(np.uint64)
+                    rows = signature(shingles).reshape(BANDS, ROWS).astype(np.uint64)
                     key = band
                     for i in range(ROWS):
                         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + rows[:, i])
                     keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                    signatures.append(low.tobytes())
                     bands.append(key.view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].cast(pa.int64()), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
-                     pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "set_key", "signature", "bands"])
+                     pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_key", "bands"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, set_key binary, signature binary, bands array<long>")
+        describe, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
 
-def _confirmed(pairs: DataFrame, described: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full sets overlap enough; signatures rule out most others."""
-    least = int((percent / 100 - MARGIN) * BANDS * ROWS)
+def _members(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """doc_id, signature (a byte of each minimum) and the full set."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            sets = list(shingle_sets(part["text"], size))
+            marks = [signature(s).astype(np.uint8).tobytes() for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"].cast(pa.int64()), pa.array(marks, pa.binary()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "signature", "shingles"])
+
+
+def _attach(pairs: DataFrame, side: DataFrame, column: str) -> DataFrame:
+    """Add ``column`` of both documents to pairs (a, b)."""
+    for end in ("a", "b"):
+        pairs = pairs.join(side.select(F.col("doc_id").alias(end), F.col(column).alias(f"{column}_{end}")), end)
+    return pairs
+
+
+def _confirmed(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) whose signatures may, and whose full sets do, overlap enough."""
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left = np.frombuffer(b"".join(batch["sig_a"].to_pylist()), np.uint32).reshape(batch.num_rows, -1)
-            right = np.frombuffer(b"".join(batch["sig_b"].to_pylist()), np.uint32).reshape(batch.num_rows, -1)
-            yield batch.select(["a", "b"]).filter(pa.array((left == right).sum(axis=1) >= least))
+            left, right = (np.frombuffer(b"".join(batch[f"signature_{end}"].to_pylist()), np.uint8)
+                           .reshape(batch.num_rows, -1) for end in ("a", "b"))
+            yield batch.select(["a", "b"]).filter(pa.array((left == right).sum(axis=1) >= _least(percent)))
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for left, right in zip(batch["set_a"], batch["set_b"]):
+            for left, right in zip(batch["shingles_a"], batch["shingles_b"]):
                 x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                sets = pa.array([s.tobytes() for s in shingle_sets(part["text"], size)], pa.binary())
-                yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), sets], ["doc_id", "shingles"])
+    likely = _attach(pairs, members, "signature").mapInArrow(alike, "a long, b long")
+    return cut_lineage(_attach(likely, members, "shingles").mapInArrow(overlap, "a long, b long"))
 
-    def both(rows: DataFrame, side: DataFrame, column: str, short: str) -> DataFrame:
-        for end in ("a", "b"):
-            rows = rows.join(side.select(F.col("doc_id").alias(end), F.col(column).alias(f"{short}_{end}")), end)
-        return rows.select("a", "b", f"{short}_a", f"{short}_b")
 
-    likely = cut_lineage(both(pairs, described, "signature", "sig").mapInArrow(alike, "a long, b long"))
-    named = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = cut_lineage(docs.select("doc_id", "text").join(named, "doc_id", "left_semi")
-                       .mapInArrow(full_sets, "doc_id long, shingles binary"))
-    return both(likely, sets, "shingles", "set").mapInArrow(overlap, "a long, b long").distinct()
+def _least(percent: int) -> int:
+    """Matching minima below which a pair is ruled out."""
+    return int((percent / 100 - MARGIN) * BANDS * ROWS)
+
+
+def _closest_strangers(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of bucket mates in different components: for each document
+    the ``NEIGHBOURS`` whose signatures agree most with its own.
+
+    ``rows`` (band, part, id, component, signature) hold at most a few hundred
+    documents per band and part; they arrive sorted, and one part at a time is
+    compared.
+    """
+
+    def compare(group: pa.Table) -> pa.RecordBatch:
+        ids, component = group["id"].to_numpy(), group["component"].to_numpy()
+        marks = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        agree = np.stack([(marks == row).sum(axis=1) for row in marks])
+        agree[component[:, None] == component[None, :]] = -1
+        best = np.argsort(-agree, axis=1, kind="stable")[:, :NEIGHBOURS]
+        left, at = np.nonzero(np.take_along_axis(agree, best, axis=1) >= _least(percent))
+        right = best[left, at]
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[left], ids[right])),
+                                           pa.array(np.maximum(ids[left], ids[right]))], ["a", "b"])
+
+    def compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([held, table]) if held is not None else table
+            band, part = table["band"].to_numpy(), table["part"].to_numpy()
+            edges = [0, *(np.flatnonzero((np.diff(band) != 0) | (np.diff(part) != 0)) + 1).tolist()]
+            for start, stop in zip(edges[:-1], edges[1:]):
+                yield compare(table.slice(start, stop - start))
+            held = table.slice(edges[-1]) if table.num_rows else None
+        if held is not None:
+            yield compare(held)
+
+    return (rows.repartition("band", "part").sortWithinPartitions("band", "part")
+            .mapInArrow(compare_parts, "a long, b long").distinct())
 
 
 def link_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -138,23 +186,33 @@ def link_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
                         .select("doc_id", "first").distinct())
     links = equal.where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     single = sound.join(equal.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
+
+    # most buckets hold one document; the others are few enough to be copied for each salt
     buckets = single.select(F.explode("bands").alias("band"), F.col("doc_id").alias("b"))
-    shared = cut_lineage(with_group_min(buckets, "band", "b", "a").where("a < b").select("band", "a", "b"))
-    links = cut_lineage(links.union(_confirmed(shared.select("a", "b").distinct(), single, docs, shingle, percent)))
+    lowest = buckets.groupBy("band").agg(F.min("b").alias("a"), F.max("b").alias("high")).where("a < high")
+    salted = lowest.select("band", "a", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    shared = cut_lineage(buckets.withColumn("salt", F.pmod(F.xxhash64("b"), F.lit(SALTS)).cast("int"))
+                         .join(salted, ["band", "salt"]).select("band", "a", "b"))
+    members = cut_lineage(
+        docs.select("doc_id", "text").join(shared.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi")
+        .mapInArrow(lambda batches: _members(batches, shingle), "doc_id long, signature binary, shingles binary")
+        .dropDuplicates(["doc_id"]))
+    links = cut_lineage(links.union(_confirmed(shared.where("a < b").select("a", "b").distinct(), members, percent)))
     found = connected_components(links)
-
-    # buckets that still hold more than one component
-    members = shared.select("band", F.col("b").alias("id")).union(shared.select("band", "a")).distinct()
-    placed = members.join(found, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = cut_lineage(placed.join(mixed.select("band"), "band"))
-    other = rest.select("band", F.col("id").alias("id_b"), F.col("component").alias("component_b"))
-    across = rest.join(other, "band").where("component < component_b").select(
-        F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
-    fresh = across.join(shared.select("a", "b").distinct(), ["a", "b"], "left_anti")
-    more = cut_lineage(_confirmed(fresh, single, docs, shingle, percent))
-    if not more.isEmpty():
-        found = connected_components(links.union(more))
+    while True:
+        placed = shared.select("band", F.col("b").alias("id")).join(found, "id", "left").select(
+            "band", "id", F.coalesce("component", "id").alias("component"))
+        mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                           F.count(F.lit(1)).alias("n")).where("low < high")
+        parts = F.ceil(F.col("n") / PART_ROWS)
+        rows = (placed.join(mixed, "band").withColumn("part", F.pmod(F.xxhash64("band", "id"), parts))
+                .join(members.select(F.col("doc_id").alias("id"), "signature"), "id")
+                .select("band", "part", "id", "component", "signature"))
+        more = _confirmed(_closest_strangers(rows, percent), members, percent)
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        found = connected_components(links)
     out = described.select("doc_id", "n_shingles").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
