@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,57 +122,77 @@ def banded_edits(item: np.ndarray, passage: np.ndarray, width: int) -> tuple[int
     return int(row[end]), min(len(passage), len(item) + end)
 
 
+def _leaks(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, int]]:
+    """(text, item_id, start, end, edits) of the confirmed regions of some texts."""
+    data, offsets = raw(texts)
+    best: dict[tuple[int, int, int], tuple[int, int]] = {}
+    for row, number, start in items.regions(data, offsets):
+        item = items.texts[number]
+        budget = int(edit_budget(np.array(len(item))))
+        begin = max(int(offsets[row]), start - budget)
+        stop = min(int(offsets[row + 1]), start + len(item) + 4 * budget + 4)
+        edits, end = banded_edits(_CODES[item].view(np.int64), _CODES[data[begin:stop]].view(np.int64), 4 * budget + 4)
+        if edits <= budget:
+            end += begin - int(offsets[row])
+            key = (row, int(items.ids[number]), end)
+            best[key] = min(best.get(key, (edits, 0)), (edits, max(0, end - len(item))))
+    return [(row, item_id, start, end, edits) for (row, item_id, end), (edits, start) in sorted(best.items())]
+
+
+def _shipped_items(benchmark: DataFrame, slice_chars: int) -> Iterator[Broadcast]:
+    """The benchmark in broadcasts of about ``slice_chars`` bytes each, whatever its size."""
+    items = benchmark.where(F.octet_length("text") >= 2 * Q).select("item_id", "text")
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = -(-total // slice_chars)
+    for part in range(parts):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
+        if rows:
+            ids = [-1 if r["item_id"] is None else r["item_id"] for r in rows]
+            yield benchmark.sparkSession.sparkContext.broadcast(Items.build(ids, [r["text"] for r in rows]))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", slice_chars: int = SLICE_CHARS) -> DataFrame:
     """doc_id, item_id, start, end and edits for each passage of ``docs`` that
     repeats a whole benchmark item within its edit budget.
 
     ``start`` and ``end`` are bytes of the UTF-8 text; case and the kind of
-    white space don't count. Items of fewer than ``2 * Q`` bytes and null texts
-    are left out: so short a string says nothing about its origin. Repeated
-    rows are reported once each. Empty tables give an empty result.
+    white space don't count. Items of fewer than ``2 * Q`` bytes are left out:
+    so short a string says nothing about its origin. Null texts have no
+    passages, a null item_id is reported as -1, repeated rows are reported once
+    each, and empty tables give an empty result.
     """
-    items = benchmark.where(F.col("text").isNotNull() & (F.octet_length("text") >= 2 * Q)).select("item_id", "text")
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-total // slice_chars)
     schema = "doc_id long, item_id long, start long, end long, edits int"
     found = docs.sparkSession.createDataFrame([], schema)
-
-    for part in range(parts):
-        # a slice holds about slice_chars bytes, whatever the size of the benchmark
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        if not rows:
-            continue
-        shipped = docs.sparkSession.sparkContext.broadcast(Items.build([r[0] for r in rows], [r[1] for r in rows]))
+    for shipped in _shipped_items(benchmark, slice_chars):
 
         def search(batches: Iterator[pa.RecordBatch], shipped=shipped) -> Iterator[pa.RecordBatch]:
-            index = shipped.value
             for batch in batches:
-                for cut in slices(batch, text):
-                    data, offsets = raw(cut[text])
-                    out = []
-                    for row, number, start in index.regions(data, offsets):
-                        item = index.texts[number]
-                        budget = int(edit_budget(np.array(len(item))))
-                        begin = max(int(offsets[row]), start - budget)
-                        stop = min(int(offsets[row + 1]), start + len(item) + 4 * budget + 4)
-                        edits, end = banded_edits(_CODES[item].view(np.int64), _CODES[data[begin:stop]].view(np.int64),
-                                                  4 * budget + 4)
-                        if edits <= budget:
-                            end += begin - int(offsets[row])
-                            out.append((row, int(index.ids[number]), max(0, end - len(item)), end, edits))
-                    best = {}
-                    for row, item_id, begin, end, edits in sorted(out, key=lambda x: x[4]):
-                        best.setdefault((row, item_id, end), (begin, edits))
-                    ids = cut["doc_id"].cast(pa.int64()).to_pylist()
-                    values = [(ids[r], i, b, e, n) for (r, i, e), (b, n) in sorted(best.items())]
-                    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32()]
-                    yield pa.RecordBatch.from_arrays([pa.array([v[i] for v in values], k) for i, k in enumerate(kinds)],
-                                                     ["doc_id", "item_id", "start", "end", "edits"])
+                for part in slices(batch, text):
+                    leaks = np.array(_leaks(part[text], shipped.value), np.int64).reshape(-1, 5).T
+                    yield pa.RecordBatch.from_arrays(
+                        [part["doc_id"].cast(pa.int64()).take(pa.array(leaks[0])), *map(pa.array, leaks[1:4]),
+                         pa.array(leaks[4].astype(np.int32))], ["doc_id", "item_id", "start", "end", "edits"])
 
         found = found.union(docs.select("doc_id", text).mapInArrow(search, schema))
     return found
 
 
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", slice_chars: int = SLICE_CHARS) -> DataFrame:
+    """The rows of ``docs`` without a passage that ``find_leaks`` would report,
+    filtered where they are read, so no text is shuffled."""
+    for shipped in _shipped_items(benchmark, slice_chars):
+
+        def clean(batches: Iterator[pa.RecordBatch], shipped=shipped) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch, text):
+                    keep = np.ones(part.num_rows, bool)
+                    keep[[leak[0] for leak in _leaks(part[text], shipped.value)]] = False
+                    yield part.filter(pa.array(keep))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+    return docs
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every passage of the documents that repeats an item of the benchmark."""
     return find_leaks(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))

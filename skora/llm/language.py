@@ -148,6 +148,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text", p
     a letter from 0. ``lang_pred`` is the language with most bytes in such words,
     ``score`` its share of them. A null text, one without letters, or a model
     without languages gives ``und``, 0 and no spans. Nothing but the text is used.
+    Columns of the same names are replaced.
     """
     names = np.array([*model.languages, UNKNOWN], dtype=object)
 
@@ -179,9 +180,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text", p
                 out = out.append_column(name, column)
             yield out
 
-    taken = {"lang_pred", "score", "lang_spans"} & set(docs.columns)
-    if taken:
-        raise ValueError(f"rename these columns first: {sorted(taken)}")
+    docs = docs.drop("lang_pred", "score", "lang_spans")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(label, f"{fields}, lang_pred string, score double, "
                                   "lang_spans array<struct<lang:string,first:bigint,words:bigint>>")

@@ -219,6 +219,12 @@ def link_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
                       F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each component, and one of rows that repeat id and text."""
+    gone = link_near_duplicates(docs, shingle, percent).where("not kept").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Components of all documents by their sets of four-word shingles."""
     return link_near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), shingle=4)

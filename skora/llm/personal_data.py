@@ -118,21 +118,19 @@ def find_personal_data(docs: DataFrame, text: str = "text", name: str = "spans",
     Positions count code points, the end is exclusive. Matches of one kind
     never overlap; matches of different kinds may. A null or empty text has no
     spans. Rows are never moved, dropped or merged, so repeated rows and null
-    keys come back as they are.
+    keys come back as they are. A column called ``name`` is replaced.
     """
-    out = docs
-    taken = [c for k in kinds for c in (f"_{k.name}_hits", f"_{k.name}_gaps") if c in docs.columns]
-    if taken:
-        raise ValueError(f"rename these columns first: {taken}")
-    source = F.coalesce(F.col(text), F.lit(""))
-    out = out.withColumns({f"_{k.name}_hits": F.when(F.contains(source, F.lit(k.needs)), F.regexp_extract_all(
-        source, F.lit(k.pattern), F.lit(0))).otherwise(F.array().cast("array<string>")) for k in kinds})
-    none = F.array().cast(f"array<{SPAN}>")
-    out = out.withColumns({f"_{k.name}_gaps": F.when(F.size(f"_{k.name}_hits") > 0, F.split(source, k.pattern, -1))
-                           for k in kinds})
-    found = [F.when(F.size(f"_{k.name}_hits") > 0, _spans(k, F.col(f"_{k.name}_hits"), F.col(f"_{k.name}_gaps"), min_score))
+    kept = [c for c in docs.columns if c != name]
+    source = F.coalesce(F.col("row").getField(text), F.lit(""))
+    none, no_hits = F.array().cast(f"array<{SPAN}>"), F.array().cast("array<string>")
+    out = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    out = out.select("row", *[F.when(F.contains(source, F.lit(k.needs)), F.regexp_extract_all(
+        source, F.lit(k.pattern), F.lit(0))).otherwise(no_hits).alias(f"{k.name}_hits") for k in kinds])
+    out = out.select("*", *[F.when(F.size(f"{k.name}_hits") > 0, F.split(source, k.pattern, -1)).alias(f"{k.name}_gaps")
+                            for k in kinds])
+    found = [F.when(F.size(f"{k.name}_hits") > 0, _spans(k, F.col(f"{k.name}_hits"), F.col(f"{k.name}_gaps"), min_score))
              .otherwise(none) for k in kinds]
-    return out.withColumn(name, F.concat(*found)).select(*[c for c in docs.columns if c != name], name)
+    return out.select(*[F.col("row").getField(c).alias(c) for c in kept], F.concat(*found).alias(name))
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:

@@ -127,18 +127,21 @@ def contiguous_shards(df: DataFrame, shards: int, group: str, row_key: str, size
     the groups, in group-key order, has a smaller largest shard. ``size`` must
     be a positive long. Rows with null keys sort first and are placed like any
     other. Repeated rows each get a slot of their own. With fewer groups than
-    shards some shards stay empty; an empty table gives an empty result.
+    shards some shards stay empty; an empty table gives an empty result. Columns
+    called shard or slot are replaced.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    taken = {"_part", "_bytes0", "_rows0", "_sum", "_nth", "_end", "_position"} & set(df.columns)
-    if taken:
-        raise ValueError(f"rename these columns first: {sorted(taken)}")
-    summed = _running_sums(df, [group, row_key], size)
+    kept = [c for c in df.columns if c not in ("shard", "slot")]
+    # the row travels as one value, so its column names cannot meet those used here
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(group).alias("group"),
+                     F.col(row_key).alias("key"), F.col(size).cast("long").alias("size"))
+    group = "group"
+    summed = _running_sums(rows, ["group", "key"], "size")
     ends = cut_lineage(summed.groupBy(group).agg(F.max("_end").alias("_end"), F.count(F.lit(1)).alias("_rows")))
     total = ends.agg(F.max("_end")).first()[0]
     if total is None:
-        return summed.select(*df.columns, F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
+        return summed.select("row.*", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     cuts = _cuts(ends, total, shards)
 
     def shard_of(end: Column) -> Column:
@@ -155,7 +158,7 @@ def contiguous_shards(df: DataFrame, shards: int, group: str, row_key: str, size
     for shard in range(shards):
         first = F.when(F.col("shard") == shard, F.lit(before).cast("long")).otherwise(first)
         before += counts.get(shard, 0)
-    return placed.withColumn("slot", F.col("_position") - first).select(*df.columns, "shard", "slot")
+    return placed.withColumn("slot", F.col("_position") - first).select("row.*", "shard", "slot")
 
 
 def text_sizes(docs: DataFrame) -> DataFrame:
