@@ -129,9 +129,11 @@ def _leaks(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, int]
     for row, number, start in items.regions(data, offsets):
         item = items.texts[number]
         budget = int(edit_budget(np.array(len(item))))
-        begin = max(int(offsets[row]), start - budget)
+        # nothing stands before the text, but a passage at its start may lose letters and move there
+        begin, low = start - budget, max(int(offsets[row]), start - budget)
         stop = min(int(offsets[row + 1]), start + len(item) + 4 * budget + 4)
-        edits, end = banded_edits(_CODES[item].view(np.int64), _CODES[data[begin:stop]].view(np.int64), 4 * budget + 4)
+        passage = np.concatenate([np.full(low - begin, -1), _CODES[data[low:stop]].view(np.int64)])
+        edits, end = banded_edits(_CODES[item].view(np.int64), passage, 4 * budget + 4)
         if edits <= budget:
             end += begin - int(offsets[row])
             key = (row, int(items.ids[number]), end)

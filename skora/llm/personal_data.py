@@ -85,7 +85,7 @@ KINDS = (
          "phone|call|mobile|fax|\\btel"),
     Kind("iban", "", r"(?=[A-Z]{2}[0-9]{2})(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _mod97, 0.9,
          "iban|bank|account|transfer"),
-    Kind("local_phone", "", r"(?=[(0-9])(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-]?[0-9])",
+    Kind("local_phone", "", r"(?=[(0-9])(?<![0-9+.-])(?<!\+[0-9]{1,3} )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-]?[0-9])",
          lambda hit: F.lit(True), 0.3, "phone|call|mobile|fax|\\btel"),
 )
 
