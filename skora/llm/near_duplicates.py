@@ -5,9 +5,9 @@ functions make a signature in which two sets agree as often as they overlap.
 Bands of the signature put similar sets into shared buckets: at a similarity
 of 0.8 two sets miss all 32 bands of 4 minima once in twenty million pairs.
 
-Documents with equal sets are joined first, and only one of them goes on. In
-each bucket every set is compared with the smallest id, signatures first, then
-the full sets. Where a bucket then still holds several components, each
+Documents with equal sets are joined first, and only one of them goes on. Every
+set is compared with the smallest id that it shares a bucket with, signatures
+first, then the full sets. Where a bucket then still holds several components, each
 document proposes the members of other components whose signatures agree most
 with its own, until no proposal is confirmed. So a link is found even where the
 smallest id resembles neither side, and no bucket is ever expanded into all of
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skora.llm.graph import SALTS, connected_components, with_group_min
@@ -35,6 +35,8 @@ MARGIN = 0.2
 #: documents of a bucket that are compared at once, and how many each may propose
 PART_ROWS = 256
 NEIGHBOURS = 3
+#: of these, how many are compared in full at first; afterwards all are
+FIRST_PROPOSALS = 8
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _FACTORS = (_SEEDS[::2] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (_SEEDS[1::2] >> np.uint64(32)).astype(np.uint32)
@@ -132,9 +134,10 @@ def _least(percent: int) -> int:
     return int((percent / 100 - MARGIN) * BANDS * ROWS)
 
 
-def _closest_strangers(rows: DataFrame, percent: int) -> DataFrame:
+def _closest_strangers(rows: DataFrame, percent: int, limit: int) -> DataFrame:
     """Pairs (a, b) of bucket mates in different components: for each document
-    the ``NEIGHBOURS`` whose signatures agree most with its own.
+    and bucket the ``NEIGHBOURS`` whose signatures agree most with its own, and
+    of those over all buckets the first ``limit``.
 
     ``rows`` (band, part, id, component, signature) hold at most a few hundred
     documents per band and part; they arrive sorted, and one part at a time is
@@ -145,12 +148,12 @@ def _closest_strangers(rows: DataFrame, percent: int) -> DataFrame:
         ids, component = group["id"].to_numpy(), group["component"].to_numpy()
         marks = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
         agree = np.stack([(marks == row).sum(axis=1) for row in marks])
-        agree[component[:, None] == component[None, :]] = -1
+        agree[component[:, None] <= component[None, :]] = -1  # the later component asks the earlier one
         best = np.argsort(-agree, axis=1, kind="stable")[:, :NEIGHBOURS]
         left, at = np.nonzero(np.take_along_axis(agree, best, axis=1) >= _least(percent))
         right = best[left, at]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[left], ids[right])),
-                                           pa.array(np.maximum(ids[left], ids[right]))], ["a", "b"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids[left]), pa.array(ids[right]), pa.array(agree[left, right])], ["id", "other", "agree"])
 
     def compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -165,8 +168,12 @@ def _closest_strangers(rows: DataFrame, percent: int) -> DataFrame:
         if held is not None:
             yield compare(held)
 
-    return (rows.repartition("band", "part").sortWithinPartitions("band", "part")
-            .mapInArrow(compare_parts, "a long, b long").distinct())
+    proposed = (rows.repartition("band", "part").sortWithinPartitions("band", "part")
+                .mapInArrow(compare_parts, "id long, other long, agree long").distinct())
+    # a document has at most BANDS * NEIGHBOURS proposals
+    closest = Window.partitionBy("id").orderBy(F.desc("agree"), "other")
+    return (proposed.withColumn("nth", F.row_number().over(closest)).where(F.col("nth") <= limit)
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
 
 def link_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -197,8 +204,9 @@ def link_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
         docs.select("doc_id", "text").join(shared.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi")
         .mapInArrow(lambda batches: _members(batches, shingle), "doc_id long, signature binary, shingles binary")
         .dropDuplicates(["doc_id"]))
-    links = cut_lineage(links.union(_confirmed(shared.where("a < b").select("a", "b").distinct(), members, percent)))
+    links = cut_lineage(links.union(_confirmed(shared.where("a < b").groupBy("b").agg(F.min("a").alias("a")), members, percent)))
     found = connected_components(links)
+    limit = FIRST_PROPOSALS  # joins most of a large group, so that few documents are left to propose more
     while True:
         placed = shared.select("band", F.col("b").alias("id")).join(found, "id", "left").select(
             "band", "id", F.coalesce("component", "id").alias("component"))
@@ -208,11 +216,13 @@ def link_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
         rows = (placed.join(mixed, "band").withColumn("part", F.pmod(F.xxhash64("band", "id"), parts))
                 .join(members.select(F.col("doc_id").alias("id"), "signature"), "id")
                 .select("band", "part", "id", "component", "signature"))
-        more = _confirmed(_closest_strangers(rows, percent), members, percent)
-        if more.isEmpty():
+        more = _confirmed(_closest_strangers(rows, percent, limit), members, percent)
+        if not more.isEmpty():
+            links = links.union(more)
+            found = connected_components(links)
+        elif limit == BANDS * NEIGHBOURS:
             break
-        links = links.union(more)
-        found = connected_components(links)
+        limit = BANDS * NEIGHBOURS
     out = described.select("doc_id", "n_shingles").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
