@@ -34,8 +34,8 @@ ROWS = 4
 MARGIN = 0.2
 #: documents of a bucket that are compared at once, and how many each may propose
 PART_ROWS = 256
-NEIGHBOURS = 3
-#: of these, how many are compared in full at first; afterwards all are
+NEIGHBOURS = 32
+#: how many of these over all buckets are compared in full at first; afterwards all are
 FIRST_PROPOSALS = 8
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _FACTORS = (_SEEDS[::2] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
