@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from skora.session import cut_lineage
 
-SALTS = 16
+SALTS = 8
 
 
 def with_group_min(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Add ``name``, the smallest ``value`` among rows with the same ``key``.
 
-    Minima are taken per (key, salt) first, and come back the same way, so a
-    key with a third of all rows is spread over ``SALTS`` tasks in each join.
+    Minima are taken per task before the shuffle, and return with a copy for each
+    salt, so a key with a third of all rows is spread over ``SALTS`` tasks.
     """
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(SALTS)).cast("int"))
-    parts = salted.groupBy(key, "_salt").agg(F.min(value).alias("_part"))
-    whole = parts.groupBy(key).agg(F.min("_part").alias(name))
-    return salted.join(parts.join(whole, key).drop("_part"), [key, "_salt"]).drop("_salt")
+    low = df.groupBy(key).agg(F.min(value).alias(name))
+    copies = low.select(key, name, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
+    return (df.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(SALTS)).cast("int"))
+            .join(copies, [key, "_salt"]).drop("_salt"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,23 +31,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ones, until each component is a star around its smallest id. Loops and
     repeated edges do no harm. Each step is written to the checkpoint folder.
     """
-
-    def state(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
     stars = cut_lineage(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                         .where("a > b").distinct())
-    seen = state(stars)
     while True:
+        ends = stars.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                              F.struct(F.col("b").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+                            .alias("e")).select("e.*")
+        # in a star every id is either the centre or has one edge
+        if ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty():
+            roots = stars.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+            return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (with_group_min(both, "a", "b", "low").where("b > a")
-                 .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
+                 .select(F.col("b").alias("a"), F.least("a", "low").alias("b")))
         small = with_group_min(large, "a", "b", "low")
         stars = cut_lineage(small.select(F.explode(F.array(
             F.struct(F.col("a"), F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))
             .alias("e")).select("e.*").where("a > b").distinct())
-        now = state(stars)
-        if now == seen:
-            roots = stars.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
-            return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
-        seen = now

@@ -35,7 +35,8 @@ MARGIN = 0.2
 #: documents of a bucket that are compared at once, and how many each may propose
 PART_ROWS = 256
 NEIGHBOURS = 32
-#: how many of these over all buckets are compared in full at first; afterwards all are
+#: the same for the first round, and how many of these over all buckets are compared in full
+FIRST_NEIGHBOURS = 3
 FIRST_PROPOSALS = 8
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _FACTORS = (_SEEDS[::2] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -134,9 +135,9 @@ def _least(percent: int) -> int:
     return int((percent / 100 - MARGIN) * BANDS * ROWS)
 
 
-def _closest_strangers(rows: DataFrame, percent: int, limit: int) -> DataFrame:
+def _closest_strangers(rows: DataFrame, percent: int, each: int, limit: int) -> DataFrame:
     """Pairs (a, b) of bucket mates in different components: for each document
-    and bucket the ``NEIGHBOURS`` whose signatures agree most with its own, and
+    and bucket the ``each`` whose signatures agree most with its own, and
     of those over all buckets the first ``limit``.
 
     ``rows`` (band, part, id, component, signature) hold at most a few hundred
@@ -149,7 +150,7 @@ def _closest_strangers(rows: DataFrame, percent: int, limit: int) -> DataFrame:
         marks = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
         agree = np.stack([(marks == row).sum(axis=1) for row in marks])
         agree[component[:, None] <= component[None, :]] = -1  # the later component asks the earlier one
-        best = np.argsort(-agree, axis=1, kind="stable")[:, :NEIGHBOURS]
+        best = np.argsort(-agree, axis=1, kind="stable")[:, :each]
         left, at = np.nonzero(np.take_along_axis(agree, best, axis=1) >= _least(percent))
         right = best[left, at]
         return pa.RecordBatch.from_arrays(
@@ -170,7 +171,7 @@ def _closest_strangers(rows: DataFrame, percent: int, limit: int) -> DataFrame:
 
     proposed = (rows.repartition("band", "part").sortWithinPartitions("band", "part")
                 .mapInArrow(compare_parts, "id long, other long, agree long").distinct())
-    # a document has at most BANDS * NEIGHBOURS proposals
+    # a document has at most BANDS * each proposals
     closest = Window.partitionBy("id").orderBy(F.desc("agree"), "other")
     return (proposed.withColumn("nth", F.row_number().over(closest)).where(F.col("nth") <= limit)
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
@@ -206,7 +207,7 @@ def link_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
         .dropDuplicates(["doc_id"]))
     links = cut_lineage(links.union(_confirmed(shared.where("a < b").groupBy("b").agg(F.min("a").alias("a")), members, percent)))
     found = connected_components(links)
-    limit = FIRST_PROPOSALS  # joins most of a large group, so that few documents are left to propose more
+    each, limit = FIRST_NEIGHBOURS, FIRST_PROPOSALS  # joins most of a large group, so that few documents are left to propose more
     while True:
         placed = shared.select("band", F.col("b").alias("id")).join(found, "id", "left").select(
             "band", "id", F.coalesce("component", "id").alias("component"))
@@ -216,13 +217,12 @@ def link_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
         rows = (placed.join(mixed, "band").withColumn("part", F.pmod(F.xxhash64("band", "id"), parts))
                 .join(members.select(F.col("doc_id").alias("id"), "signature"), "id")
                 .select("band", "part", "id", "component", "signature"))
-        more = _confirmed(_closest_strangers(rows, percent, limit), members, percent)
+        more = _confirmed(_closest_strangers(rows, percent, each, limit), members, percent)
         if not more.isEmpty():
-            links = links.union(more)
-            found = connected_components(links)
-        elif limit == BANDS * NEIGHBOURS:
+            found = connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
+        elif each == NEIGHBOURS:
             break
-        limit = BANDS * NEIGHBOURS
+        each, limit = NEIGHBOURS, BANDS * NEIGHBOURS
     out = described.select("doc_id", "n_shingles").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
