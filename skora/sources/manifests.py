@@ -19,11 +19,15 @@ CSV_SCHEMAS = {
 
 
 def read_manifest(spark: SparkSession, path: str, kind: str = "labelled") -> DataFrame:
-    """Read a manifest CSV with a header under a fixed schema; values that
-    do not parse become null instead of failing the job."""
-    schema = CSV_SCHEMAS[kind]
-    return (spark.read.schema(schema).option("header", "true").option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    """Read a manifest CSV by its header.
+
+    Columns are matched by name, in any order. A column that the file lacks and
+    a value that does not parse are null; columns beyond the schema are left out.
+    """
+    raw = (spark.read.option("header", "true").option("mode", "PERMISSIVE")
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    return raw.select(*[(F.col(f.name).try_cast(f.dataType) if f.name in raw.columns
+                         else F.lit(None).cast(f.dataType)).alias(f.name) for f in CSV_SCHEMAS[kind].fields])
 
 
 def clean_train_manifest(raw: DataFrame, num_classes: int = 500) -> DataFrame:

@@ -69,11 +69,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-# the two kinds of result files under a run tree, by their header line
-RESULT_KINDS = {
-    "test": ("ID,image_path,target", "ID bigint, image_path string, target int"),
-    "train": ("class_name,image_path,target,pred", "class_name string, image_path string, target int, pred int"),
-}
+#: most columns that a result file may have
+RESULT_COLUMNS = 64
 
 
 def read_result_tree(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,34 +78,35 @@ def read_result_tree(spark: SparkSession, folder: str) -> DataFrame:
     ``kind, run, fold, class_name, image_path, target, pred, ID, file``.
 
     Each file's header is its first line (the line with the smallest row id
-    in the file's first block). Files whose header has an ``epoch`` column
-    are training logs and are skipped; submissions (``ID,image_path,target``)
-    are 'test' rows and held-out files (``class_name,image_path,target,pred``)
-    'train' rows. Rows are parsed by ``from_csv`` with their kind's schema,
-    all on the executors. ``run`` is the ``run_id=`` folder of the path when
-    there is one, else the folder holding the file; ``fold`` the ``fold=``
-    folder.
+    in the file's first block), and columns are matched by name; what a file
+    lacks is null. Files whose header has an ``epoch`` column are training
+    logs and are skipped. Files with a ``pred`` column are held-out rows
+    ('train'), all others submissions ('test'), whose ``target`` is the
+    prediction. ``run`` is the ``run_id=`` folder of the path when there is
+    one, else the folder holding the file; ``fold`` the ``fold=`` folder.
     """
     lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(folder)
              .select("value", F.col("_metadata.file_path").alias("file"),
                      F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_row")))
     headers = lines.where(F.col("_start") == 0).groupBy("file").agg(F.min_by("value", "_row").alias("_header"))
-    logs = F.array_contains(F.split("_header", ","), "epoch")
-    kind = F.when(F.col("_header") == RESULT_KINDS["test"][0], "test") \
-        .when(F.col("_header") == RESULT_KINDS["train"][0], "train")
-    tagged = lines.join(headers.where(~logs).withColumn("kind", kind).where(F.col("kind").isNotNull()), "file") \
-        .where(F.col("value") != F.col("_header"))
-    test = F.from_csv("value", RESULT_KINDS["test"][1])
-    train = F.from_csv("value", RESULT_KINDS["train"][1])
+    names = F.transform(F.split("_header", ","), lambda name: F.trim(name))
+    headers = headers.withColumn("_names", names).where(~F.array_contains("_names", "epoch"))
+    tagged = lines.join(headers, "file").where(F.col("value") != F.col("_header"))
+    schema = ", ".join(f"c{i} string" for i in range(RESULT_COLUMNS))
+    tagged = tagged.withColumn("_parsed", F.from_csv("value", schema)).withColumn(
+        "_values", F.array(*[F.col("_parsed")[f"c{i}"] for i in range(RESULT_COLUMNS)]))
+
+    def value(name: str, kind: str = "string"):
+        return F.get("_values", F.nullif(F.array_position("_names", name), F.lit(0)).cast("int") - 1).try_cast(kind)
+
     run_folder = F.regexp_extract("file", r"/run_id=([^/]+)/", 1)
     parent = F.regexp_extract("file", r"/([^/]+)/[^/]+$", 1)
     fold = F.regexp_extract("file", r"/fold=(-?\d+)/", 1)
-    is_test = F.col("kind") == "test"
+    is_test = ~F.array_contains("_names", "pred")
     return tagged.select(
-        "kind", F.when(run_folder != "", run_folder).otherwise(parent).alias("run"),
-        F.when(fold != "", fold.cast("int")).alias("fold"),
-        F.when(is_test, F.lit(None)).otherwise(train["class_name"]).cast("string").alias("class_name"),
-        F.when(is_test, test["image_path"]).otherwise(train["image_path"]).alias("image_path"),
-        F.when(is_test, F.lit(None)).otherwise(train["target"]).cast("int").alias("target"),
-        F.when(is_test, test["target"]).otherwise(train["pred"]).cast("int").alias("pred"),
-        F.when(is_test, test["ID"]).cast("bigint").alias("ID"), "file")
+        F.when(is_test, "test").otherwise("train").alias("kind"),
+        F.when(run_folder != "", run_folder).otherwise(parent).alias("run"),
+        F.when(fold != "", fold.cast("int")).alias("fold"), value("class_name").alias("class_name"),
+        value("image_path").alias("image_path"), F.when(~is_test, value("target", "int")).alias("target"),
+        F.when(is_test, value("target", "int")).otherwise(value("pred", "int")).alias("pred"),
+        value("ID", "bigint").alias("ID"), "file")

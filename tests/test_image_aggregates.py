@@ -4,7 +4,7 @@ their DuckDB SQL over the same feature rows at sf0.01."""
 
 import pytest
 
-from conftest import duck, rows_of, sql_rows
+from table_checks import duck, rows_of, sql_rows
 from skora.plans import images
 
 CASES = {

@@ -4,7 +4,7 @@ permutations, repeatability and ranks."""
 
 from collections import Counter
 
-from conftest import duck
+from table_checks import duck
 from skora.operators import splits as split_ops
 from skora.plans import curation, images, manifests, runs, splits
 from skora.tables import read_table
