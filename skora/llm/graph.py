@@ -1,8 +1,8 @@
-"""Group minima and connected components that no hot key can overload."""
+"""Group values and connected components that no hot key can overload."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skora.session import cut_lineage
@@ -10,18 +10,23 @@ from skora.session import cut_lineage
 SALTS = 8
 
 
-def with_group_min(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Add ``name``, the smallest ``value`` among rows with the same ``key``.
+def with_group_value(df: DataFrame, key: str, value: Column, spread: str, name: str) -> DataFrame:
+    """Add ``name``, the aggregate ``value`` over all rows with the same ``key``.
 
-    Minima are taken per task before the shuffle, and return with a copy for each
-    salt, so a key with a third of all rows is spread over ``SALTS`` tasks.
+    It is computed per task before the shuffle, and returns with a copy for each
+    salt of ``spread``, so a key with a third of all rows is dealt to ``SALTS`` tasks.
     """
-    low = df.groupBy(key).agg(F.min(value).alias(name))
-    copies = low.select(key, name, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
-    return (df.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(SALTS)).cast("int"))
+    groups = df.groupBy(key).agg(value.alias(name))
+    copies = groups.select(key, name, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
+    return (df.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("int"))
             .join(copies, [key, "_salt"]).drop("_salt"))
 
 
+def with_group_min(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add ``name``, the smallest ``value`` among rows with the same ``key``."""
+    return with_group_value(df, key, F.min(value), value, name)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) for every id in the edges (a, b); the component is its
     smallest id.

@@ -7,11 +7,10 @@ of 0.8 two sets miss all 32 bands of 4 minima once in twenty million pairs.
 
 Documents with equal sets are joined first, and only one of them goes on. Every
 set is compared with the smallest id that it shares a bucket with, signatures
-first, then the full sets. Where a bucket then still holds several components, each
-document proposes the members of other components whose signatures agree most
-with its own, until no proposal is confirmed. So a link is found even where the
-smallest id resembles neither side, and no bucket is ever expanded into all of
-its pairs.
+first, then the full sets. Where a bucket then still holds several components,
+each document outside the largest one is looked up in an index of the shingles of
+all its bucket mates. That finds every link that is left, and only
+those that join two components are written: no bucket is expanded into pairs.
 """
 
 from __future__ import annotations
@@ -21,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skora.llm.graph import SALTS, connected_components, with_group_min
+from skora.llm.graph import SALTS, connected_components, with_group_min, with_group_value
 from skora.llm.text import mix, run_hashes, slices, word_hashes, words
 from skora.session import cut_lineage, output_dir
 
@@ -32,12 +31,8 @@ BANDS = 32
 ROWS = 4
 #: signatures may understate a similarity by this much, five standard errors
 MARGIN = 0.2
-#: documents of a bucket that are compared at once, and how many each may propose
-PART_ROWS = 256
-NEIGHBOURS = 32
-#: the same for the first round, and how many of these over all buckets are compared in full
-FIRST_NEIGHBOURS = 3
-FIRST_PROPOSALS = 8
+#: shingles of the documents that are indexed at once
+BLOCK_SHINGLES = 1 << 20
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _FACTORS = (_SEEDS[::2] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (_SEEDS[1::2] >> np.uint64(32)).astype(np.uint32)
@@ -135,46 +130,82 @@ def _least(percent: int) -> int:
     return int((percent / 100 - MARGIN) * BANDS * ROWS)
 
 
-def _closest_strangers(rows: DataFrame, percent: int, each: int, limit: int) -> DataFrame:
-    """Pairs (a, b) of bucket mates in different components: for each document
-    and bucket the ``each`` whose signatures agree most with its own, and
-    of those over all buckets the first ``limit``.
-
-    ``rows`` (band, part, id, component, signature) hold at most a few hundred
-    documents per band and part; they arrive sorted, and one part at a time is
-    compared.
+class _Block:
+    """Documents with an index of their shingles. Components that are found to be linked count as one."""
+
+    def __init__(self, rows: pa.Table):
+        self.ids, self.components = rows["id"].to_numpy(), rows["component"].to_numpy()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["shingles"]]
+        self.sizes = np.array([len(s) for s in sets])
+        shingles = np.concatenate(sets)
+        order = np.argsort(shingles, kind="stable")
+        self.shingles, self.owners = shingles[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
+        self.joined: dict[int, int] = {}
+
+    def root(self, component: int) -> int:
+        while component in self.joined:
+            component = self.joined[component]
+        return component
+
+    def links(self, component: int, shingles: np.ndarray, percent: int) -> Iterator[int]:
+        """A similar document of each component that is not yet joined with this one."""
+        low = np.searchsorted(self.shingles, shingles, side="left")
+        found = np.searchsorted(self.shingles, shingles, side="right") - low
+        at = np.repeat(low - np.cumsum(found) + found, found) + np.arange(found.sum())
+        shared = np.bincount(self.owners[at], minlength=len(self.ids))
+        alike = np.flatnonzero(100 * shared >= percent * (self.sizes + len(shingles) - shared))
+        for other, first in zip(*np.unique(self.components[alike], return_index=True)):
+            here, there = self.root(component), self.root(int(other))
+            if here != there:
+                self.joined[max(here, there)] = min(here, there)
+                yield int(self.ids[alike[first]])
+
+
+def _look_up(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) between components. Rows come sorted: the documents of a block,
+    then those that are looked up in it."""
+    place, rows, block = None, [], None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        keys = list(zip(*(table[c].to_pylist() for c in ("family", "block", "asks"))))
+        edges = [i for i in range(len(keys)) if i == 0 or keys[i] != keys[i - 1]] + [len(keys)]
+        for start, stop in zip(edges[:-1], edges[1:]):
+            piece = table.slice(start, stop - start)
+            if keys[start][:2] != place:
+                place, rows, block = keys[start][:2], [], None
+            if not keys[start][2]:
+                rows.append(piece)
+                continue
+            block = block or _Block(pa.concat_tables(rows))
+            pairs = [(other, one.as_py()) for one, component, shingles in zip(piece["id"], piece["component"], piece["shingles"])
+                     for other in block.links(component.as_py(), np.frombuffer(shingles.as_buffer(), np.uint64), percent)]
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+
+def _links_between(shared: DataFrame, found: DataFrame, members: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all components with similar documents in a shared bucket.
+
+    Documents are gathered in families, named by the smallest of the components that
+    lead their buckets, and a family is cut into blocks of bounded size. Each
+    document outside the largest component of a bucket visits the blocks of its
+    bucket mates once, whatever the number of mates or shared buckets.
     """
-
-    def compare(group: pa.Table) -> pa.RecordBatch:
-        ids, component = group["id"].to_numpy(), group["component"].to_numpy()
-        marks = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
-        agree = np.stack([(marks == row).sum(axis=1) for row in marks])
-        agree[component[:, None] <= component[None, :]] = -1  # the later component asks the earlier one
-        best = np.argsort(-agree, axis=1, kind="stable")[:, :each]
-        left, at = np.nonzero(np.take_along_axis(agree, best, axis=1) >= _least(percent))
-        right = best[left, at]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ids[left]), pa.array(ids[right]), pa.array(agree[left, right])], ["id", "other", "agree"])
-
-    def compare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([held, table]) if held is not None else table
-            band, part = table["band"].to_numpy(), table["part"].to_numpy()
-            edges = [0, *(np.flatnonzero((np.diff(band) != 0) | (np.diff(part) != 0)) + 1).tolist()]
-            for start, stop in zip(edges[:-1], edges[1:]):
-                yield compare(table.slice(start, stop - start))
-            held = table.slice(edges[-1]) if table.num_rows else None
-        if held is not None:
-            yield compare(held)
-
-    proposed = (rows.repartition("band", "part").sortWithinPartitions("band", "part")
-                .mapInArrow(compare_parts, "id long, other long, agree long").distinct())
-    # a document has at most BANDS * each proposals
-    closest = Window.partitionBy("id").orderBy(F.desc("agree"), "other")
-    return (proposed.withColumn("nth", F.row_number().over(closest)).where(F.col("nth") <= limit)
-            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    placed = shared.select("band", F.col("b").alias("id")).join(found, "id", "left").select(
+        "band", "id", F.coalesce("component", "id").alias("component"))
+    mixed = (placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("band")
+             .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("components"))
+             .where("components > 1").select("band", "largest"))
+    mates = cut_lineage(placed.join(mixed, "band"))
+    homes = mates.groupBy("id").agg(F.min("largest").alias("family"), F.min("component").alias("component")).join(sizes, "id")
+    homes = cut_lineage(with_group_value(homes, "family", F.ceil(F.sum("size") / BLOCK_SHINGLES), "id", "blocks").select(
+        "id", "component", "family", F.pmod(F.xxhash64("id"), "blocks").alias("block")))
+    present = mates.join(homes.select("id", "family", "block"), "id").select("band", "family", "block").distinct()
+    visits = (mates.where("component != largest").select("band", "id", "component").join(present, "band")
+              .select("id", "component", "family", "block").distinct())
+    rows = homes.withColumn("asks", F.lit(False)).union(visits.withColumn("asks", F.lit(True)))
+    return cut_lineage(rows.join(members.select(F.col("doc_id").alias("id"), "shingles"), "id")
+                       .repartition("family", "block").sortWithinPartitions("family", "block", "asks")
+                       .mapInArrow(lambda batches: _look_up(batches, percent), "a long, b long"))
 
 
 def link_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -205,24 +236,12 @@ def link_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
         docs.select("doc_id", "text").join(shared.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi")
         .mapInArrow(lambda batches: _members(batches, shingle), "doc_id long, signature binary, shingles binary")
         .dropDuplicates(["doc_id"]))
-    links = cut_lineage(links.union(_confirmed(shared.where("a < b").groupBy("b").agg(F.min("a").alias("a")), members, percent)))
-    found = connected_components(links)
-    each, limit = FIRST_NEIGHBOURS, FIRST_PROPOSALS  # joins most of a large group, so that few documents are left to propose more
-    while True:
-        placed = shared.select("band", F.col("b").alias("id")).join(found, "id", "left").select(
-            "band", "id", F.coalesce("component", "id").alias("component"))
-        mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.count(F.lit(1)).alias("n")).where("low < high")
-        parts = F.ceil(F.col("n") / PART_ROWS)
-        rows = (placed.join(mixed, "band").withColumn("part", F.pmod(F.xxhash64("band", "id"), parts))
-                .join(members.select(F.col("doc_id").alias("id"), "signature"), "id")
-                .select("band", "part", "id", "component", "signature"))
-        more = _confirmed(_closest_strangers(rows, percent, each, limit), members, percent)
-        if not more.isEmpty():
-            found = connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
-        elif each == NEIGHBOURS:
-            break
-        each, limit = NEIGHBOURS, BANDS * NEIGHBOURS
+    first = shared.where("a < b").groupBy("b").agg(F.min("a").alias("a"))
+    found = connected_components(links.union(_confirmed(first, members, percent)))
+    sizes = single.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size")).dropDuplicates(["id"])
+    more = _links_between(shared, found, members, sizes, percent)
+    if not more.isEmpty():
+        found = connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     out = described.select("doc_id", "n_shingles").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
