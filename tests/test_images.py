@@ -1,5 +1,8 @@
 """Image codec, pixel helpers and image-table jobs on small made-up images."""
 
+import struct
+import zlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -169,3 +172,56 @@ def test_contact_sheets_hold_every_image_in_bounded_sheets(spark):
         canvas = decode_png(r.png)
         assert r.rows == r.n_images // 5 + 1
         assert canvas.shape == (r.rows * 4, 5 * 4, 3)
+
+
+def png_file(img: np.ndarray, depth: int, color: int, filters: list[int], interlaced: bool = False,
+             palette: bytes = b"") -> bytes:
+    """A PNG of stored values (H x W x channels), filtered byte by byte as the format defines."""
+    def chunk(kind: bytes, body: bytes) -> bytes:
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+    def guess(kind: int, left: int, up: int, corner: int) -> int:
+        nearest = min((left, up, corner), key=lambda v: abs(left + up - corner - v))  # the first of equals
+        return (0, left, up, (left + up) // 2, nearest)[kind]
+
+    raw = b""
+    starts = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
+    for x, y, dx, dy in starts if interlaced else [(0, 0, 1, 1)]:
+        part = img[y::dy, x::dx]
+        if not part.size:
+            continue
+        before = None
+        for n, row in enumerate(part.reshape(len(part), -1)):
+            bits = "".join(format(int(v), f"0{depth}b") for v in row)
+            bits += "0" * (-len(bits) % 8)
+            line = [int(bits[i:i + 8], 2) for i in range(0, len(bits), 8)]
+            before, back = before or [0] * len(line), max(1, img.shape[2] * depth // 8)
+            kind = filters[n % len(filters)]
+            raw += bytes([kind]) + bytes(
+                (v - guess(kind, line[i - back] if i >= back else 0, before[i], before[i - back] if i >= back else 0)) % 256
+                for i, v in enumerate(line))
+            before = line
+    header = struct.pack(">IIBBBBB", img.shape[1], img.shape[0], depth, color, 0, 0, int(interlaced))
+    return (b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + (chunk(b"PLTE", palette) if palette else b"")
+            + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b""))
+
+
+@pytest.mark.parametrize("interlaced", [False, True])
+@pytest.mark.parametrize("filters", [[0], [1], [2], [3], [4], [4, 3, 2, 1, 0]])
+def test_png_filters_and_interlacing(filters, interlaced):
+    img = np.random.default_rng(3).integers(0, 256, (13, 9, 3))
+    assert np.array_equal(decode_png(png_file(img, 8, 2, filters, interlaced)), img)
+
+
+@pytest.mark.parametrize("interlaced", [False, True])
+@pytest.mark.parametrize("depth", [1, 2, 4, 8, 16])
+def test_png_grey_depths(depth, interlaced):
+    img = np.random.default_rng(depth).integers(0, 1 << depth, (7, 11, 1))
+    want = img >> 8 if depth == 16 else img * 255 // ((1 << depth) - 1)
+    assert np.array_equal(decode_png(png_file(img, depth, 0, [0, 4], interlaced)), np.repeat(want, 3, axis=2))
+
+
+def test_png_small_palette():
+    img = np.array([[[0], [1], [2]], [[3], [2], [0]]])
+    colours = np.arange(12, dtype=np.uint8).reshape(4, 3)
+    assert np.array_equal(decode_png(png_file(img, 2, 3, [0], palette=colours.tobytes())), colours[img[:, :, 0]])
