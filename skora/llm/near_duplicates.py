@@ -186,7 +186,8 @@ def _links_between(shared: DataFrame, found: DataFrame, members: DataFrame, size
     """Links (a, b) that join all components with similar documents in a shared bucket.
 
     Documents are gathered in families, named by the smallest of the components that
-    lead their buckets, and a family is cut into blocks of bounded size. Each
+    lead their buckets or those of their bucket mates, and a family is cut into
+    blocks of bounded size. Any other grouping finds the same links. Each
     document outside the largest component of a bucket visits the blocks of its
     bucket mates once, whatever the number of mates or shared buckets.
     """
@@ -196,7 +197,9 @@ def _links_between(shared: DataFrame, found: DataFrame, members: DataFrame, size
              .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("components"))
              .where("components > 1").select("band", "largest"))
     mates = cut_lineage(placed.join(mixed, "band"))
-    homes = mates.groupBy("id").agg(F.min("largest").alias("family"), F.min("component").alias("component")).join(sizes, "id")
+    families = mates.groupBy("id").agg(F.min("largest").alias("family"))
+    homes = (with_group_min(mates.join(families, "id"), "band", "family", "lowest").groupBy("id")
+             .agg(F.min("lowest").alias("family"), F.min("component").alias("component")).join(sizes, "id"))
     homes = cut_lineage(with_group_value(homes, "family", F.ceil(F.sum("size") / BLOCK_SHINGLES), "id", "blocks").select(
         "id", "component", "family", F.pmod(F.xxhash64("id"), "blocks").alias("block")))
     present = mates.join(homes.select("id", "family", "block"), "id").select("band", "family", "block").distinct()
