@@ -22,6 +22,23 @@ from pyspark.sql import functions as F
 
 SPAN = "struct<kind:string,start:int,end:int,score:double>"
 CONTEXT_CHARS = 40
+#: characters of an IBAN, by the countries that use this length
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """As many characters as the country's IBANs have, so that a word or number
+    behind one is not taken for a part of it. A country without a known length
+    gets the longest run."""
+    known = [f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, codes in IBAN_COUNTRIES.items()]
+    other = f"(?!{'|'.join(IBAN_COUNTRIES.values()).replace(' ', '|')})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}+"
+    return f"(?=[A-Z]{{2}}[0-9]{{2}})(?<![A-Za-z0-9])(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
 
 
 def _digits(hit: Column) -> Column:
@@ -66,7 +83,9 @@ def _mod97(hit: Column) -> Column:
 class Kind:
     """A pattern, its validator, the score of a confirmed match and the words
     that raise it by 0.3 when they stand within ``CONTEXT_CHARS``. ``needs``
-    is in every match; a text without it is not searched."""
+    is in every match; a text without it is not searched. The search goes on
+    behind a match, or ``step`` characters after its start, so that a match
+    that proves invalid does not hide one that starts within it."""
 
     name: str
     needs: str
@@ -74,6 +93,12 @@ class Kind:
     valid: Callable[[Column], Column]
     score: float
     words: str
+    step: int = 0
+
+    @property
+    def search(self) -> str:
+        """The pattern with the match as its first group."""
+        return f"(?=({self.pattern}))(?s:.{{{self.step}}})" if self.step else f"({self.pattern})"
 
 
 KINDS = (
@@ -83,8 +108,7 @@ KINDS = (
     Kind("card", "", r"[0-9](?:[ -]?[0-9])++", _luhn, 0.7, "card|visa|credit|payment|pay"),
     Kind("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", lambda hit: F.length(_digits(hit)).between(9, 15), 0.6,
          "phone|call|mobile|fax|\\btel"),
-    Kind("iban", "", r"(?=[A-Z]{2}[0-9]{2})(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _mod97, 0.9,
-         "iban|bank|account|transfer"),
+    Kind("iban", "", _iban_pattern(), _mod97, 0.9, "iban|bank|account|transfer", step=4),
     Kind("local_phone", "", r"(?=[(0-9])(?<![0-9+.-])(?<!\+[0-9]{1,3} )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9.-]?[0-9])",
          lambda hit: F.lit(True), 0.3, "phone|call|mobile|fax|\\btel"),
 )
@@ -94,19 +118,20 @@ def _spans(kind: Kind, hits: Column, gaps: Column, min_score: float) -> Column:
     """Positions of the matches, from the lengths of what lies between them."""
 
     def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.length(x["gap"])
+        start = acc["next"] + F.length(x["gap"])
         end = start + F.length(x["hit"])
         near = F.concat_ws(" ", F.substring(x["gap"], -CONTEXT_CHARS, CONTEXT_CHARS),
                            F.substring(x["next"], 1, CONTEXT_CHARS))
         score = F.lit(kind.score) + F.when(F.lower(near).rlike(kind.words), 0.3).otherwise(0.0)
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"),
                         F.least(score, F.lit(1.0)).alias("score"))
-        found = F.when(kind.valid(x["hit"]) & (score >= min_score), F.concat(acc["spans"], F.array(span)))
-        return F.struct(end.alias("at"), found.otherwise(acc["spans"]).alias("spans"))
+        kept = kind.valid(x["hit"]) & (score >= min_score) & (start >= acc["free"])
+        return F.struct((start + kind.step if kind.step else end).alias("next"), F.when(kept, end).otherwise(acc["free"]).alias("free"),
+                        F.when(kept, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
 
     rows = F.zip_with(F.arrays_zip(gaps.alias("gap"), F.slice(gaps, 2, F.greatest(F.size(gaps) - 1, F.lit(0))).alias("next")),
                       hits, lambda g, h: F.struct(g["gap"].alias("gap"), g["next"].alias("next"), h.alias("hit")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    start = F.struct(F.lit(0).alias("next"), F.lit(0).alias("free"), F.array().cast(f"array<{SPAN}>").alias("spans"))
     return F.aggregate(F.slice(rows, 1, F.size(hits)), start, step, lambda acc: acc["spans"])
 
 
@@ -125,8 +150,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", name: str = "spans",
     none, no_hits = F.array().cast(f"array<{SPAN}>"), F.array().cast("array<string>")
     out = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     out = out.select("row", *[F.when(F.contains(source, F.lit(k.needs)), F.regexp_extract_all(
-        source, F.lit(k.pattern), F.lit(0))).otherwise(no_hits).alias(f"{k.name}_hits") for k in kinds])
-    out = out.select("*", *[F.when(F.size(f"{k.name}_hits") > 0, F.split(source, k.pattern, -1)).alias(f"{k.name}_gaps")
+        source, F.lit(k.search), F.lit(1))).otherwise(no_hits).alias(f"{k.name}_hits") for k in kinds])
+    out = out.select("*", *[F.when(F.size(f"{k.name}_hits") > 0, F.split(source, k.search, -1)).alias(f"{k.name}_gaps")
                             for k in kinds])
     found = [F.when(F.size(f"{k.name}_hits") > 0, _spans(k, F.col(f"{k.name}_hits"), F.col(f"{k.name}_gaps"), min_score))
              .otherwise(none) for k in kinds]

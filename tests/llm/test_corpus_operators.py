@@ -191,6 +191,16 @@ def test_personal_data_spans(spark, odd, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    code, spaced = "DE89370400440532013000", "DE89 3704 0044 0532 0130 00"  # made up for the test, with right check digits
+    texts = [f"IBAN {code} Thanks", f"IBAN {spaced} BIC COBADEFFXXX", f"{spaced} 2024-01-01", f"NO12 345 IBAN {spaced}",
+             f"REF QX12 3456 7890 {code} {code}", f"{code}1", f"A{code}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "iban"]
+           for r in personal_data.find_personal_data(df).collect()}
+    assert got == {0: [code], 1: [spaced], 2: [spaced], 3: [spaced], 4: [code, code], 5: [], 6: []}
+
+
 def test_top_k_matches_full_sort(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 8)).astype(np.float32)
