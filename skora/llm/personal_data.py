@@ -82,8 +82,9 @@ def _mod97(hit: Column) -> Column:
 @dataclass(frozen=True)
 class Kind:
     """A pattern, its validator, the score of a confirmed match and the words
-    that raise it by 0.3 when they stand within ``CONTEXT_CHARS``. ``needs``
-    is in every match; a text without it is not searched. The search goes on
+    that raise it by 0.3 when they stand in the ``CONTEXT_CHARS`` characters
+    behind it or before it, where an earlier match counts as one character, so
+    that one "call" serves a whole list of numbers. ``needs`` is in every match; a text without it is not searched. The search goes on
     behind a match, or ``step`` characters after its start, so that a match
     that proves invalid does not hide one that starts within it."""
 
@@ -97,8 +98,9 @@ class Kind:
 
     @property
     def search(self) -> str:
-        """The pattern with the match as its first group."""
-        return f"(?=({self.pattern}))(?s:.{{{self.step}}})" if self.step else f"({self.pattern})"
+        """The pattern with the match as its first group and what follows as its second."""
+        behind = f"(?s:(.{{0,{CONTEXT_CHARS}}}))"
+        return f"(?=({self.pattern}){behind})(?s:.{{{self.step}}})" if self.step else f"({self.pattern})(?={behind})"
 
 
 KINDS = (
@@ -114,25 +116,27 @@ KINDS = (
 )
 
 
-def _spans(kind: Kind, hits: Column, gaps: Column, min_score: float) -> Column:
+def _spans(kind: Kind, hits: Column, behind: Column, gaps: Column, min_score: float) -> Column:
     """Positions of the matches, from the lengths of what lies between them."""
 
     def step(acc: Column, x: Column) -> Column:
         start = acc["next"] + F.length(x["gap"])
         end = start + F.length(x["hit"])
-        near = F.concat_ws(" ", F.substring(x["gap"], -CONTEXT_CHARS, CONTEXT_CHARS),
-                           F.substring(x["next"], 1, CONTEXT_CHARS))
-        score = F.lit(kind.score) + F.when(F.lower(near).rlike(kind.words), 0.3).otherwise(0.0)
+        between = F.substr(x["gap"], F.greatest(acc["free"] - acc["next"], F.lit(0)) + 1) if kind.step else x["gap"]
+        before = F.substring(F.concat_ws("\n", acc["before"], F.substring(between, -CONTEXT_CHARS, CONTEXT_CHARS)),
+                             -CONTEXT_CHARS, CONTEXT_CHARS)
+        near = F.lower(F.concat_ws("\n", before, x["behind"]))
+        score = F.lit(kind.score) + F.when(near.rlike(kind.words), 0.3).otherwise(0.0)
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"),
                         F.least(score, F.lit(1.0)).alias("score"))
         kept = kind.valid(x["hit"]) & (score >= min_score) & (start >= acc["free"])
         return F.struct((start + kind.step if kind.step else end).alias("next"), F.when(kept, end).otherwise(acc["free"]).alias("free"),
-                        F.when(kept, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
+                        before.alias("before"), F.when(kept, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
 
-    rows = F.zip_with(F.arrays_zip(gaps.alias("gap"), F.slice(gaps, 2, F.greatest(F.size(gaps) - 1, F.lit(0))).alias("next")),
-                      hits, lambda g, h: F.struct(g["gap"].alias("gap"), g["next"].alias("next"), h.alias("hit")))
-    start = F.struct(F.lit(0).alias("next"), F.lit(0).alias("free"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    return F.aggregate(F.slice(rows, 1, F.size(hits)), start, step, lambda acc: acc["spans"])
+    rows = F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("gap"), hits.alias("hit"), behind.alias("behind"))
+    start = F.struct(F.lit(0).alias("next"), F.lit(0).alias("free"), F.lit("").alias("before"),
+                     F.array().cast(f"array<{SPAN}>").alias("spans"))
+    return F.aggregate(rows, start, step, lambda acc: acc["spans"])
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", name: str = "spans", min_score: float = 0.5,
@@ -151,9 +155,9 @@ def find_personal_data(docs: DataFrame, text: str = "text", name: str = "spans",
     out = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     out = out.select("row", *[F.when(F.contains(source, F.lit(k.needs)), F.regexp_extract_all(
         source, F.lit(k.search), F.lit(1))).otherwise(no_hits).alias(f"{k.name}_hits") for k in kinds])
-    out = out.select("*", *[F.when(F.size(f"{k.name}_hits") > 0, F.split(source, k.search, -1)).alias(f"{k.name}_gaps")
-                            for k in kinds])
-    found = [F.when(F.size(f"{k.name}_hits") > 0, _spans(k, F.col(f"{k.name}_hits"), F.col(f"{k.name}_gaps"), min_score))
+    out = out.select("*", *[F.when(F.size(f"{k.name}_hits") > 0, value).alias(f"{k.name}_{part}") for k in kinds for part, value in (
+        ("behind", F.regexp_extract_all(source, F.lit(k.search), F.lit(2))), ("gaps", F.split(source, k.search, -1)))])
+    found = [F.when(F.size(f"{k.name}_hits") > 0, _spans(k, *[F.col(f"{k.name}_{part}") for part in ("hits", "behind", "gaps")], min_score))
              .otherwise(none) for k in kinds]
     return out.select(*[F.col("row").getField(c).alias(c) for c in kept], F.concat(*found).alias(name))
 

@@ -201,6 +201,16 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert got == {0: [code], 1: [spaced], 2: [spaced], 3: [spaced], 4: [code, code], 5: [], 6: []}
 
 
+def test_one_word_serves_a_list_of_numbers(spark):
+    numbers = [f"555-{i}23-4567" for i in range(1, 9)]  # made up for the test
+    far = "x " * 25
+    texts = ["Call 555-123-4567 or 555-987-6543", f"Call {', '.join(numbers)}", "555-123-4567, 555-987-6543 (phone)",
+             f"Call {far}555-123-4567{far} phone"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans] for r in personal_data.find_personal_data(df).collect()}
+    assert got == {0: ["555-123-4567", "555-987-6543"], 1: numbers, 2: ["555-123-4567", "555-987-6543"], 3: []}
+
+
 def test_top_k_matches_full_sort(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 8)).astype(np.float32)
