@@ -7,6 +7,10 @@ by at most e. So each task counts shared q-grams per item in overlapping bands
 of diagonals, keeps the bands that reach the bound, and verifies only those by
 an alignment restricted to the band.
 
+A document may also repeat only a part of a long item. So the same count runs
+over every stretch of ``PASSAGE`` bytes of an item that begins with a shared
+q-gram, and stretches that are confirmed and overlap are reported as one.
+
 The items are shipped to the tasks in slices of bounded size, one pass over
 the documents for each slice.
 """
@@ -26,12 +30,16 @@ from skora.llm.text import LOWER_BYTE_CODES, SPACE, mix, raw, slices
 
 Q = 8
 EDIT_SHARE = 0.08
+#: bytes of an item that show where they come from without the rest of it
+PASSAGE = 64
 #: bytes of benchmark text that are sent to every task at once
 SLICE_CHARS = 8 << 20
 _CODES = LOWER_BYTE_CODES.copy()
 _CODES[SPACE] = LOWER_BYTE_CODES[32]
 _PACE = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 22
+_CELL_BITS = 20
+_LETTERS = np.unique(_CODES, return_inverse=True)[1].astype(np.int16)
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -74,8 +82,8 @@ class Items:
         present[every >> np.uint64(64 - _FILTER_BITS)] = True
         return cls(np.array(ids, np.int64), data, every[order], item[order], place[order], present)
 
-    def regions(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(text, item, first byte) of every band that reaches the bound."""
+    def shared(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Position, item and place in the item of every q-gram that a text shares with an item, by position."""
         grams = _grams(data)
         at = np.flatnonzero(self.present[grams >> np.uint64(64 - _FILTER_BITS)])
         low = np.searchsorted(self.grams, grams[at], side="left")
@@ -85,8 +93,12 @@ class Items:
         at = np.repeat(at, hits)
         text = np.searchsorted(offsets, at, side="right") - 1
         whole = at + Q <= offsets[text + 1]
-        at, entry = at[whole], entry[whole]
-        item, diagonal = self.item[entry], at - self.place[entry]
+        return at[whole], self.item[entry[whole]], self.place[entry[whole]]
+
+    def regions(self, data: np.ndarray, offsets: np.ndarray, at: np.ndarray, item: np.ndarray,
+                place: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text, item, first byte) of every band that reaches the bound."""
+        diagonal = at - place
         length = np.array([len(t) for t in self.texts])
         budget = edit_budget(length)
         width = 2 * (budget + 1)  # two bands cover each diagonal, and any e + 1 neighbours share one
@@ -122,11 +134,95 @@ def banded_edits(item: np.ndarray, passage: np.ndarray, width: int) -> tuple[int
     return int(row[end]), min(len(passage), len(item) + end)
 
 
+def _dense(at: np.ndarray, item: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which shared q-grams begin a stretch of ``PASSAGE`` bytes of their item that reaches the bound."""
+    budget = int(edit_budget(np.array(PASSAGE)))
+    bound = PASSAGE + 1 - Q - Q * budget
+    diagonal = at - place - int((at - place).min(initial=0))
+    dense = np.zeros(len(at), bool)
+    for shift in (0, budget + 1):
+        band = (diagonal + shift) // (2 * budget + 2)
+        order = np.lexsort((place, band, item))
+        opens = (np.diff(item[order], prepend=-1) != 0) | (np.diff(band[order], prepend=-1) != 0)
+        line = np.cumsum(opens) * (int(place.max(initial=0)) + PASSAGE) + place[order]
+        count = np.searchsorted(line, line + PASSAGE - Q, side="right") - np.searchsorted(line, line, side="left")
+        dense[order[count >= bound]] = True
+    return dense
+
+
+def _passage_edits(wanted: np.ndarray, found: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest edits between each row of ``wanted`` and a stretch of the same row
+    of ``found`` that starts at byte ``budget``, and how much longer than the
+    wanted row that stretch is. All rows advance together."""
+    steps = np.arange(2 * budget + 1)
+    row = np.tile(np.where(steps < budget, PASSAGE, steps - budget), (len(wanted), 1))
+    for i in range(wanted.shape[1]):
+        best = row + (found[:, i:i + len(steps)] != wanted[:, i:i + 1])
+        best[:, :-1] = np.minimum(best[:, :-1], row[:, 1:] + 1)
+        row = np.minimum.accumulate(best - steps, axis=1) + steps
+    end = row.argmin(axis=1)
+    return row[np.arange(len(row)), end], end - budget
+
+
+def _parts(data: np.ndarray, offsets: np.ndarray, items: Items, at: np.ndarray, item: np.ndarray, place: np.ndarray,
+           known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int, int]]:
+    """(text, item, start, end, edits) of the parts of items in the texts,
+    outside the ``known`` (item, start, end) of whole ones."""
+    budget = int(edit_budget(np.array(PASSAGE)))
+    # the diagonals of a passage lie in two neighbouring cells of budget + 1 or more; a cell may hold other items too
+    cell = ((at - place) // (budget + 1) + item * 0x9E3779B1) & ((1 << _CELL_BITS) - 1)
+    full = np.bincount(cell, minlength=1 << _CELL_BITS)
+    some = full + np.maximum(np.roll(full, 1), np.roll(full, -1)) >= PASSAGE + 1 - Q - Q * budget
+    keep = some[cell]
+    for number, start, end in known:
+        a, b = np.searchsorted(at, (start, end))
+        keep[a:b] &= item[a:b] != number
+    at, item, place = hits = at[keep], item[keep], place[keep]
+    length = np.array([len(t) for t in items.texts])
+    first = np.flatnonzero(_dense(at, item, place) & (place + PASSAGE <= length[item]))
+    at, item, place = at[first], item[first], place[first]
+    text = np.searchsorted(offsets, at, side="right") - 1
+    edits, longer = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+    for i in range(0, len(at), 4096):
+        some = slice(i, i + 4096)
+        wanted = np.stack([_LETTERS[items.texts[n][p:p + PASSAGE]] for n, p in zip(item[some], place[some])])
+        where = at[some, None] + np.arange(-budget, PASSAGE + budget)
+        inside = (where >= at[some, None]) & (where < offsets[text[some] + 1][:, None])
+        found = np.where(inside, _LETTERS[data[np.clip(where, 0, len(data) - 1)]], -1)
+        edits[some], longer[some] = _passage_edits(wanted, found, budget)
+    right = np.flatnonzero(edits <= budget)
+    right = right[np.lexsort((place[right], at[right], item[right], text[right]))]
+    runs: list[list[int]] = []  # text, item, start, end, place of the start, end in the item, lowest, highest and last diagonal
+    for row, number, start, end, p in zip(*(x[right].tolist() for x in (text, item, at, at + PASSAGE + longer, place))):
+        last, diagonal = runs[-1] if runs else None, start - p
+        if last and last[:2] == [row, number] and start <= last[3]:
+            if abs(diagonal - last[8]) <= budget:
+                last[3], last[5] = max(last[3], end), max(last[5], p + PASSAGE)
+                last[6:] = min(last[6], diagonal), max(last[7], diagonal), diagonal
+                continue
+            if end <= last[3]:
+                continue
+        runs.append([row, number, start, end, p, p + PASSAGE, diagonal, diagonal, diagonal])
+    for row, number, start, end, p, stop, low, high, diagonal in runs:
+        # the budget of the last passages may have gone on bytes behind the common part; it ends with a shared q-gram
+        a, b = np.searchsorted(hits[0], (start, end + 1 - Q))
+        near = (hits[1][a:b] == number) & (np.abs(hits[0][a:b] - hits[2][a:b] - diagonal) <= budget) & (hits[2][a:b] + Q <= stop)
+        final = a + int(np.flatnonzero(near)[-1])
+        end, stop = int(hits[0][final]) + Q, int(hits[2][final]) + Q
+        begin = p + low - budget
+        passage = np.concatenate([np.full(max(0, int(offsets[row]) - begin), -1),
+                                  _LETTERS[data[max(begin, int(offsets[row])):min(end + budget, int(offsets[row + 1]))]]])
+        total, _ = banded_edits(_LETTERS[items.texts[number][p:stop]], passage, high - low + 2 * budget + 1)
+        yield row, number, start - int(offsets[row]), end - int(offsets[row]), total
+
+
 def _leaks(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, int]]:
     """(text, item_id, start, end, edits) of the confirmed regions of some texts."""
     data, offsets = raw(texts)
+    shared = items.shared(data, offsets)
     best: dict[tuple[int, int, int], tuple[int, int]] = {}
-    for row, number, start in items.regions(data, offsets):
+    known = []
+    for row, number, start in items.regions(data, offsets, *shared):
         item = items.texts[number]
         budget = int(edit_budget(np.array(len(item))))
         # nothing stands before the text, but a passage at its start may lose letters and move there
@@ -135,10 +231,13 @@ def _leaks(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, int]
         passage = np.concatenate([np.full(low - begin, -1), _CODES[data[low:stop]].view(np.int64)])
         edits, end = banded_edits(_CODES[item].view(np.int64), passage, 4 * budget + 4)
         if edits <= budget:
+            known.append((number, begin + end - len(item) - budget, begin + end + budget))
             end += begin - int(offsets[row])
             key = (row, int(items.ids[number]), end)
-            best[key] = min(best.get(key, (edits, 0)), (edits, max(0, end - len(item))))
-    return [(row, item_id, start, end, edits) for (row, item_id, end), (edits, start) in sorted(best.items())]
+            value = edits, max(0, end - len(item))
+            best[key] = min(best.get(key, value), value)
+    parts = [(row, int(items.ids[number]), *found) for row, number, *found in _parts(data, offsets, items, *shared, known)]
+    return [(row, item_id, start, end, edits) for (row, item_id, end), (edits, start) in sorted(best.items())] + parts
 
 
 def _shipped_items(benchmark: DataFrame, slice_chars: int) -> Iterator[Broadcast]:
@@ -155,7 +254,8 @@ def _shipped_items(benchmark: DataFrame, slice_chars: int) -> Iterator[Broadcast
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", slice_chars: int = SLICE_CHARS) -> DataFrame:
     """doc_id, item_id, start, end and edits for each passage of ``docs`` that
-    repeats a whole benchmark item within its edit budget.
+    repeats a benchmark item, or at least ``PASSAGE`` bytes of one, within the
+    edit budget of that length. A part has to begin with ``Q`` unedited bytes.
 
     ``start`` and ``end`` are bytes of the UTF-8 text; case and the kind of
     white space don't count. Items of fewer than ``2 * Q`` bytes are left out:

@@ -299,6 +299,25 @@ def test_edited_benchmark_items_are_found(spark, empty):
     assert decontamination.find_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_parts_of_benchmark_items_are_found(spark):
+    rng = random.Random(12)
+    sentences = [[prose(rng, 18) + "." for _ in range(3)] for _ in range(4)]
+    items = [(i, " ".join(s)) for i, s in enumerate(sentences)]
+    edited = sentences[2][1][:50] + "q" + sentences[2][1][51:]
+    parts = [" ".join(sentences[0][1:]), " ".join(sentences[1][:2]), edited, items[3][1], sentences[0][0][:decontamination.PASSAGE],
+             sentences[0][0][:40]]
+    rows = [(i, f"{prose(rng, 30)}\n{part}\n{prose(rng, 30)}") for i, part in enumerate(parts)] + [(9, parts[0]), (10, prose(rng, 300))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    leaks = sorted(decontamination.find_leaks(docs, benchmark).collect())
+    assert [(r.doc_id, r.item_id, r.edits) for r in leaks] == [(0, 0, 0), (1, 1, 0), (2, 2, 1), (3, 3, 0), (4, 0, 0), (9, 0, 0)]
+    for r in leaks:
+        part = parts[r.doc_id % 9]
+        start = dict(rows)[r.doc_id].index(part)
+        assert abs(r.start - start) <= 2 and abs(r.end - start - len(part)) <= 2
+    assert {r.doc_id for r in decontamination.drop_leaks(docs, benchmark).collect()} == {5, 10}
+
+
 def test_languages_held_out_and_mixed(spark, odd, empty):
     rng = random.Random(4)
     sounds = {"aa": ["kra", "tos", "mik"], "bb": ["lue", "oai", "sel"], "cc": ["жал", "рок", "дим"]}
