@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from skora.llm import (
     decontamination,
     graph,
@@ -340,6 +341,18 @@ def test_languages_held_out_and_mixed(spark, odd, empty):
     assert {r.lang_pred for r in language.label_languages(odd, untaught).collect()} == {"und"}
 
 
+def test_mixed_and_unlabelled_texts_stay_in_the_corpus(spark):
+    rng = random.Random(6)
+    sounds = {"aa": ["kra", "tos", "mik"], "bb": ["lue", "oai", "sel"], "cc": ["жал", "рок", "дим"], "dd": ["ψαλ", "θορ", "ξιδ"]}
+    texts = {lang: [" ".join("".join(rng.choices(parts, k=3)) for _ in range(30)) for _ in range(20)] for lang, parts in sounds.items()}
+    rows = [(10 * i + j, text, lang) for i, lang in enumerate(texts) for j, text in enumerate(texts[lang][:10])]
+    rows += [(100, " ".join(texts[lang][15] for lang in texts), None), (101, "12 - 3", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_languages(spark, docs, "").collect()} == {*range(40), 100}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_languages(spark, unlabelled, "").count() == 42
+
+
 def test_best_path_matches_all_paths():
     import itertools
 
