@@ -138,19 +138,20 @@ def _image_of(part: pa.RecordBatch, i: int) -> np.ndarray:
     return pixels.from_bytes(data, h, w)
 
 
-def preprocess(images: DataFrame, keep: list[str], size: tuple[int, int] = (224, 224)) -> DataFrame:
+def preprocess(images: DataFrame, keep: list[str], size: tuple[int, int] = (224, 224), equalize: bool = False) -> DataFrame:
     """Model-input tensors of decoded images: bilinear resize to ``size``,
     normalise with the ImageNet statistics, CHW float32 ``tensor`` and
-    ``shape``."""
+    ``shape``. ``equalize`` evens out the local contrast (CLAHE) first."""
     schema = T.StructType([_field(images, c) for c in keep] + [
         T.StructField("tensor", T.ArrayType(T.FloatType())),
         T.StructField("shape", T.ArrayType(T.IntegerType()))])
     shape = [3, size[0], size[1]]
+    first = pixels.clahe if equalize else lambda img: img
 
     def kernel(batches):
         for batch in batches:
             for part in _chunks(batch):
-                tensors = [pixels.to_tensor(_image_of(part, i), size) for i in range(part.num_rows)]
+                tensors = [pixels.to_tensor(first(_image_of(part, i)), size) for i in range(part.num_rows)]
                 yield _with_columns(part, keep, {
                     "tensor": _float_lists(tensors),
                     "shape": pa.array([shape] * part.num_rows, pa.list_(pa.int32()))})

@@ -109,6 +109,14 @@ def test_preprocess_job_shapes(spark):
     assert all(len(r.tensor) == 3 * 8 * 8 for r in out)
 
 
+def test_preprocess_equalizes_before_it_resizes(spark):
+    out = ops.preprocess(decoded_table(spark, [(24, 40), (16, 9)]), ["sample_id"], size=(8, 8), equalize=True).collect()
+    for r in out:
+        img = made_up_image(*[(24, 40), (16, 9)][r.sample_id], seed=r.sample_id)
+        assert np.allclose(r.tensor, pixels.to_tensor(pixels.clahe(img), (8, 8)).ravel())
+        assert not np.allclose(r.tensor, pixels.to_tensor(img, (8, 8)).ravel())
+
+
 def test_augment_is_repeatable_and_keeps_sizes(spark):
     table = decoded_table(spark, [(6, 6), (7, 11)])
     a = sorted(map(tuple, ops.augment(table, "sample_id", copies=3, seed=5).collect()))
