@@ -239,109 +239,88 @@ def closed_texts(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     return functools.reduce(DataFrame.unionAll, done)
 
 
-class PairCounts:
-    """How often each pair of ids is linked, and whether it is the most frequent
-    one of its second id."""
-
-    def __init__(self, table: pa.Table):
-        order = np.argsort(table["pair"].to_numpy())
-        self.pairs = table["pair"].to_numpy()[order]
-        self.values = np.column_stack([table["best"].to_numpy().astype(np.int64), table["links"].to_numpy()])[order]
-
-    def of_parts(self, known: Aligner, start: int) -> np.ndarray:
-        """Best links and the sum of counts for each part from ``start`` on.
-        Pairs of texts that take no part may be missing; nobody reads theirs."""
-        first = known.first_link[start:]
-        if not len(self.pairs):
-            return np.zeros((len(first) - 1, 2), np.int64)
-        at = np.searchsorted(self.pairs, known.links[first[0]:])
-        return _sums(self.values[np.minimum(at, len(self.pairs) - 1)], first - first[0])
-
-
-def _count_pairs(texts: DataFrame, tokenizers: tuple[str, str]) -> DataFrame:
-    """pair and links over whole texts, about one row per pair and task."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = aligner(*tokenizers)
-        times = np.zeros(0, np.int64)  # of each part
-
-        def summed() -> pa.RecordBatch:
-            used = np.repeat(times, np.diff(known.first_link[:len(times) + 1]))
-            pairs, at = np.unique(known.links[:len(used)], return_inverse=True)
-            links = np.zeros(len(pairs), np.int64)
-            np.add.at(links, at, used)
-            return pa.RecordBatch.from_arrays([pa.array(pairs[links > 0]), pa.array(links[links > 0])], ["pair", "links"])
-
-        for batch in batches:
-            for cut in slices(batch, "text", TEXT_BYTES):
-                if len(known.groups) > KNOWN_PARTS:
-                    yield summed()
-                    known.forget()
-                    times = times[:0]
-                parts, first = known.parts(cut["text"], add_space=True)
-                intact = _sums(~known.intact[parts], first) == 0
-                parts = parts[np.repeat(intact, np.diff(first))]
-                times = np.pad(times, (0, len(known.groups) - len(times))) + np.bincount(parts, minlength=len(known.groups))
-        yield summed()
-
-    return texts.select("text").mapInArrow(count, "pair long, links long")
-
-
-def _pair_lists(row: np.ndarray, links: np.ndarray, n_rows: int) -> pa.Array:
-    """The distinct pairs of each row and how often it holds them."""
-    order = np.lexsort((links, row))
-    row, links = row[order], links[order]
-    opens = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(links, prepend=-1) != 0))
-    pairs = pa.StructArray.from_arrays([pa.array(links[opens]), pa.array(np.diff(opens, append=len(row)))], ["pair", "times"])
-    return pa.ListArray.from_arrays(np.searchsorted(row[opens], np.arange(n_rows + 1)).astype(np.int32), pairs)
-
-
-def _describe(texts: DataFrame, tokenizers: tuple[str, str], whole: bool, counts: PairCounts | None = None) -> DataFrame:
-    """The numbers of each text in place of the text. With ``counts`` they
-    include n_best and count_sum, without them each row lists its pairs.
-    A ``whole`` text gets the digest of its groups; a cut of one keeps the
-    groups, and tells whether both tokenizers give its text back."""
+def _describe(texts: DataFrame, tokenizers: tuple[str, str], whole: bool) -> DataFrame:
+    """The numbers of each text, and the ids ``a`` and ``b`` of its links, in
+    place of the text. A ``whole`` text gets the digest of its groups; a cut of
+    one keeps the groups, and tells whether both tokenizers give its text back."""
     keys = [f for f in texts.schema if f.name != "text"]
-    names = [*(f.name for f in keys), *COUNTS, *(("n_best", "count_sum") if counts else ("pairs",)),
-             *(("groups_sha256",) if whole else ("groups", "intact"))]
+    kinds = {f.name: f.dataType.simpleString() for f in keys} | dict.fromkeys(COUNTS, "long") | dict.fromkeys(
+        "ab", "array<int>") | ({"groups_sha256": "string"} if whole else {"groups": "binary", "intact": "boolean"})
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = aligner(*tokenizers)
-        sums = np.zeros((0, 2), np.int64)
         for batch in batches:
             for cut in slices(batch, "text", TEXT_BYTES):
                 if len(known.groups) > KNOWN_PARTS:
                     known.forget()
-                    sums = sums[:0]
                 parts, first = known.parts(cut["text"], add_space=whole)
                 intact = _sums(~known.intact[parts], first) == 0
                 columns = [cut[f.name] for f in keys]
-                columns += [pa.array(x) for x in (_sums(known.counts[parts], first) * intact[:, None]).T]
-                if counts:
-                    sums = np.concatenate([sums, counts.of_parts(known, len(sums))])
-                    columns += [pa.array(x) for x in (_sums(sums[parts], first) * intact[:, None]).T]
-                else:
-                    used = np.repeat(intact, np.diff(first))
-                    row, n = np.repeat(np.arange(cut.num_rows), np.diff(first))[used], np.diff(known.first_link)[parts[used]]
-                    at = np.repeat(known.first_link[parts[used]] - np.cumsum(n) + n, n) + np.arange(n.sum())
-                    columns.append(_pair_lists(np.repeat(row, n), known.links[at], cut.num_rows))
+                numbers = _sums(known.counts[parts], first) * intact[:, None]
+                columns += [pa.array(x) for x in numbers.T]
+                used = parts[np.repeat(intact, np.diff(first))]
+                n = np.diff(known.first_link)[used]
+                links = known.links[np.repeat(known.first_link[used] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+                ends = np.concatenate([[0], np.cumsum(numbers[:, COUNTS.index("n_links")])]).astype(np.int32)
+                columns += [pa.ListArray.from_arrays(ends, ids.astype(np.int32)) for ids in (links >> 32, links & 0xFFFFFFFF)]
                 groups = [b"".join([known.groups[i] for i in parts[a:b].tolist()]) if ok else b""
                           for a, b, ok in zip(first[:-1].tolist(), first[1:].tolist(), intact.tolist())]
                 columns += [pa.array([hashlib.sha256(g[:-1]).hexdigest() if g else "" for g in groups], pa.string())
                             ] if whole else [pa.array(groups, pa.binary()), pa.array(intact)]
-                yield pa.RecordBatch.from_arrays(columns, names)
+                yield pa.RecordBatch.from_arrays(columns, [*kinds])
+
+    return texts.mapInArrow(describe, ", ".join(f"`{name}` {kind}" for name, kind in kinds.items()))
 
-    kinds = dict.fromkeys([*COUNTS, "n_best", "count_sum"], "long") | {f.name: f.dataType.simpleString() for f in keys} | {
-        "pairs": "array<struct<pair:bigint,times:bigint>>", "groups_sha256": "string", "groups": "binary", "intact": "boolean"}
-    return texts.mapInArrow(describe, ", ".join(f"`{name}` {kinds[name]}" for name in names))
 
+def _links(batch: pa.RecordBatch) -> np.ndarray:
+    """All links of a batch, both ids in one integer."""
+    a, b = (batch[name].flatten().to_numpy().astype(np.int64) for name in "ab")
+    return (a << 32) | b
 
-def _add_counts(described: DataFrame, pairs: DataFrame) -> DataFrame:
-    """row, n_best and count_sum of rows that list their pairs."""
-    listed = described.select("row", F.explode("pairs").alias("_pair")).select("row", "_pair.*")
-    return spread_lookup(listed, pairs, ["pair"], ["row"]).groupBy("row").agg(
-        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
-        F.sum(F.col("times") * F.col("links")).alias("count_sum"))
+
+def _count_links(described: DataFrame) -> DataFrame:
+    """a, b and links: how often each pair of ids is linked, summed in each task."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, links = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+        def table() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array((pairs >> 32).astype(np.int32)),
+                                               pa.array((pairs & 0xFFFFFFFF).astype(np.int32)), pa.array(links)], ["a", "b", "links"])
+
+        for batch in batches:
+            found = np.sort(_links(batch))
+            opens = np.flatnonzero(np.diff(found, prepend=-1))
+            pairs, at = np.unique(np.concatenate([pairs, found[opens]]), return_inverse=True)
+            links = np.bincount(at, np.concatenate([links, np.diff(opens, append=len(found))]), len(pairs)).astype(np.int64)
+            if len(pairs) > BROADCAST_PAIRS:
+                yield table()
+                pairs, links = pairs[:0], links[:0]
+        yield table()
+
+    return described.select("a", "b").mapInArrow(count, "a int, b int, links long")
+
+
+def _link_sums(described: DataFrame, pairs: DataFrame, broadcast: bool) -> DataFrame:
+    """row, n_best and count_sum over the links of each row."""
+    if not broadcast:
+        links = described.select("row", F.explode(F.arrays_zip("a", "b")).alias("_link")).select("row", "_link.*")
+        found = spread_lookup(links, pairs, ["a", "b"], ["row"]).select("row", F.col("best").cast("long"), "links")
+    else:
+        table = pairs.toArrow().combine_chunks()
+        known = (table["a"].to_numpy().astype(np.int64) << 32) | table["b"].to_numpy()
+        order = np.argsort(known)
+        known, values = known[order], np.column_stack([table["best"].to_numpy(), table["links"].to_numpy()])[order]
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                first = batch["a"].offsets.to_numpy()
+                links, at = np.unique(_links(batch), return_inverse=True)
+                sums = _sums(values[np.searchsorted(known, links)][at], first - first[0])
+                yield pa.RecordBatch.from_arrays([batch["row"], *map(pa.array, sums.T)], ["row", "best", "links"])
+
+        found = described.select("row", "a", "b").mapInArrow(add, "row long, best long, links long")
+    return found.groupBy("row").agg(F.sum("best").alias("n_best"), F.sum("links").alias("count_sum"))
 
 
 def _digests(cuts_of_texts: DataFrame) -> DataFrame:
@@ -393,7 +372,6 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, ran
     tokenizers = (byte_tokenizer, piece_tokenizer)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.octet_length("text") > range_bytes
-    short = docs.where(~is_long)
 
     def written(table: DataFrame, name: str) -> DataFrame:
         path = output_dir(spark, name)
@@ -401,29 +379,23 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, ran
         return spark.read.parquet(path)
 
     long = written(docs.where(is_long).withColumn("row", F.monotonically_increasing_id()), "long-texts")
-    parts = closed_texts(long.select("row", "text"), range_bytes)
-    parts = written(_describe(parts.repartition("row", "start"), tokenizers, whole=False), "aligned-parts")
+    parts = closed_texts(long.select("row", "text"), range_bytes).repartition("row", "start")
+    parts = written(_describe(parts, tokenizers, whole=False), "aligned-parts")
     damaged = parts.where(~F.col("intact")).select("row").distinct()
     parts = parts.join(damaged, "row", "left_anti")
-
-    links = _count_pairs(short, tokenizers).unionAll(
-        parts.select(F.explode("pairs").alias("_pair")).select("_pair.pair", F.col("_pair.times").alias("links")))
-    piece = Window.partitionBy(F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)))  # at most one row per id of the other side
-    pairs = cut_lineage(links.groupBy("pair").agg(F.sum("links").alias("links")).withColumn(
-        "best", F.col("links") == F.max("links").over(piece)))
-
-    columns = ["doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256"]
-
-    def filled(table: DataFrame) -> DataFrame:
-        return table.fillna(0, [*COUNTS, "n_best", "count_sum"]).fillna("", ["groups_sha256"]).select(*columns)
-
-    if pairs.count() <= broadcast_pairs:
-        done = _describe(short, tokenizers, whole=True, counts=PairCounts(pairs.toArrow())).select(*columns)
-    else:
-        listed = written(_describe(short, tokenizers, whole=True).withColumn("row", F.monotonically_increasing_id()), "aligned-texts")
-        done = filled(listed.drop("pairs").join(_add_counts(listed, pairs), "row", "left"))
-    return done.unionAll(filled(long.select("row", "doc_id").join(_digests(parts), "row", "left").join(
-        _add_counts(parts, pairs), "row", "left")))
+    texts = written(_describe(docs.where(~is_long), tokenizers, whole=True).withColumn(
+        "row", F.monotonically_increasing_id()), "aligned-texts")
+
+    links = _count_links(texts).unionAll(_count_links(parts)).groupBy("a", "b").agg(F.sum("links").alias("links"))
+    most = F.max("links").over(Window.partitionBy("b"))  # at most one row for each id of the other side
+    pairs = cut_lineage(links.withColumn("best", F.col("links") == most))
+    broadcast = pairs.count() <= broadcast_pairs
+    long = long.select("row", "doc_id").join(_digests(parts), "row", "left")
+    return functools.reduce(DataFrame.unionAll, [
+        rows.join(_link_sums(described, pairs, broadcast), "row", "left")
+        .fillna(0, [*COUNTS, "n_best", "count_sum"]).fillna("", ["groups_sha256"])
+        .select("doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256")
+        for rows, described in ((texts.drop("a", "b"), texts), (long, parts))])
 
 
 def document_token_alignment(spark: SparkSession, sf_dir: str, byte_tokenizer: str | None = None,
