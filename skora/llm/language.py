@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from skora.llm.text import BYTE_CODES, LOWER_BYTE_CODES, SPACE, slices, words
 
 TRIGRAMS = 1 << 16
+SCORED_AT_ONCE = 1 << 20  # bytes times languages
 #: first byte in UTF-8 of each range of scripts, ASCII letters aside
 SCRIPTS = ((0xC3, "latin"), (0xCA, None), (0xCD, "greek"), (0xD0, "cyrillic"), (0xD5, "hebrew"), (0xD8, "arabic"),
            (0xE0, "indic"), (0xE1, "other"), (0xE2, None), (0xE3, "kana"), (0xE4, "han"), (0xEA, "hangul"), (0xEE, None))
@@ -64,9 +65,15 @@ class LanguageModel:
         if not len(starts):
             return np.zeros((0, len(self.languages)), np.float32), np.zeros(0, np.int64), first
         bits = np.bitwise_or.reduceat(SCRIPT_BITS[data], starts)
-        weights = self.weights[_trigrams(data)]
-        weights[SPACE[data]] = 0
-        scores = np.add.reduceat(weights, starts, axis=0)
+        grams, space = _trigrams(data), SPACE[data]
+        scores = np.empty((len(starts), len(self.languages)), np.float32)
+        step = max(1, SCORED_AT_ONCE // max(1, len(self.languages)))
+        edges = np.unique(np.searchsorted(starts, np.arange(0, len(data) + step, step)))
+        for low, high in zip(edges[:-1], edges[1:]):
+            begin, end = starts[low], starts[high] if high < len(starts) else len(data)
+            weights = self.weights[grams[begin:end]]
+            weights[space[begin:end]] = 0
+            scores[low:high] = np.add.reduceat(weights, starts[low:high] - begin, axis=0)
         shut = (bits[:, None] & self.scripts[None, :]) == 0
         scores = np.where(shut & ~shut.all(axis=1, keepdims=True), scores - 100, scores)
         # a letter outside the ranges above makes all words of its text count
@@ -153,13 +160,9 @@ def label_languages(docs: DataFrame, model: LanguageModel, text: str = "text", p
     names = np.array([*model.languages, UNKNOWN], dtype=object)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [model.word_scores(part[text]) for part in slices(batch, text)]
-            if not parts:
-                continue
-            scores, sizes = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
-            counts = np.concatenate([np.diff(p[2]) for p in parts])
-            first = np.concatenate([[0], np.cumsum(counts)])
+        for batch in (part for whole in batches for part in slices(whole, text)):
+            scores, sizes, first = model.word_scores(batch[text])
+            counts = np.diff(first)
             n_lang = len(model.languages)
             labels = best_path(scores, first, penalty) if n_lang else np.zeros(len(scores), np.int16)
             row = np.repeat(np.arange(len(counts)), counts)
