@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skora.llm.text import mix, run_hashes, slices, word_hashes, words
-from skora.session import output_dir
 
 WINDOW = 20
 CORE = 8
@@ -53,14 +52,14 @@ def super_windows(hashes: np.ndarray, first: np.ndarray, window: int) -> tuple[n
     return text[opens], at[opens] - first[text[opens]], np.diff(opens, append=len(at)), key[opens] >> _PLACE
 
 
-def _later(content: np.ndarray, check: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+def _later(content: np.ndarray, check: np.ndarray, doc: np.ndarray, version: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Whether each window's content also starts at an earlier place."""
-    order = np.lexsort((start, doc, check, content))
-    c, k, d, s = content[order], check[order], doc[order], start[order]
+    order = np.lexsort((start, version, doc, check, content))
+    c, k, d, v, s = content[order], check[order], doc[order], version[order], start[order]
     opens = np.concatenate([[True], (c[1:] != c[:-1]) | (k[1:] != k[:-1])])[:len(c)]
     lead = np.maximum.accumulate(np.where(opens, np.arange(len(c)), 0))
     later = np.empty(len(c), bool)
-    later[order] = (d != d[lead]) | (s != s[lead])
+    later[order] = (d != d[lead]) | (v != v[lead]) | (s != s[lead])
     return later
 
 
@@ -71,30 +70,31 @@ class _Windows:
         self.window = window
         self.parts: list[tuple[np.ndarray, ...]] = []
 
-    def add(self, packed: pa.Array, doc: np.ndarray, start: np.ndarray) -> None:
+    def add(self, packed: pa.Array, doc: np.ndarray, version: np.ndarray, start: np.ndarray) -> None:
         data, starts, _, first = words(packed)
         hashes = word_hashes(data, starts, lower=False)
         run = np.repeat(np.arange(len(doc)), np.maximum(0, np.diff(first) - self.window + 1))
         place = np.arange(len(run)) - np.searchsorted(run, run)
         at = first[run] + place
         self.parts.append((run_hashes(hashes, self.window)[at], run_hashes(mix(hashes), self.window)[at],
-                           doc[run], start[run] + place, run))
+                           doc[run], version[run], start[run] + place, run))
 
-    def later(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(repeats an earlier window, doc, start, run) of all windows."""
+    def later(self) -> tuple[np.ndarray, ...]:
+        """(repeats an earlier window, doc, version, start, run) of all windows."""
         if not self.parts:
-            return np.zeros(0, bool), *[np.zeros(0, np.int64)] * 3
-        content, check, doc, start, run = (np.concatenate(x) for x in zip(*self.parts))
-        return _later(content, check, doc, start), doc, start, run
+            return np.zeros(0, bool), *[np.zeros(0, np.int64)] * 4
+        content, check, *place, run = (np.concatenate(x) for x in zip(*self.parts))
+        return _later(content, check, *place), *place, run
 
 
-def _stretches(doc: np.ndarray, start: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(doc, from, to) of the words that the given windows cover, in word places."""
-    order = np.lexsort((start, doc))
-    doc, start = doc[order], start[order]
-    opens = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + window)])[:len(doc)])
+def _stretches(doc: np.ndarray, version: np.ndarray, start: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """(doc, version, from, to) of the words that the given windows cover, in word places."""
+    order = np.lexsort((start, version, doc))
+    doc, version, start = doc[order], version[order], start[order]
+    opens = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (version[1:] != version[:-1])
+                                           | (start[1:] > start[:-1] + window)])[:len(doc)])
     ends = np.append(opens[1:], len(doc)) - 1
-    return doc[opens], start[opens], start[ends[:len(opens)]] + window
+    return doc[opens], version[opens], start[opens], start[ends[:len(opens)]] + window
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -108,9 +108,9 @@ def _from_planes(data: bytes, kind: type) -> np.ndarray:
 
 
 def _repeated_runs(docs: DataFrame, window: int) -> DataFrame:
-    """doc_id and runs (first window, windows) whose minimiser occurs again."""
+    """doc_id, version and runs (first window, windows) whose minimiser occurs again."""
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = ["bucket", "core", "doc", "start", "n", "sure"]
+    names = ["bucket", "core", "doc", "version", "start", "n", "sure"]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,10 +118,10 @@ def _repeated_runs(docs: DataFrame, window: int) -> DataFrame:
             for part in slices(batch, "text"):
                 data, starts, _, first = words(part["text"])
                 text, start, n, core = super_windows(word_hashes(data, starts, lower=False), first, window)
-                found.append((part["doc_id"].to_numpy(zero_copy_only=False)[text], start, n, core))
+                found.append((part["doc_id"].to_numpy()[text], part["version"].to_numpy()[text], start, n, core))
             if not found or not sum(len(f[0]) for f in found):
                 continue
-            doc, start, n, core = (np.concatenate(x) for x in zip(*found))
+            doc, version, start, n, core = (np.concatenate(x) for x in zip(*found))
             _, lead, inverse, counts = np.unique(core, return_index=True, return_inverse=True, return_counts=True)
             sure = counts[inverse] > 1
             known = sure & (lead[inverse] != np.arange(len(core)))  # one of them is enough to warn the others
@@ -129,28 +129,29 @@ def _repeated_runs(docs: DataFrame, window: int) -> DataFrame:
             order = np.argsort(route, kind="stable")
             edges = np.searchsorted(route[order], np.arange(buckets + 1))
             rows = [(b, *[_planes(x[order[edges[b]:edges[b + 1]]]) for x in (
-                (core >> np.uint64(16)).astype(np.uint32), doc.astype(np.int64), start.astype(np.uint32),
+                (core >> np.uint64(16)).astype(np.uint32), doc.astype(np.int64), version.astype(np.int64), start.astype(np.uint32),
                 n.astype(np.uint32), sure.astype(np.uint8))]) for b in np.flatnonzero(np.diff(edges)).tolist()]
-            kinds = [pa.int32(), *[pa.binary()] * 5]
+            kinds = [pa.int32(), *[pa.binary()] * 6]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in batch.to_pylist()]
         if not rows:
             return
-        kinds = {"core": np.uint32, "doc": np.int64, "start": np.uint32, "n": np.uint32, "sure": np.uint8}
-        core, doc, start, n, sure = (np.concatenate([_from_planes(r[k], t) for r in rows]) for k, t in kinds.items())
+        kinds = {"core": np.uint32, "doc": np.int64, "version": np.int64, "start": np.uint32, "n": np.uint32, "sure": np.uint8}
+        core, doc, version, start, n, sure = (np.concatenate([_from_planes(r[k], t) for r in rows]) for k, t in kinds.items())
         bucket = np.repeat([r["bucket"] for r in rows], [len(r["sure"]) for r in rows]).astype(np.uint64)
         _, inverse, counts = np.unique(core | bucket << np.uint64(32), return_inverse=True, return_counts=True)
         kept = np.flatnonzero((sure > 0) | (counts[inverse] > 1))
         for i in range(0, len(kept), 100_000):
             at = kept[i:i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(doc[at]), pa.array(start[at].astype(np.int32)),
-                                              pa.array(n[at].astype(np.int32))], ["id", "start", "n"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc[at]), pa.array(version[at]), pa.array(start[at].astype(np.int32)), pa.array(n[at].astype(np.int32))],
+                ["doc_id", "version", "start", "n"])
 
-    return (docs.mapInArrow(send, "bucket int, core binary, doc binary, start binary, n binary, sure binary")
-            .repartition("bucket").mapInArrow(meet, "id long, start int, n int")
-            .groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs")))
+    return (docs.mapInArrow(send, "bucket int, core binary, doc binary, version binary, start binary, n binary, sure binary")
+            .repartition("bucket").mapInArrow(meet, "doc_id long, version long, start int, n int")
+            .groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "n")).alias("runs")))
 
 
 def _kept(data: bytes, cut: list[tuple[int, int]]) -> tuple[int, int, bytes]:
@@ -170,89 +171,70 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     A word goes if a window of ``window`` words that covers it also starts at an
     earlier place: in a document with a smaller doc_id, or earlier in the same
     one. Kept words are joined by single spaces. A null text is an empty one. A
-    null doc_id sorts before all others. Rows that share a doc_id are versions
-    of one document: a place that is cut in one is cut in all. An empty table
-    gives an empty result.
+    null doc_id sorts before all others. Rows that share a doc_id, or have none,
+    are documents of their own in the order of a hash of their texts; only rows
+    that are equal in both count as one document and keep the same words. An
+    empty table gives an empty result.
     """
-    spark = docs.sparkSession
+    # shuffled once: both joins below read the same exchange
     source = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_id"),
+                         F.xxhash64("text").alias("version"),
                          F.coalesce(F.col("text"), F.lit("")).alias("text"), F.col("doc_id").isNull().alias("unnamed"))
-    path = output_dir(spark, "repeated-passages")
-    fields = "kind string, doc_id long, unnamed boolean, start long, stop long, bucket long, data binary"
-    names = [f.split()[0] for f in fields.split(", ")]
-
-    def rows(kind: str, n: int, **columns: object) -> pa.RecordBatch:
-        types = [pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-        values = [[kind] * n if c == "kind" else columns.get(c) for c in names]
-        return pa.RecordBatch.from_arrays(
-            [pa.nulls(n, t) if v is None else pa.array(v, t) for v, t in zip(values, types)], names)
+    texts = source.repartition("doc_id", "version")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Finish texts without candidate runs; pack the runs of the others."""
-        for batch in batches:
-            for part in slices(batch, "text"):
-                plain = part.filter(pc.is_null(part["runs"]))
-                yield rows("whole", plain.num_rows, doc_id=plain["doc_id"], unnamed=plain["unnamed"],
-                           data=plain["text"].cast(pa.binary()))
-                part = part.filter(pc.is_valid(part["runs"]))
-                if not part.num_rows:
-                    continue
-                yield rows("open", part.num_rows, doc_id=part["doc_id"], unnamed=part["unnamed"],
-                           data=part["text"].cast(pa.binary()))
-                data, starts, ends, first = words(part["text"])
-                runs, sizes = part["runs"].flatten(), pc.list_value_length(part["runs"]).to_numpy()
-                text = np.repeat(np.arange(part.num_rows), sizes)
-                start, n = runs.field("start").to_numpy().astype(np.int64), runs.field("n").to_numpy()
-                inside = start + n + window - 1 <= np.diff(first)[text]
-                text, start, n = text[inside], start[inside], n[inside]
-                blob = data.tobytes()
-                begin, end = starts[first[text] + start], ends[first[text] + start + n + window - 2]
-                packed = pa.array([blob[a:b] for a, b in zip(begin.tolist(), end.tolist())], pa.binary())
-                doc = part["doc_id"].to_numpy()[text]
-                found = _Windows(window)
-                found.add(packed, doc, start)
-                later, w_doc, w_start, w_run = found.later()
-                cut = _stretches(w_doc[later], w_start[later], window)
-                yield rows("cut", len(cut[0]), doc_id=cut[0], start=cut[1], stop=cut[2])
-                fresh = np.unique(w_run[~later])
-                word = word_hashes(data, starts, lower=False)
-                core = super_windows(word, first, window)
-                bucket = core[3][np.searchsorted(first[core[0]] + core[1], (first[text] + start)[fresh], side="right") - 1]
-                yield rows("run", len(fresh), doc_id=doc[fresh], start=start[fresh], bucket=bucket.astype(np.int64),
-                           data=packed.take(pa.array(fresh)))
+        """The cuts that a task can tell by itself (start, stop) and the runs
+        that have to meet others (start, data)."""
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            data, starts, ends, first = words(part["text"])
+            runs, sizes = part["runs"].flatten(), pc.list_value_length(part["runs"]).to_numpy()
+            text = np.repeat(np.arange(part.num_rows), sizes)
+            start, n = runs.field("start").to_numpy().astype(np.int64), runs.field("n").to_numpy()
+            inside = start + n + window - 1 <= np.diff(first)[text]
+            text, start, n = text[inside], start[inside], n[inside]
+            blob = data.tobytes()
+            begin, end = starts[first[text] + start], ends[first[text] + start + n + window - 2]
+            packed = pa.array([blob[a:b] for a, b in zip(begin.tolist(), end.tolist())], pa.binary())
+            doc, version = part["doc_id"].to_numpy()[text], part["version"].to_numpy()[text]
+            found = _Windows(window)
+            found.add(packed, doc, version, start)
+            later, *place, w_run = found.later()
+            cut = _stretches(*(x[later] for x in place), window)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(mix(cut[0].astype(np.uint64)).astype(np.int64)), *map(pa.array, cut), pa.nulls(len(cut[0]), pa.binary())], names)
+            fresh = np.unique(w_run[~later])
+            core = super_windows(word_hashes(data, starts, lower=False), first, window)
+            bucket = core[3][np.searchsorted(first[core[0]] + core[1], (first[text] + start)[fresh], side="right") - 1]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(bucket.astype(np.int64)), pa.array(doc[fresh]), pa.array(version[fresh]), pa.array(start[fresh]),
+                 pa.nulls(len(fresh), pa.int64()), packed.take(pa.array(fresh))], names)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = _Windows(window)
         for batch in batches:
-            found.add(batch["data"], batch["doc_id"].to_numpy(), batch["start"].to_numpy())
-        later, doc, start, _ = found.later()
-        cut = _stretches(doc[later], start[later], window)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in cut], ["doc_id", "start", "stop"])
-
-    runs = _repeated_runs(source, window).withColumnRenamed("id", "doc_id")
-    source.join(runs, "doc_id", "left").mapInArrow(pack, fields).write.partitionBy("kind").parquet(path)
-    stored = spark.read.schema(fields).parquet(path)
-    settled = (stored.where("kind = 'run'").select("bucket", "doc_id", "start", "data").repartition("bucket")
-               .mapInArrow(settle, "doc_id long, start long, stop long"))
-    cuts = (stored.where("kind = 'cut'").select("doc_id", "start", "stop").union(settled)
-            .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts")))
+            known = pc.is_valid(batch["stop"])
+            yield batch.filter(known).select(names[1:5])
+            runs = batch.filter(pc.invert(known))
+            found.add(runs["data"], *(runs[name].to_numpy() for name in names[1:4]))
+        later, *place, _ = found.later()
+        yield pa.RecordBatch.from_arrays([*map(pa.array, _stretches(*(x[later] for x in place), window))], names[1:5])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "data"):
-                cut = part["cuts"].to_pylist()
-                done = [_kept(data or b"", [(c["start"], c["stop"]) for c in spans or []])
-                        for data, spans in zip(part["data"].to_pylist(), cut)]
-                ids = pc.if_else(part["unnamed"], pa.scalar(None, pa.int64()), part["doc_id"])
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array([d[0] for d in done], pa.int64()), pa.array([d[1] for d in done], pa.int64()),
-                     pa.array([d[2].decode() for d in done], pa.string())], ["doc_id", "n_words", "n_removed", "text"])
-
-    columns = ["doc_id", "unnamed", "data"]
-    whole = stored.where("kind = 'whole'").select(
-        *columns, F.lit(None).cast("array<struct<start:bigint,stop:bigint>>").alias("cuts"))
-    opened = stored.where("kind = 'open'").select(*columns).join(cuts, "doc_id", "left").select(*columns, "cuts")
-    return whole.union(opened).mapInArrow(finish, "doc_id long, n_words long, n_removed long, text string")
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            done = [_kept(text.as_buffer().to_pybytes(), [(c["start"], c["stop"]) for c in spans or []])
+                    for text, spans in zip(part["text"], part["cuts"].to_pylist())]
+            ids = pc.if_else(part["unnamed"], pa.scalar(None, pa.int64()), part["doc_id"])
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array([d[0] for d in done], pa.int64()), pa.array([d[1] for d in done], pa.int64()),
+                 pa.array([d[2].decode() for d in done], pa.string())], ["doc_id", "n_words", "n_removed", "text"])
+
+    fields = "bucket long, doc_id long, version long, start long, stop long, data binary"
+    names = [f.split()[0] for f in fields.split(", ")]
+    cuts = (texts.join(_repeated_runs(source, window), ["doc_id", "version"]).mapInArrow(pack, fields)
+            .repartition("bucket").mapInArrow(settle, "doc_id long, version long, start long, stop long")
+            .groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("cuts")))
+    return texts.join(cuts, ["doc_id", "version"], "left").mapInArrow(
+        finish, "doc_id long, n_words long, n_removed long, text string")
 
 
 def repeated_passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -278,6 +278,17 @@ def test_repeated_passages_match_a_scan(docs, odd, empty):
     assert repeated_passages.drop_repeated_passages(empty).count() == 0
 
 
+def test_rows_that_share_an_id_keep_their_own_words(spark):
+    rng = random.Random(11)
+    shared, own = prose(rng, 40), [" ".join(f"w{i}x{j}" for j in range(200)) for i in range(3)]
+    for key in (None, 7):
+        rows = [(key, own[0]), (key, f"{shared} {own[1]}"), (key, f"{own[2]} {shared}"), (key, own[0])]
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+        kept = sorted(r.text for r in repeated_passages.drop_repeated_passages(docs).collect())
+        # one of the two copies of the shared passage goes, and nothing else
+        assert kept in (sorted([own[0], own[0], own[1], rows[2][1]]), sorted([own[0], own[0], own[2], rows[1][1]]))
+
+
 def test_edited_benchmark_items_are_found(spark, empty):
     rng = random.Random(11)
     items = [(i, prose(rng, 30)) for i in range(12)] + [(90, None), (91, "short")]
@@ -341,6 +352,20 @@ def test_languages_held_out_and_mixed(spark, odd, empty):
     assert {r.lang_pred for r in language.label_languages(odd, untaught).collect()} == {"und"}
 
 
+def test_labels_with_sixty_languages(spark):
+    rng = random.Random(8)
+    sounds = [[a + b for a in rng.sample("bcdfghjklmnpqrstvwxz", 4) for b in rng.sample("aeiouy", 3)] for _ in range(60)]
+
+    def text(lang: int, words: int) -> str:
+        return " ".join("".join(rng.choices(sounds[lang], k=3)) for _ in range(words))
+
+    rows = [(i, text(i % 60, 300), f"l{i % 60:02}") for i in range(120)]
+    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(i, text(i, 30_000 if i == 3 else 50)) for i in range(60)], "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in language.label_languages(asked, model).collect()}
+    assert sum(found[i] == f"l{i:02}" for i in range(60)) >= 58
+
+
 def test_mixed_and_unlabelled_texts_stay_in_the_corpus(spark):
     rng = random.Random(6)
     sounds = {"aa": ["kra", "tos", "mik"], "bb": ["lue", "oai", "sel"], "cc": ["жал", "рок", "дим"], "dd": ["ψαλ", "θορ", "ξιδ"]}
