@@ -9,7 +9,11 @@ two order statistics around each quantile are joined back.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +43,63 @@ def exact_quantiles(long_df: DataFrame, group_cols: list[str], value_col: str, t
     return picked.groupBy(*group_cols).pivot("_name", list(quantiles)).agg(F.first(value))
 
 
+def _sortable(values: np.ndarray) -> np.ndarray:
+    """Integers in the order of the doubles, NaN last."""
+    bits = (values + 0.0).view(np.int64)  # minus zero equals zero
+    return np.where(np.isnan(values), np.iinfo(np.int64).max, bits ^ ((bits >> 63) & np.iinfo(np.int64).max))
+
+
+def quantiles_by_refinement(df: DataFrame, sizes: dict[str, int], quantiles: tuple[float, ...],
+                            bins: int = 4096) -> dict[str, tuple[float, ...]]:
+    """Exact quantiles of several numeric columns with linear interpolation.
+
+    ``sizes`` tells each column's non-null rows, at least one. Each scan counts
+    the values of all columns in bins around every order statistic still sought,
+    and goes on inside the bin that holds it until that bin has a single value:
+    two or three scans as a rule, six at most. Only bin counts are shuffled.
+    """
+    full = (np.iinfo(np.int64).min, np.iinfo(np.int64).max)
+    places = {c: [q * (n - 1) for q in quantiles] for c, n in sizes.items()}
+    # (column, place) -> range of sortable values, and the place within it
+    sought = {(c, int(r)): (*full, int(r)) for c, at in places.items() for x in at for r in (math.floor(x), math.ceil(x))}
+    while spans := sorted({(c, low, high) for (c, _), (low, high, _) in sought.items() if low < high}):
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = [(np.zeros(bins, np.int64), np.full(bins, full[1]), np.full(bins, full[0])) for _ in spans]
+            for batch in batches:
+                values = {c: _sortable(batch[c].drop_null().to_numpy(zero_copy_only=False)) for c in {s[0] for s in spans}}
+                for (c, low, high), (n, least, most) in zip(spans, totals):
+                    inside = values[c][(values[c] >= low) & (values[c] <= high)]
+                    width = np.uint64((high - low) // bins + 1)
+                    at = ((inside.view(np.uint64) - np.int64(low).view(np.uint64)) // width).astype(np.int64)
+                    n += np.bincount(at, minlength=bins)
+                    np.minimum.at(least, at, inside)
+                    np.maximum.at(most, at, inside)
+            for number, (n, least, most) in enumerate(totals):
+                at = np.flatnonzero(n)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), number)), *map(pa.array, (at, n[at], least[at], most[at]))],
+                                                 ["span", "bin", "n", "least", "most"])
+
+        counts = (df.select(*[F.col(c).cast("double").alias(c) for c in sizes])
+                  .mapInArrow(count, "span long, bin long, n long, least long, most long").groupBy("span", "bin")
+                  .agg(F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most")).toPandas()
+                  .sort_values(["span", "bin"]))
+        by_span = {spans[i]: part for i, part in counts.groupby("span")}
+        for key, (low, high, place) in sought.items():
+            if low < high:
+                part = by_span[(key[0], low, high)]
+                ends = part["n"].cumsum().to_numpy()
+                i = int(np.searchsorted(ends, place, side="right"))
+                sought[key] = (int(part["least"].iloc[i]), int(part["most"].iloc[i]), place - int(ends[i] - part["n"].iloc[i]))
+
+    def value(column: str, place: int) -> float:
+        bits = np.int64(sought[(column, place)][0])
+        return float("nan") if bits == full[1] else float((bits ^ ((bits >> 63) & np.int64(full[1]))).view(np.float64))
+
+    return {c: tuple(value(c, math.floor(x)) + (x - math.floor(x)) * (value(c, math.ceil(x)) - value(c, math.floor(x)))
+                     if x % 1 else value(c, int(x)) for x in at) for c, at in places.items()}
+
+
 def long_format(df: DataFrame, columns: list[str], id_col: str, value_type: str = "double",
                 keep: list[str] | None = None) -> DataFrame:
     """``id, keep..., column, value`` rows for the given columns."""
@@ -51,29 +112,26 @@ def long_format(df: DataFrame, columns: list[str], id_col: str, value_type: str
 def profile_table(df: DataFrame, id_col: str) -> DataFrame:
     """One row per column: type, row and non-null counts, exact distinct
     count; top value and its frequency for strings; mean, sample std, min,
-    exact quartiles and max for numbers."""
+    exact quartiles and max for numbers.
+
+    All counts and moments come from one scan, the quartiles from a few more,
+    whatever the number of columns. ``id_col`` numbers the rows of string values.
+    """
     dtypes = dict(df.dtypes)
     numeric = [c for c, t in df.dtypes if t in NUMERIC]
     strings = [c for c, t in df.dtypes if t == "string"]
-    rows = df.count()
-    parts = []
-    for c in df.columns:
-        parts.append(df.agg(F.count(c).alias("non_null"), F.count_distinct(c).alias("distinct"))
-                     .select(F.lit(c).alias("column"), "non_null", "distinct"))
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
-    out = counts.withColumn("dtype", F.create_map(*[x for c in df.columns for x in (F.lit(c), F.lit(dtypes[c]))])
-                            [F.col("column")]).withColumn("rows", F.lit(rows).cast("bigint"))
-    if numeric:
-        longs = long_format(df, numeric, id_col)
-        stats = longs.groupBy("column").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-                                            F.min("value").alias("min"), F.max("value").alias("max"))
-        qs = exact_quantiles(longs, ["column"], "value", id_col, {"q25": 0.25, "q50": 0.5, "q75": 0.75})
-        out = out.join(stats, "column", "left").join(qs, "column", "left")
-    else:
-        for c in ("mean", "std", "min", "max", "q25", "q50", "q75"):
-            out = out.withColumn(c, F.lit(None).cast("double"))
+    counted = df.agg(F.count(F.lit(1)).alias("rows"), *[f(c).alias(f"{name}_{i}") for i, c in enumerate(df.columns)
+                                                       for name, f in (("n", F.count), ("d", F.count_distinct))],
+                     *[f(F.col(c).cast("double")).alias(f"{name}_{df.columns.index(c)}") for c in numeric
+                       for name, f in (("mean", F.avg), ("std", F.stddev_samp), ("min", F.min), ("max", F.max))]).first()
+    sizes = {c: counted[f"n_{df.columns.index(c)}"] for c in numeric}
+    quartiles = quantiles_by_refinement(df, {c: n for c, n in sizes.items() if n}, (0.25, 0.5, 0.75))
+    out = df.sparkSession.createDataFrame(
+        [(c, dtypes[c], counted["rows"], counted[f"n_{i}"], counted[f"d_{i}"],
+          *(counted[f"{name}_{i}"] if c in numeric else None for name in ("mean", "std", "min", "max")),
+          *quartiles.get(c, (None,) * 3)) for i, c in enumerate(df.columns)],
+        "column string, dtype string, rows long, non_null long, distinct long, mean double, std double, min double, "
+        "max double, q25 double, q50 double, q75 double")
     if strings:
         text = long_format(df, strings, id_col, "string").where(F.col("value").isNotNull())
         freq = text.groupBy("column", "value").agg(F.count(F.lit(1)).alias("freq"))
@@ -132,28 +190,35 @@ def density(long_df: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian kernel density per column on an even grid from
     ``min - 3b`` to ``max + 3b``, bandwidth ``b = s * n^(-1/5)``.
 
-    Values are first counted per distinct value, so only distinct values
-    meet the grid points (a fixed fan-out of ``points`` each); image sizes
-    and shapes repeat heavily, so the fan-out stays far below the row
-    count. The weighted sums are partially aggregated in each task.
+    Each task adds up the kernels of its values on the whole grid and sends one
+    number per column and grid point.
     """
-    vals = long_df.where(F.col("value").isNotNull())
-    stats = vals.groupBy("column").agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("value").alias("_s"),
-                                       F.min("value").alias("_min"), F.max("value").alias("_max"))
-    stats = stats.where((F.col("_n") >= 2) & (F.col("_s") > 0)) \
-        .withColumn("_b", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))) \
-        .withColumn("_x0", F.col("_min") - 3 * F.col("_b")) \
-        .withColumn("_step", (F.col("_max") + 3 * F.col("_b") - F.col("_x0")) / (points - 1))
-    distinct_values = vals.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_w"))
-    # one row per column: bounded by the number of profiled columns
-    fanned = distinct_values.join(F.broadcast(stats), "column") \
-        .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))) \
-        .withColumn("x", F.col("_x0") + F.col("point") * F.col("_step"))
-    z = (F.col("x") - F.col("value")) / F.col("_b")
-    kernel = F.exp(-0.5 * z * z) / (F.col("_b") * F.lit(math.sqrt(2 * math.pi)))
-    return fanned.groupBy("column", "point").agg(
-        F.first("x").alias("x"), (F.sum(F.col("_w") * kernel) / F.sum("_w")).alias("density")) \
-        .select("column", F.col("point").cast("int"), "x", "density")
+    vals = long_df.where(F.col("value").isNotNull()).select("column", F.col("value").cast("double").alias("value"))
+    stats = vals.groupBy("column").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("s"),
+                                       F.min("value").alias("min"), F.max("value").alias("max"))
+    grids = {}  # one entry per profiled column
+    for r in stats.where((F.col("n") >= 2) & (F.col("s") > 0)).collect():
+        width = r.s * r.n ** -0.2
+        grids[r.column] = (r.n, width, np.linspace(r.min - 3 * width, r.max + 3 * width, points))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {name: np.zeros(points) for name in grids}
+        for batch in batches:
+            for name in pc.unique(batch["column"]).to_pylist():
+                if name in grids:
+                    _, width, x = grids[name]
+                    found, times = np.unique(batch["value"].filter(pc.equal(batch["column"], name)).to_numpy(), return_counts=True)
+                    for i in range(0, len(found), 1000):
+                        z = (x - found[i:i + 1000, None]) / width
+                        sums[name] += times[i:i + 1000] @ np.exp(-0.5 * z * z)
+        for name, total in sums.items():
+            n, width, x = grids[name]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * points), pa.array(np.arange(points, dtype=np.int32)), pa.array(x),
+                 pa.array(total / (n * width * math.sqrt(2 * math.pi)))], ["column", "point", "x", "density"])
+
+    return vals.mapInArrow(add, "column string, point int, x double, density double").groupBy("column", "point", "x").agg(
+        F.sum("density").alias("density"))
 
 
 def box_stats(long_df: DataFrame, group_cols: list[str], tie_col: str | None = None) -> DataFrame:

@@ -94,3 +94,20 @@ def test_profile_approx_is_close(spark):
     r = profile.profile_approx(df, ["x"]).collect()[0]
     assert r.rows == 1001 and r.min == 0 and r.max == 1000
     assert abs(r.q50 - 500) <= 2 and abs(r.distinct - 1001) < 60
+
+
+def test_refined_quantiles_match_sorted_values(spark):
+    rng = np.random.default_rng(4)
+    columns = {"a": rng.normal(size=3000) * 10.0 ** rng.integers(-200, 200, 3000), "b": rng.integers(-5, 5, 3000).astype(float),
+               "c": np.concatenate([[-np.inf, np.inf, -0.0, 0.0], rng.random(2996)])}
+    rows = [tuple(map(float, r)) for r in zip(*columns.values())] + [(None, 3.0, None)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(3)
+    columns["b"] = np.append(columns["b"], 3.0)
+    found = profile.quantiles_by_refinement(df, {c: len(v) for c, v in columns.items()}, (0.25, 0.5, 0.9))
+    for name, values in columns.items():
+        assert found[name] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.9]), rel=1e-12)
+
+
+def test_density_sends_one_vector_per_task(spark):
+    df = long_values(spark, [1.0, 2.0, 4.0])
+    assert "Generate" not in profile.density(df)._jdf.queryExecution().optimizedPlan().toString()
