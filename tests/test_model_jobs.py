@@ -2,10 +2,13 @@
 nearest-class-mean rule computed here by brute force."""
 
 import math
+import os
 
 import numpy as np
 import pytest
 
+from skora.functions import pixels
+from skora.operators import models
 from skora.plans import models as model_jobs
 from skora.tables import read_table
 
@@ -121,3 +124,23 @@ def test_embedding_job_resumes_without_gaps_or_repeats(spark, root001, tmp_path)
     resumed = images.embed_images(spark, root001, channel_means, path=out, buckets=4).collect()
     assert len({r.sample_id for r in resumed}) == len(resumed) == len(first)
     assert all(r.embedding == pytest.approx(first[r.sample_id]) for r in resumed)
+
+
+def test_scores_of_a_known_model_loaded_once_per_worker(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    images = [rng.integers(0, 256, (6 + i % 3, 9, 3), dtype=np.uint8) for i in range(40)]
+    table = spark.createDataFrame([(i, *x.shape[:2], bytearray(x.tobytes())) for i, x in enumerate(images)],
+                                  "sample_id long, height int, width int, data binary").repartition(8)
+    loads = str(tmp_path)
+
+    def load():
+        with open(f"{loads}/{os.getpid()}", "a") as log:
+            log.write("x")
+        return lambda batch: np.stack([batch.mean(axis=(1, 2, 3)), batch[:, 0].max(axis=(1, 2))], axis=1)
+
+    scored = models.run_models(table, ["sample_id"], {5: models.OncePerWorker(load)}, batch_size=3).collect()
+    assert len(scored) == 40
+    for r in scored:
+        x = pixels.to_tensor(images[r.sample_id], (224, 224))
+        assert r.model_id == 5 and r.scores == pytest.approx([x.mean(), x[0].max()], abs=1e-5)
+    assert all(log.read_text() == "x" for log in tmp_path.iterdir())
