@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skora.operators.lookup import spread_lookup
 from skora.session import cut_lineage
 
 _LOCAL_BITS = 33
@@ -54,5 +55,5 @@ def with_group_rank(df: DataFrame, group_cols: list[str], order_by: list, name:
     pos = "_gpos" if position_name is None else position_name
     positioned = with_position(df, [*group_cols, *order_by], pos)
     starts = positioned.groupBy(*group_cols).agg(F.min(pos).alias("_start"))
-    out = positioned.join(starts, group_cols).withColumn(name, F.col(pos) - F.col("_start")).drop("_start")
+    out = spread_lookup(positioned, starts, group_cols, [pos]).withColumn(name, F.col(pos) - F.col("_start")).drop("_start")
     return out if position_name is not None else out.drop(pos)

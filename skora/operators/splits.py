@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skora.functions.keys import seeded_hash
+from skora.operators.lookup import spread_lookup
 from skora.operators.positions import with_group_rank, with_position
 
 
@@ -62,7 +63,7 @@ def stratified_holdout(df: DataFrame, fraction: float = 0.2, seed: int = 42, id_
     quotas = holdout_quotas(sizes, fraction, label_col, min_count)
     hashed = rows.withColumn("_h", seeded_hash(seed, "holdout", id_col))
     ranked = with_group_rank(hashed, [label_col], ["_h", id_col], "_rank")
-    joined = ranked.join(quotas, label_col)
+    joined = spread_lookup(ranked, quotas, [label_col], [id_col])
     return joined.select(
         id_col, label_col,
         F.when(F.col("_rank") < F.col("_quota"), "valid").otherwise("train").alias("split"),

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skora.functions.keys import first_digits_id
 from skora.operators import runs
 from skora.session import output_dir
 from skora.sources import sinks
@@ -22,6 +23,19 @@ SELECT j.candidate, j.run_id, n.n::BIGINT AS n, j.equal::BIGINT AS equal, (n.n -
 FROM j JOIN n USING (candidate) WHERE j.covered = n.n
 """
 
+SUBMISSION_CHECK_SQL = """
+WITH t AS (SELECT DISTINCT image_path FROM sketch_test),
+p AS (SELECT p.*, t.image_path IS NOT NULL AS known, TRY_CAST(nullif(regexp_extract(p.image_path, '[0-9]+'), '') AS BIGINT) AS want
+      FROM run_predictions p LEFT JOIN t USING (image_path)),
+r AS (SELECT run_id FROM run_registry UNION SELECT run_id FROM run_predictions),
+c AS (SELECT run_id, count(image_path)::BIGINT AS n_rows,
+             (SELECT count(*) FROM t) - count(DISTINCT image_path) FILTER (WHERE known) AS n_missing,
+             count(*) FILTER (WHERE NOT known) AS n_unknown, count(*) FILTER (WHERE known IS NOT NULL AND ID IS DISTINCT FROM want) AS n_bad_id,
+             count(*) FILTER (WHERE target NOT BETWEEN 0 AND 499) AS n_bad_class
+      FROM r LEFT JOIN p USING (run_id) GROUP BY run_id)
+SELECT *, n_missing + n_unknown + n_bad_id + n_bad_class = 0 AS ready FROM c
+"""
+
 COMPARE_WITH_SCORED_RUNS_SQL = """
 WITH p AS (SELECT DISTINCT run_id, image_path, target FROM run_predictions),
 c AS (SELECT p.* FROM p JOIN run_registry g USING (run_id) WHERE g.acc IS NULL),
@@ -198,3 +212,23 @@ def submission_diff(spark: SparkSession, root: str) -> DataFrame:
         .select(F.col("run_id").alias("best_run"), "image_path", F.col("target").alias("best_pred"))
     return cand.join(reference_rows, "image_path").where(F.col("target") != F.col("best_pred")) \
         .select("run_id", "best_run", "image_path", F.col("target").alias("pred"), "best_pred")
+
+
+def submission_check(spark: SparkSession, root: str, classes: int = 500) -> DataFrame:
+    """Faults of every run's submission before it is uploaded: test images left
+    out, unknown images, wrong IDs and classes that don't exist.
+
+    A run that is registered but predicted nothing misses every image.
+    """
+    images = read_table(spark, root, "sketch_test").select("image_path").distinct()
+    preds = read_table(spark, root, "run_predictions").join(images.withColumn("known", F.lit(True)), "image_path", "left")
+    known = F.col("known").isNotNull()
+    counts = preds.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct(F.when(known, F.col("image_path"))).alias("_found"),
+        F.count_if(~known).alias("n_unknown"), F.count_if(~F.col("ID").eqNullSafe(first_digits_id("image_path"))).alias("n_bad_id"),
+        F.count_if(~F.coalesce(F.col("target").between(0, classes - 1), F.lit(False))).alias("n_bad_class"))
+    names = read_table(spark, root, "run_registry").select("run_id").union(counts.select("run_id")).distinct()
+    faults = ["n_missing", "n_unknown", "n_bad_id", "n_bad_class"]
+    total = images.agg(F.count(F.lit(1))).scalar()
+    return names.join(counts, "run_id", "left").fillna(0).withColumn("n_missing", total - F.col("_found")).select(
+        "run_id", "n_rows", *faults, (sum(F.col(c) for c in faults) == 0).alias("ready"))
