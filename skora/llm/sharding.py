@@ -4,7 +4,9 @@ small as possible.
 Groups of rows that must stay together (by default: rows with equal text) are
 laid out in the order of their group key, and each shard takes a contiguous
 run of groups. A binary search finds the smallest capacity at which a greedy
-fill of the shards succeeds; the cuts of that fill are the result.
+fill of the shards succeeds. A large group can make that capacity so generous
+that the fill leaves shards empty, so the cuts are then moved, within the
+capacity, to where the smallest shard is largest.
 
 Everything runs on DataFrame functions. Rows are range-partitioned by (group
 key, row key), so a group with a third of all rows spreads over many tasks,
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -98,8 +101,33 @@ class _Ends:
         return _Ends(sorted({*kept, *runs}))
 
 
+def _even_cuts(ends: np.ndarray, shards: int, capacity: int) -> list[int]:
+    """Of the cuts at the given group ends (from 0 to the total) that keep to
+    the capacity, those whose smallest shard is largest.
+
+    The ends are those that the search for the capacity has read, thousands
+    for each table, and include the cuts of its greedy fill.
+    """
+
+    def reached(least: int) -> list[np.ndarray]:
+        """Which ends each number of shards of at least this size can reach."""
+        low, high = np.searchsorted(ends, ends - capacity), np.searchsorted(ends, ends - least, side="right")
+        sets = [ends == 0]
+        for _ in range(shards):
+            before = np.concatenate([[0], np.cumsum(sets[-1])])
+            sets.append((before[high] > before[np.minimum(low, high)]) & (ends > 0))
+        return sets
+
+    least = bisect_left(range(1, int(ends[-1]) // shards + 1), True, key=lambda size: not reached(size)[-1][-1])
+    sets, cuts = reached(least), [int(ends[-1])]
+    for shard in range(shards - 1, 0, -1):
+        open_ends = ends[sets[shard] & (ends >= cuts[-1] - capacity) & (ends <= cuts[-1] - least)]
+        cuts.append(int(open_ends[np.argmin(np.abs(open_ends - cuts[-1] * shard / (shard + 1)))]))
+    return cuts[:0:-1]
+
+
 def _cuts(ends: DataFrame, total: int, shards: int) -> list[int]:
-    """Group ends after which a new shard begins, for the minimax capacity."""
+    """Group ends after which a new shard begins: no layout has a smaller largest shard."""
     known = _Ends(_summary(ends, [(0, total)]))
     low, high = -(-total // shards), total
     while True:
@@ -109,7 +137,7 @@ def _cuts(ends: DataFrame, total: int, shards: int) -> list[int]:
         open_runs = sorted({(a, b) for a, b in zip(known.low, known.high) if a < b
                             for x, y in zip(least, most) if a <= y and x < b})
         if low == high and known.fill(low, shards, True) == known.fill(low, shards, False):
-            return known.fill(low, shards, False)[:-1]
+            return _even_cuts(np.array(sorted({0, *known.low, *known.high})), shards, low)
         # at most a few runs per cut stay open; neighbours are read as one window
         windows: list[tuple[int, int]] = []
         for a, b in open_runs:

@@ -173,6 +173,20 @@ def test_shards_are_contiguous_and_minimax(spark, odd, empty, monkeypatch):
     assert sharding.contiguous_shards(empty, 3, "text", "doc_id", "n_chars").count() == 0
 
 
+@pytest.mark.parametrize("place", [0, 30, 59])
+def test_a_large_group_leaves_no_shard_empty(spark, place):
+    rng = random.Random(place)
+    sizes = [rng.randrange(50, 150) for _ in range(60)]
+    sizes[place] = 2 * sum(sizes) // 3  # about 40% of all
+    df = spark.createDataFrame(list(enumerate(sizes)), "g int, size long").withColumn("id", F.col("g"))
+    loads = collections.Counter()
+    for row in sharding.contiguous_shards(df, 8, "g", "id", "size").collect():
+        loads[row.shard] += row.size
+    rest = sorted(loads.values())[:-1]
+    assert len(loads) == 8 and max(loads.values()) == smallest_capacity(sizes, 8)
+    assert rest[0] > (sum(sizes) - sizes[place]) / 7 / 2
+
+
 def test_personal_data_spans(spark, odd, empty):
     text = ("mail ann.b@mail.example.org, host 10.0.0.255 not 10.0.0.256; card 4111 1111 1111 1111 not 4111 1111 1111 1112; "
             "call +1 (152) 555-8590. iban GB82 WEST 1234 5698 7654 32 or GB82 WEST 1234 5698 7654 33; phone 555-123-4567 and é "
