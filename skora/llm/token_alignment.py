@@ -35,6 +35,7 @@ RANGE_BYTES = 1 << 16
 FAN_IN = 8
 KNOWN_PARTS = 200_000
 JOINED_PARTS = 2000
+PACKED_BYTES = 1 << 19
 #: pair counts up to this number go to every task, 17 bytes each; beyond it they are joined by shuffling
 BROADCAST_PAIRS = 2_000_000
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -239,13 +240,17 @@ def closed_texts(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     return functools.reduce(DataFrame.unionAll, done)
 
 
+def _packed(links: np.ndarray) -> bytes:
+    """Links as compressed bytes, those of equal weight together."""
+    return pa.compress(links.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
 def _describe(texts: DataFrame, tokenizers: tuple[str, str], whole: bool) -> DataFrame:
-    """The numbers of each text, and the ids ``a`` and ``b`` of its links, in
-    place of the text. A ``whole`` text gets the digest of its groups; a cut of
+    """The numbers of each text and its packed links in place of the text. A ``whole`` text gets the digest of its groups; a cut of
     one keeps the groups, and tells whether both tokenizers give its text back."""
     keys = [f for f in texts.schema if f.name != "text"]
-    kinds = {f.name: f.dataType.simpleString() for f in keys} | dict.fromkeys(COUNTS, "long") | dict.fromkeys(
-        "ab", "array<int>") | ({"groups_sha256": "string"} if whole else {"groups": "binary", "intact": "boolean"})
+    kinds = {f.name: f.dataType.simpleString() for f in keys} | dict.fromkeys(COUNTS, "long") | {
+        "links": "binary"} | ({"groups_sha256": "string"} if whole else {"groups": "binary", "intact": "boolean"})
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = aligner(*tokenizers)
@@ -261,8 +266,8 @@ def _describe(texts: DataFrame, tokenizers: tuple[str, str], whole: bool) -> Dat
                 used = parts[np.repeat(intact, np.diff(first))]
                 n = np.diff(known.first_link)[used]
                 links = known.links[np.repeat(known.first_link[used] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-                ends = np.concatenate([[0], np.cumsum(numbers[:, COUNTS.index("n_links")])]).astype(np.int32)
-                columns += [pa.ListArray.from_arrays(ends, ids.astype(np.int32)) for ids in (links >> 32, links & 0xFFFFFFFF)]
+                ends = np.concatenate([[0], np.cumsum(numbers[:, COUNTS.index("n_links")])]).tolist()
+                columns.append(pa.array([_packed(links[i:j]) for i, j in zip(ends[:-1], ends[1:])], pa.binary()))
                 groups = [b"".join([known.groups[i] for i in parts[a:b].tolist()]) if ok else b""
                           for a, b, ok in zip(first[:-1].tolist(), first[1:].tolist(), intact.tolist())]
                 columns += [pa.array([hashlib.sha256(g[:-1]).hexdigest() if g else "" for g in groups], pa.string())
@@ -272,10 +277,13 @@ def _describe(texts: DataFrame, tokenizers: tuple[str, str], whole: bool) -> Dat
     return texts.mapInArrow(describe, ", ".join(f"`{name}` {kind}" for name, kind in kinds.items()))
 
 
-def _links(batch: pa.RecordBatch) -> np.ndarray:
-    """All links of a batch, both ids in one integer."""
-    a, b = (batch[name].flatten().to_numpy().astype(np.int64) for name in "ab")
-    return (a << 32) | b
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Small cuts of the batches, each with all its links in a row."""
+    for batch in batches:
+        for cut in slices(batch, "links", PACKED_BYTES):
+            texts = [np.frombuffer(pa.decompress(data.as_buffer(), 8 * n, "zstd"), np.uint8).reshape(8, n).T.ravel()
+                     for data, n in zip(cut["links"], cut["n_links"].to_pylist())]
+            yield cut, np.concatenate([*texts, np.zeros(0, np.uint8)]).view(np.int64)
 
 
 def _count_links(described: DataFrame) -> DataFrame:
@@ -288,8 +296,8 @@ def _count_links(described: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array((pairs >> 32).astype(np.int32)),
                                                pa.array((pairs & 0xFFFFFFFF).astype(np.int32)), pa.array(links)], ["a", "b", "links"])
 
-        for batch in batches:
-            found = np.sort(_links(batch))
+        for _, found in _unpacked(batches):
+            found = np.sort(found)
             opens = np.flatnonzero(np.diff(found, prepend=-1))
             pairs, at = np.unique(np.concatenate([pairs, found[opens]]), return_inverse=True)
             links = np.bincount(at, np.concatenate([links, np.diff(opens, append=len(found))]), len(pairs)).astype(np.int64)
@@ -298,14 +306,22 @@ def _count_links(described: DataFrame) -> DataFrame:
                 pairs, links = pairs[:0], links[:0]
         yield table()
 
-    return described.select("a", "b").mapInArrow(count, "a int, b int, links long")
+    return described.select("n_links", "links").mapInArrow(count, "a int, b int, links long")
 
 
 def _link_sums(described: DataFrame, pairs: DataFrame, broadcast: bool) -> DataFrame:
     """row, n_best and count_sum over the links of each row."""
+    described = described.select("row", "n_links", "links")
     if not broadcast:
-        links = described.select("row", F.explode(F.arrays_zip("a", "b")).alias("_link")).select("row", "_link.*")
-        found = spread_lookup(links, pairs, ["a", "b"], ["row"]).select("row", F.col("best").cast("long"), "links")
+
+        def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for cut, links in _unpacked(batches):
+                row = np.repeat(cut["row"].to_numpy(), cut["n_links"].to_numpy())
+                yield pa.RecordBatch.from_arrays([pa.array(row), pa.array((links >> 32).astype(np.int32)),
+                                                  pa.array((links & 0xFFFFFFFF).astype(np.int32))], ["row", "a", "b"])
+
+        found = spread_lookup(described.mapInArrow(spread, "row long, a int, b int"), pairs, ["a", "b"], ["row"]).select(
+            "row", F.col("best").cast("long"), "links")
     else:
         table = pairs.toArrow().combine_chunks()
         known = (table["a"].to_numpy().astype(np.int64) << 32) | table["b"].to_numpy()
@@ -313,13 +329,13 @@ def _link_sums(described: DataFrame, pairs: DataFrame, broadcast: bool) -> DataF
         known, values = known[order], np.column_stack([table["best"].to_numpy(), table["links"].to_numpy()])[order]
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                first = batch["a"].offsets.to_numpy()
-                links, at = np.unique(_links(batch), return_inverse=True)
-                sums = _sums(values[np.searchsorted(known, links)][at], first - first[0])
-                yield pa.RecordBatch.from_arrays([batch["row"], *map(pa.array, sums.T)], ["row", "best", "links"])
+            for cut, links in _unpacked(batches):
+                links, at = np.unique(links, return_inverse=True)
+                first = np.concatenate([[0], np.cumsum(cut["n_links"].to_numpy())])
+                sums = _sums(values[np.searchsorted(known, links)][at], first)
+                yield pa.RecordBatch.from_arrays([cut["row"], *map(pa.array, sums.T)], ["row", "best", "links"])
 
-        found = described.select("row", "a", "b").mapInArrow(add, "row long, best long, links long")
+        found = described.mapInArrow(add, "row long, best long, links long")
     return found.groupBy("row").agg(F.sum("best").alias("n_best"), F.sum("links").alias("count_sum"))
 
 
@@ -395,7 +411,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, ran
         rows.join(_link_sums(described, pairs, broadcast), "row", "left")
         .fillna(0, [*COUNTS, "n_best", "count_sum"]).fillna("", ["groups_sha256"])
         .select("doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256")
-        for rows, described in ((texts.drop("a", "b"), texts), (long, parts))])
+        for rows, described in ((texts.drop("links"), texts), (long, parts))])
 
 
 def document_token_alignment(spark: SparkSession, sf_dir: str, byte_tokenizer: str | None = None,
