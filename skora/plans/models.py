@@ -105,6 +105,17 @@ def hyperparameter_sweep(spark: SparkSession, root: str, k: int = 2, seed: int =
     return models.sweep(emb, folds, grid, num_classes=NUM_CLASSES)
 
 
+def halving_sweep(spark: SparkSession, root: str, fraction: float = 0.2, seed: int = 42, max_iter: int = 32) -> DataFrame:
+    """Search a grid of head settings on a stratified hold-out, stopping weak
+    settings early."""
+    emb = _embeddings(spark, root)
+    split = splits.stratified_holdout(emb, fraction, seed).select("sample_id", "split")
+    rows = emb.join(split, "sample_id")
+    grid = {"regParam": [1e-4, 1e-3, 1e-2, 1e-1], "elasticNetParam": [0.0, 0.5]}
+    return models.halving_sweep(rows.where("split = 'train'"), rows.where("split = 'valid'"), grid, max_iter=max_iter,
+                                num_classes=NUM_CLASSES)
+
+
 def calibration_table(spark: SparkSession, root: str, bins: int = 10, fraction: float = 0.2, seed: int = 42,
                       path: str | None = None) -> DataFrame:
     """How well the linear head's confidence matches its held-out accuracy:

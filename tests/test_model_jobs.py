@@ -144,3 +144,15 @@ def test_scores_of_a_known_model_loaded_once_per_worker(spark, tmp_path):
         x = pixels.to_tensor(images[r.sample_id], (224, 224))
         assert r.model_id == 5 and r.scores == pytest.approx([x.mean(), x[0].max()], abs=1e-5)
     assert all(log.read_text() == "x" for log in tmp_path.iterdir())
+
+
+def test_halving_finds_the_best_setting_with_fewer_passes(spark):
+    rng = np.random.default_rng(9)
+    centres = rng.normal(size=(4, 6))
+    rows = [(int(c), (centres[c] + rng.normal(size=6) * 0.5).tolist()) for c in rng.integers(0, 4, 600)]
+    train, valid = (spark.createDataFrame(part, "target int, embedding array<float>") for part in (rows[:400], rows[400:]))
+    grid = {"regParam": [1e-4, 0.3, 1.0, 3.0]}
+    found = models.halving_sweep(train, valid, grid, max_iter=16, num_classes=4).orderBy("rank").collect()
+    assert [(r.regParam, r.passes) for r in found][:2] == [(1e-4, 16), (0.3, 8)]
+    assert len(found) == 4 and {r.passes for r in found[2:]} == {4}
+    assert found[0].log_loss < found[1].log_loss
