@@ -129,6 +129,36 @@ def is_image_name(path_col: str = "path"):
     return F.col(path_col).rlike(pattern)
 
 
+def _coverage(size: int, factor: float) -> np.ndarray:
+    """How much of each old row lies in each new row; past the edge the last
+    old row repeats."""
+    edges = np.arange(max(1, round(size * factor)) + 1) / factor
+    inside = np.clip(np.minimum(edges[1:, None], np.arange(1, size + 1)) - np.maximum(edges[:-1, None], np.arange(size)), 0, None)
+    inside[:, -1] += np.clip(edges[1:] - np.maximum(edges[:-1], size), 0, None)
+    return inside * factor
+
+
+def scale(images: DataFrame, keep: list[str], factor: float) -> DataFrame:
+    """Decoded images scaled by one factor, each new pixel the mean of the area
+    that it covers. Sides are rounded, halves to the even number, and at least 1."""
+    schema = T.StructType([_field(images, c) for c in keep] + IMAGE_FIELDS)
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _chunks(batch, 256):
+                found = []
+                for i in range(part.num_rows):
+                    image = _image_of(part, i)
+                    rows, columns = (_coverage(side, factor) for side in image.shape[:2])
+                    found.append(np.rint(np.einsum("yi,xj,ijc->yxc", rows, columns, image, optimize=True)).astype(np.uint8))
+                yield _with_columns(part, keep, {
+                    "height": pa.array([x.shape[0] for x in found], pa.int32()),
+                    "width": pa.array([x.shape[1] for x in found], pa.int32()), "channels": pa.array([3] * len(found), pa.int32()),
+                    "data": pa.array([x.tobytes() for x in found], pa.binary())})
+
+    return images.select(*keep, "height", "width", "data").mapInArrow(kernel, schema)
+
+
 # -- model inputs -------------------------------------------------------------
 
 def _image_of(part: pa.RecordBatch, i: int) -> np.ndarray:

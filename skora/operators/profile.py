@@ -1,9 +1,8 @@
 """Table profiles, exact and approximate quantiles, histograms and kernel
 densities.
 
-Exact quantiles come from global positions over ``(group, value, tie)``:
-values are range-partitioned, so no task holds a whole group, and only the
-two order statistics around each quantile are joined back.
+What a task learns from its rows is small (counts of bins, sums over a grid), so
+these jobs read the table a few times and shuffle next to nothing.
 """
 
 from __future__ import annotations
@@ -17,32 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skora.operators.positions import with_group_rank
 from skora.operators.topk import top_k_per_group
 
 NUMERIC = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
 
-def exact_quantiles(long_df: DataFrame, group_cols: list[str], value_col: str, tie_col: str,
-                    quantiles: dict[str, float]) -> DataFrame:
-    """Linear-interpolation quantiles of ``value_col`` per group, over
-    non-null values: one column per entry of ``quantiles``."""
-    vals = long_df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).cast("double").alias("_v"),
-                                                                 F.col(tie_col).alias("_t"))
-    ranked = with_group_rank(vals, group_cols, ["_v", "_t"], "_r")
-    sizes = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    wanted = sizes.select(*group_cols, "_n", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("q"), F.lit(float(q)).alias("p")) for name, q in quantiles.items()])).alias("_q"))
-    pos = F.col("_q.p") * (F.col("_n") - 1)
-    wanted = wanted.select(*group_cols, F.col("_q.q").alias("_name"), F.floor(pos).cast("bigint").alias("_lo"),
-                           F.ceil(pos).cast("bigint").alias("_hi"), (pos - F.floor(pos)).alias("_frac"))
-    lo = ranked.select(*group_cols, F.col("_r").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = ranked.select(*group_cols, F.col("_r").alias("_hi"), F.col("_v").alias("_vhi"))
-    picked = wanted.join(lo, [*group_cols, "_lo"]).join(hi, [*group_cols, "_hi"])
-    value = F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
-    return picked.groupBy(*group_cols).pivot("_name", list(quantiles)).agg(F.first(value))
-
-
 def _sortable(values: np.ndarray) -> np.ndarray:
     """Integers in the order of the doubles, NaN last."""
     bits = (values + 0.0).view(np.int64)  # minus zero equals zero

@@ -321,6 +321,13 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
         .select("sample_id", "target", "path", F.col("status").alias("reason"))
 
 
+def shrink_images(spark: SparkSession, root: str, factor: float = 0.5) -> DataFrame:
+    """The decodable labelled images scaled by one factor, for a smaller image
+    store. Pixels exist only in the task that decodes and scales them."""
+    decoded = _decoded(spark, root).where(F.col("status") == "ok")
+    return ops.scale(decoded, ["sample_id", "target"], factor)
+
+
 def preprocess_images(spark: SparkSession, root: str) -> DataFrame:
     """224x224 normalised model-input tensors of the decodable labelled images."""
     return ops.preprocess(decode_images(spark, root), ["sample_id", "target"])

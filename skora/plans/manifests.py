@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skora.functions.keys import seeded_hash
+from skora.functions.keys import slash_path
 from skora.operators import profile
 from skora.operators.topk import page as top_k_page
 from skora.session import output_dir
@@ -95,10 +96,13 @@ def ingest_test_manifest(spark: SparkSession, root: str, path: str | None = None
     return spark.read.parquet(path).where(F.col("status") == "ok").select("image_path", "ID")
 
 
-def select_samples(spark: SparkSession, root: str, targets: tuple[int, ...] = (0, 137, 499)) -> DataFrame:
-    """Rows of the chosen classes, repeats kept."""
-    return read_table(spark, root, "sketch_train").where(F.col("target").isin(list(targets))) \
-        .select("sample_id", "image_path", "target")
+def select_samples(spark: SparkSession, root: str, targets: tuple[int, ...] = (0, 137, 499), path: str | None = None,
+                   columns: tuple[str, ...] = ("sample_id", "image_path", "target")) -> DataFrame:
+    """The chosen columns of the rows of some classes, or of one image if
+    ``path`` is given; either slash separates folders. Repeats are kept."""
+    rows = read_table(spark, root, "sketch_train")
+    chosen = F.col("target").isin(list(targets)) if path is None else slash_path("image_path") == path.replace("\\", "/")
+    return rows.where(chosen).select(*columns)
 
 
 def first_classes(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
