@@ -186,6 +186,15 @@ def scan_results(spark: SparkSession, root: str) -> DataFrame:
     return oof.unionByName(sub)
 
 
+def result_file_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per class of every run, counted over the result files under
+    ``folder``: ``kind`` 'train' for files that name classes, 'test' for
+    submissions. Logs are left out; column order and further columns don't matter."""
+    rows = sinks.read_result_tree(spark, folder, train_column="class_name")
+    target = F.when(F.col("kind") == "train", F.col("target")).otherwise(F.col("pred"))
+    return rows.groupBy(F.col("run").alias("run_id"), "kind", target.alias("target")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def write_validation(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write held-out predictions as CSV, one folder per run and fold, and
     return what was written, read back from the folders."""

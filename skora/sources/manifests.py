@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skora.functions.keys import first_digits_id, slash_path
+from skora.sources.csv_files import read_by_header
 from skora.tables import SCHEMAS
 
 CSV_SCHEMAS = {
@@ -30,6 +31,17 @@ def read_manifest(spark: SparkSession, path: str, kind: str = "labelled") -> Dat
                          else F.lit(None).cast(f.dataType)).alias(f.name) for f in CSV_SCHEMAS[kind].fields])
 
 
+def import_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """All labelled manifests under ``folder`` in one table, plain ones (class
+    name, path and target) and hierarchical ones (with two coarser labels).
+
+    Columns are matched by name. Texts stay as they are, with spaces, quotes and
+    line breaks; the coarse labels of a plain manifest are null.
+    """
+    fields = {"class_name": "string", "image_path": "string", "target": "int", "large_label": "int", "small_label": "int"}
+    return read_by_header(spark, folder, fields, multi_line=True).select(*fields)
+
+
 def clean_train_manifest(raw: DataFrame, num_classes: int = 500) -> DataFrame:
     """Validate and normalise a labelled manifest.
 

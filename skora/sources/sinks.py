@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# text columns keep their leading and trailing spaces in CSV
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+from skora.sources.csv_files import CSV_OPTIONS, read_by_header, unescaped
 
 SUBMISSION_SCHEMA = T.StructType([
     T.StructField("ID", T.LongType()),
@@ -69,44 +68,27 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-#: most columns that a result file may have
-RESULT_COLUMNS = 64
-
-
-def read_result_tree(spark: SparkSession, folder: str) -> DataFrame:
+def read_result_tree(spark: SparkSession, folder: str, train_column: str = "pred") -> DataFrame:
     """Every result CSV under ``folder``, recursively, as one table:
     ``kind, run, fold, class_name, image_path, target, pred, ID, file``.
 
-    Each file's header is its first line (the line with the smallest row id
-    in the file's first block), and columns are matched by name; what a file
-    lacks is null. Files whose header has an ``epoch`` column are training
-    logs and are skipped. Files with a ``pred`` column are held-out rows
-    ('train'), all others submissions ('test'), whose ``target`` is the
-    prediction. ``run`` is the ``run_id=`` folder of the path when there is
-    one, else the folder holding the file; ``fold`` the ``fold=`` folder.
+    Columns are matched by name; what a file lacks is null. Files with an
+    ``epoch`` column are training logs and are skipped. Files with a column
+    ``train_column`` are held-out rows ('train'), all others submissions
+    ('test'), whose ``target`` is the prediction. ``run`` is the ``run_id=``
+    folder of the path when there is one, else the folder holding the file;
+    ``fold`` the ``fold=`` folder.
     """
-    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(folder)
-             .select("value", F.col("_metadata.file_path").alias("file"),
-                     F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_row")))
-    headers = lines.where(F.col("_start") == 0).groupBy("file").agg(F.min_by("value", "_row").alias("_header"))
-    names = F.transform(F.split("_header", ","), lambda name: F.trim(name))
-    headers = headers.withColumn("_names", names).where(~F.array_contains("_names", "epoch"))
-    tagged = lines.join(headers, "file").where(F.col("value") != F.col("_header"))
-    schema = ", ".join(f"c{i} string" for i in range(RESULT_COLUMNS))
-    tagged = tagged.withColumn("_parsed", F.from_csv("value", schema)).withColumn(
-        "_values", F.array(*[F.col("_parsed")[f"c{i}"] for i in range(RESULT_COLUMNS)]))
-
-    def value(name: str, kind: str = "string"):
-        return F.get("_values", F.nullif(F.array_position("_names", name), F.lit(0)).cast("int") - 1).try_cast(kind)
-
+    rows = read_by_header(spark, folder, {"class_name": "string", "image_path": "string", "target": "int", "pred": "int",
+                                          "ID": "bigint"}).where(~F.array_contains("header", "epoch"))
     run_folder = F.regexp_extract("file", r"/run_id=([^/]+)/", 1)
     parent = F.regexp_extract("file", r"/([^/]+)/[^/]+$", 1)
     fold = F.regexp_extract("file", r"/fold=(-?\d+)/", 1)
-    is_test = ~F.array_contains("_names", "pred")
-    return tagged.select(
+    is_test = ~F.array_contains("header", train_column)
+    return rows.select(
         F.when(is_test, "test").otherwise("train").alias("kind"),
-        F.when(run_folder != "", run_folder).otherwise(parent).alias("run"),
-        F.when(fold != "", fold.cast("int")).alias("fold"), value("class_name").alias("class_name"),
-        value("image_path").alias("image_path"), F.when(~is_test, value("target", "int")).alias("target"),
-        F.when(is_test, value("target", "int")).otherwise(value("pred", "int")).alias("pred"),
-        value("ID", "bigint").alias("ID"), "file")
+        # Spark escapes the values in its folder names, and paths are escaped once more
+        F.when(run_folder != "", unescaped(unescaped(run_folder))).otherwise(unescaped(parent)).alias("run"),
+        F.when(fold != "", fold.cast("int")).alias("fold"), "class_name", "image_path",
+        F.when(~is_test, F.col("target")).alias("target"), F.when(is_test, F.col("target")).otherwise(F.col("pred")).alias("pred"),
+        "ID", "file")
