@@ -159,6 +159,54 @@ def scale(images: DataFrame, keep: list[str], factor: float) -> DataFrame:
     return images.select(*keep, "height", "width", "data").mapInArrow(kernel, schema)
 
 
+def _reshaped(images: DataFrame, keep: list[str], change: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Decoded images after ``change``, with their new sizes."""
+    schema = T.StructType([_field(images, c) for c in keep] + IMAGE_FIELDS)
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _chunks(batch, 128):
+                found = [change(_image_of(part, i)) for i in range(part.num_rows)]
+                yield _with_columns(part, keep, {
+                    "height": pa.array([x.shape[0] for x in found], pa.int32()),
+                    "width": pa.array([x.shape[1] for x in found], pa.int32()), "channels": pa.array([3] * len(found), pa.int32()),
+                    "data": pa.array([x.tobytes() for x in found], pa.binary())})
+
+    return images.select(*keep, "height", "width", "data").mapInArrow(kernel, schema)
+
+
+def resize(images: DataFrame, keep: list[str], size: tuple[int, int]) -> DataFrame:
+    """Decoded images resized to (height, width) whatever their proportions."""
+    return _reshaped(images, keep, lambda img: np.clip(np.rint(pixels.resize_bilinear(img, *size)), 0, 255).astype(np.uint8))
+
+
+def equalize(images: DataFrame, keep: list[str]) -> DataFrame:
+    """Decoded images with their local contrast evened out (CLAHE on the lightness)."""
+    return _reshaped(images, keep, pixels.equalize_lightness)
+
+
+def colour_grid(df: DataFrame, content_col: str = "content", cells: int = 8) -> DataFrame:
+    """Add ``grid``: the mean red, green and blue (0 to 1) of ``cells`` by
+    ``cells`` equal fields of the image, row by row. It is null for bytes that are
+    no image. The content column is dropped."""
+    keep = [c for c in df.columns if c != content_col]
+    schema = T.StructType([_field(df, c) for c in keep] + [T.StructField("grid", T.ArrayType(T.FloatType()))])
+
+    def means(blob: bytes | None) -> np.ndarray | None:
+        image = decode_png(blob)
+        if image is None:
+            return None
+        rows, columns = (_coverage(side, cells / side) for side in image.shape[:2])
+        return np.einsum("yi,xj,ijc->yxc", rows, columns, image, optimize=True) / 255
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _chunks(batch, 256):
+                yield _with_columns(part, keep, {"grid": _float_lists([means(blob) for blob in part[content_col].to_pylist()])})
+
+    return df.mapInArrow(kernel, schema)
+
+
 # -- model inputs -------------------------------------------------------------
 
 def _image_of(part: pa.RecordBatch, i: int) -> np.ndarray:
@@ -351,14 +399,20 @@ def augment(images: DataFrame, id_col: str, copies: int = 2, seed: int = 42,
 
 
 def _pair_images(pairs: DataFrame, images: DataFrame, id_col: str) -> DataFrame:
-    img = images.select(id_col, "height", "width", "data")
-    a = img.select(F.col(id_col).alias("anchor_id"), F.col("height").alias("h_a"), F.col("width").alias("w_a"),
-                   F.col("data").alias("d_a"))
-    b = img.select(F.col(id_col).alias("partner_id"), F.col("height").alias("h_b"), F.col("width").alias("w_b"),
-                   F.col("data").alias("d_b"))
+    """The pairs with the compressed files of both sides, ``content_a`` and ``content_b``."""
+    a, b = [images.select(F.col(id_col).alias(key), F.col("content").alias(name))
+            for key, name in (("anchor_id", "content_a"), ("partner_id", "content_b"))]
     return pairs.join(a, "anchor_id").join(b, "partner_id")
 
 
+def _tensor_pairs(part: pa.RecordBatch, size: tuple[int, int]) -> tuple[pa.RecordBatch, list[tuple[np.ndarray, np.ndarray]]]:
+    """The rows whose two images can be read, and the model inputs of these."""
+    images = [[decode_png(blob) for blob in part[name].to_pylist()] for name in ("content_a", "content_b")]
+    good = [a is not None and b is not None for a, b in zip(*images)]
+    pairs = [(pixels.to_tensor(a, size), pixels.to_tensor(b, size)) for a, b, ok in zip(*images, good) if ok]
+    return part.filter(pa.array(good, pa.bool_())), pairs
+
+
 def cutmix_box(lam, cx, cy, width: int, height: int) -> dict:
     """Box bounds of a CutMix cut: half sizes ``W*sqrt(1-lam)/2`` and
     ``H*sqrt(1-lam)/2`` around the centre, clipped to the image and rounded
@@ -374,7 +428,9 @@ def cutmix_box(lam, cx, cy, width: int, height: int) -> dict:
 
 def cutmix(pairs: DataFrame, images: DataFrame, id_col: str, alpha: float = 0.9, seed: int = 42,
            size: tuple[int, int] = (224, 224)) -> DataFrame:
-    """Paste a box of the partner's model input into the anchor's.
+    """Paste a box of the partner's model input into the anchor's. ``images``
+    holds compressed files (``id_col, content``), read after the join; pairs
+    with a file that is no image are left out.
 
     ``lambda ~ U(0.1, alpha)`` and a uniform pixel centre are drawn per
     anchor; lambda is reported uncorrected beside the true kept ``area``.
@@ -396,12 +452,9 @@ def cutmix(pairs: DataFrame, images: DataFrame, id_col: str, alpha: float = 0.9,
     def kernel(batches):
         for batch in batches:
             for part in _chunks(batch):
-                cols = part.to_pydict()
+                part, tensors = _tensor_pairs(part, size)
                 out = []
-                for i in range(part.num_rows):
-                    a = pixels.to_tensor(pixels.from_bytes(cols["d_a"][i], cols["h_a"][i], cols["w_a"][i]), size)
-                    b = pixels.to_tensor(pixels.from_bytes(cols["d_b"][i], cols["h_b"][i], cols["w_b"][i]), size)
-                    y0, y1, x0, x1 = cols["y0"][i], cols["y1"][i], cols["x0"][i], cols["x1"][i]
+                for (a, b), y0, y1, x0, x1 in zip(tensors, *(part[c].to_pylist() for c in ("y0", "y1", "x0", "x1"))):
                     a[:, y0:y1, x0:x1] = b[:, y0:y1, x0:x1]
                     out.append(a)
                 yield _with_columns(part, keep, {"tensor": _float_lists(out)})
@@ -412,7 +465,7 @@ def cutmix(pairs: DataFrame, images: DataFrame, id_col: str, alpha: float = 0.9,
 def mixup(pairs: DataFrame, images: DataFrame, id_col: str, num_classes: int = 500, alpha: float = 0.8,
           seed: int = 42, size: tuple[int, int] = (224, 224)) -> DataFrame:
     """Blend anchor and partner model inputs and labels by
-    ``lambda = clip(Beta(alpha, alpha), 0.5, 0.6)``."""
+    ``lambda = clip(Beta(alpha, alpha), 0.5, 0.6)``; ``images`` as in :func:`cutmix`."""
     drawn = pairs.select("anchor_id", "partner_id", "target_a", "target_b",
                          uniform(seed, "mixup_lambda", "anchor_id").alias("_u"))
     joined = _pair_images(drawn, images, id_col)
@@ -425,17 +478,14 @@ def mixup(pairs: DataFrame, images: DataFrame, id_col: str, num_classes: int = 5
     def kernel(batches):
         for batch in batches:
             for part in _chunks(batch):
-                cols = part.to_pydict()
-                lams = pixels.clipped_beta(np.asarray(cols["_u"], dtype=np.float64), alpha)
+                part, pairs = _tensor_pairs(part, size)
+                lams = pixels.clipped_beta(part["_u"].to_numpy(), alpha)
                 tensors, labels = [], []
-                for i in range(part.num_rows):
-                    lam = float(lams[i])
-                    a = pixels.to_tensor(pixels.from_bytes(cols["d_a"][i], cols["h_a"][i], cols["w_a"][i]), size)
-                    b = pixels.to_tensor(pixels.from_bytes(cols["d_b"][i], cols["h_b"][i], cols["w_b"][i]), size)
+                for (a, b), lam, first, second in zip(pairs, lams.tolist(), part["target_a"].to_pylist(), part["target_b"].to_pylist()):
                     tensors.append((lam * a + (1.0 - lam) * b).astype(np.float32))
                     label = np.zeros(num_classes)
-                    label[cols["target_a"][i]] += lam
-                    label[cols["target_b"][i]] += 1.0 - lam
+                    label[first] += lam
+                    label[second] += 1.0 - lam
                     labels.append(label)
                 yield _with_columns(part, keep, {
                     "lambda": pa.array(lams, pa.float64()), "tensor": _float_lists(tensors),

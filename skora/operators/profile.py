@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skora.operators.topk import top_k_per_group
+from skora.session import cut_lineage
 
 NUMERIC = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
@@ -236,3 +237,31 @@ def rank_by(df: DataFrame, col: str, name: str, tie: str) -> DataFrame:
     """1-based rank by ``col`` descending, ``tie`` ascending, over a table of
     one row per class."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(F.desc(col), F.asc(tie))).cast("int"))
+
+
+def distribution_gaps(values: DataFrame, group_col: str, side_col: str, value_col: str = "value") -> DataFrame:
+    """How far the values of two sides lie apart, per group: ``n_a, n_b, mean_a,
+    mean_b`` for the rows whose ``side_col`` is true and false, and ``max_gap``, the
+    largest difference over all x between the shares of each side that are at
+    most x (0 for equal distributions, 1 for ranges that do not touch). The mean of
+    an empty side is null, and so is the gap.
+
+    Counts per value are range-partitioned, and each partition adds up its own
+    part of the curves, so a group of any size is spread over the tasks.
+    """
+    a, value = F.col(side_col), F.col(value_col)
+    rows = values.where(value.isNotNull() & a.isNotNull())
+    counts = cut_lineage(rows.groupBy(group_col, value_col).agg(F.count_if(a).alias("_a"), F.count_if(~a).alias("_b"))
+                         .repartitionByRange(group_col, value_col).withColumn("_part", F.spark_partition_id()))
+    parts = counts.groupBy(group_col, "_part").agg(*[F.sum(c).alias(f"{c}_sum") for c in ("_a", "_b")])
+    whole = Window.partitionBy(group_col)
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(group_col, "_part", *[F.coalesce(F.sum(f"{c}_sum").over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("_a", "_b")],
+                         *[F.sum(f"{c}_sum").over(whole).alias(f"{c}_all") for c in ("_a", "_b")])
+    within = Window.partitionBy(group_col, "_part").orderBy(value_col)
+    curves = counts.select("*", *[F.sum(c).over(within).alias(f"{c}_here") for c in ("_a", "_b")]).join(parts, [group_col, "_part"])
+    share_a, share_b = [(F.col(f"{c}_before") + F.col(f"{c}_here")) / F.nullif(F.col(f"{c}_all"), F.lit(0)) for c in ("_a", "_b")]
+    both = (F.sum("_a") > 0) & (F.sum("_b") > 0)
+    means = [F.when(F.sum(c) > 0, F.sum(value * F.col(c)) / F.nullif(F.sum(c), F.lit(0))).alias(name) for c, name in (("_a", "mean_a"), ("_b", "mean_b"))]
+    return curves.groupBy(group_col).agg(F.sum("_a").alias("n_a"), F.sum("_b").alias("n_b"), *means,
+                                         F.when(both, F.max(F.abs(share_a - share_b))).alias("max_gap"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from skora.functions.keys import slash_path
 from skora.functions.vectors import l2_norm, unit_vector
 from skora.operators import dedup, evaluate, splits
+from skora.operators.nearest import nearest_rows
+from skora.plans.images import file_status
 from skora.session import cut_lineage, output_dir
 from skora.sources import sinks
 from skora.tables import read_table
@@ -118,6 +120,21 @@ SELECT target, before::BIGINT AS before, after::BIGINT AS after, (before - after
 FROM c
 """
 
+# the three labelled images most like each test image; a file listed twice counts once
+NEAREST_TRAINING_IMAGES_SQL = r"""
+WITH e AS (SELECT sample_id, any_value(target) AS target, any_value(embedding)::DOUBLE[] AS v FROM sketch_embeddings GROUP BY sample_id),
+i AS (SELECT e.*, replace(m.image_path, '\', '/') AS train_path FROM e LEFT JOIN sketch_train m USING (sample_id)),
+b AS (SELECT * FROM i
+      QUALIFY train_path IS NULL OR row_number() OVER (PARTITION BY train_path ORDER BY sample_id) = 1),
+t AS (SELECT image_path, any_value(embedding)::DOUBLE[] AS v FROM test_embeddings GROUP BY image_path),
+s AS (SELECT t.image_path, b.sample_id, b.train_path, b.target,
+             CASE WHEN list_dot_product(t.v, t.v) = 0 OR list_dot_product(b.v, b.v) = 0 THEN 0
+                  ELSE list_cosine_similarity(t.v, b.v) END AS similarity FROM t, b)
+SELECT image_path, (row_number() OVER (PARTITION BY image_path ORDER BY similarity DESC, sample_id))::INT AS rank,
+       sample_id, train_path, target, similarity
+FROM s QUALIFY rank <= 3
+"""
+
 
 def with_paths(pairs: DataFrame, manifest: DataFrame) -> DataFrame:
     """Attach both sides' manifest paths (``/`` separators, null if absent)."""
@@ -227,6 +244,45 @@ def survivor_class_shift(spark: SparkSession, root: str, threshold: float = 0.97
         (F.col("after") / F.sum("after").over(whole)).alias("share_after"))
 
 
+def nearest_training_images(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """For every test image the ``k`` labelled images most like it, to review
+    predictions and to find test images that copy training images.
+
+    An image listed under several ids counts once, by its smallest id with an
+    embedding.
+    """
+    paths = read_table(spark, root, "sketch_train").groupBy("sample_id").agg(F.min(slash_path("image_path")).alias("train_path"))
+    listed = dedup.distinct_embeddings(read_table(spark, root, "sketch_embeddings")).join(paths, "sample_id", "left")
+    again = Window.partitionBy("train_path", F.when(F.col("train_path").isNull(), F.col("sample_id")))
+    images = cut_lineage(listed.withColumn("_first", F.min("sample_id").over(again)).where("sample_id = _first").drop("_first"))
+    queries = dedup.distinct_embeddings(read_table(spark, root, "test_embeddings"), "image_path")
+    found = nearest_rows(queries, images, "image_path", "sample_id", k=k)
+    return found.join(images.select("sample_id", "train_path", "target"), "sample_id") \
+        .select("image_path", "rank", "sample_id", "train_path", "target", "similarity")
+
+
+def prepare_training_set(spark: SparkSession, root: str, threshold: float = 0.97, fraction: float = 0.2, seed: int = 42,
+                         path: str | None = None) -> DataFrame:
+    """From the raw manifest and its image files to a clean, split training list.
+
+    Every labelled row gets a ``status``: 'missing' or 'undecodable' by its file,
+    'duplicate' for a later copy of a readable row with the same label, else
+    'kept'. Kept rows get a ``split``, 'train' or 'valid'. Written as one table with
+    a folder for each list: ``list=train``, ``list=valid`` and ``list=left_out``.
+    """
+    out = path or output_dir(spark, "training-set")
+    files = cut_lineage(file_status(spark, root))
+    readable = files.where(F.col("status") == "ok").select("sample_id")
+    vectors = read_table(spark, root, "sketch_embeddings").join(readable, "sample_id", "left_semi")
+    copies = dedup.same_label_pairs(vectors, threshold).select(F.col("id_b").alias("sample_id"), F.lit("duplicate").alias("_copy")).distinct()
+    judged = cut_lineage(files.join(copies, "sample_id", "left").select(
+        "sample_id", "target", F.when(F.col("status") != "ok", F.col("status")).otherwise(F.coalesce("_copy", F.lit("kept"))).alias("status")))
+    sides = splits.stratified_holdout(judged.where(F.col("status") == "kept"), fraction, seed).select("sample_id", "split")
+    rows = judged.join(sides, "sample_id", "left")
+    sinks.write_table(rows.withColumn("list", F.coalesce("split", F.lit("left_out"))), out, ["list"])
+    return spark.read.parquet(out).select("sample_id", "target", "status", "split")
+
+
 def split_leakage(spark: SparkSession, root: str, threshold: float = 0.97, fraction: float = 0.2,
                   seed: int = 42) -> DataFrame:
     """Near-identical pairs whose two rows a plain stratified hold-out (made

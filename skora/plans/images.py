@@ -277,15 +277,13 @@ def extreme_samples(spark: SparkSession, root: str) -> DataFrame:
         .unionByName(top("widest", [F.desc("img_aspect_ratio"), F.asc("path")], 1))
 
 
-def _decoded(spark: SparkSession, root: str) -> DataFrame:
-    """Manifest rows joined to their files and decoded; ``status`` is 'ok',
-    'missing' or 'undecodable'.
+def labelled_files(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest rows beside the compressed bytes of their files; ``path`` is null
+    when the file is missing.
 
     Each manifest row names its store path (root, ``train/``, the path with
     ``/`` separators); store paths are unique, so one outer equi-join on the
-    path fetches the bytes with no de-duplication step. The image bytes are
-    shuffled at most once (the store side is broadcast only while it is
-    small), and pixels are decoded after the join.
+    path fetches the bytes with no de-duplication step.
     """
     files = _files(spark, root)
     manifest = read_table(spark, root, "sketch_train").select("sample_id", "target", "image_path") \
@@ -293,10 +291,29 @@ def _decoded(spark: SparkSession, root: str) -> DataFrame:
         .select("sample_id", "target", F.concat(store_root_of(files), F.lit("train/"), slash_path("image_path"))
                 .alias("_path"))
     stored = files.select(F.col("path").alias("_path"), "path", "content")
-    joined = manifest.join(stored, "_path", "left")
-    decoded = ops.decode(joined.select("sample_id", "target", "path", "content"))
-    return decoded.withColumn("status", F.when(F.col("path").isNull(), "missing")
-                              .when(F.col("data").isNull(), "undecodable").otherwise("ok"))
+    return manifest.join(stored, "_path", "left").select("sample_id", "target", "path", "content")
+
+
+def read_status(seen: str) -> Column:
+    """Whether a file was found and read; ``seen`` is null for bytes that are no image."""
+    return F.when(F.col("path").isNull(), "missing").when(F.col(seen).isNull(), "undecodable").otherwise("ok").alias("status")
+
+
+def _decoded(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest rows with the pixels of their files; ``status`` is 'ok',
+    'missing' or 'undecodable'. Pixels are decoded after the join, so only
+    compressed bytes are shuffled."""
+    return ops.decode(labelled_files(spark, root)).select("*", read_status("data"))
+
+
+def _readable(spark: SparkSession, root: str) -> DataFrame:
+    """The decodable labelled images. Pixels exist only in the task that reads them."""
+    return _decoded(spark, root).where(F.col("status") == "ok")
+
+
+def file_status(spark: SparkSession, root: str) -> DataFrame:
+    """``sample_id, target, status`` of every labelled row, by its file."""
+    return ops.image_statistics(labelled_files(spark, root)).select("sample_id", "target", read_status("height"))
 
 
 def decode_images(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -322,31 +339,35 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 
 def shrink_images(spark: SparkSession, root: str, factor: float = 0.5) -> DataFrame:
-    """The decodable labelled images scaled by one factor, for a smaller image
-    store. Pixels exist only in the task that decodes and scales them."""
-    decoded = _decoded(spark, root).where(F.col("status") == "ok")
-    return ops.scale(decoded, ["sample_id", "target"], factor)
+    """The decodable labelled images scaled by one factor, for a smaller image store."""
+    return ops.scale(_readable(spark, root), ["sample_id", "target"], factor)
+
+
+def equalize_images(spark: SparkSession, root: str) -> DataFrame:
+    """The decodable labelled images with their local contrast evened out."""
+    return ops.equalize(_readable(spark, root), ["sample_id", "target"])
 
 
 def preprocess_images(spark: SparkSession, root: str) -> DataFrame:
     """224x224 normalised model-input tensors of the decodable labelled images."""
-    return ops.preprocess(decode_images(spark, root), ["sample_id", "target"])
+    return ops.preprocess(_readable(spark, root), ["sample_id", "target"])
 
 
 def pad_images(spark: SparkSession, root: str) -> DataFrame:
     """Square, white-padded, centred copies of the decodable labelled images."""
-    return ops.pad(decode_images(spark, root), ["sample_id"])
+    return ops.pad(_readable(spark, root), ["sample_id"])
 
 
 def augment_images(spark: SparkSession, root: str, copies: int = 2, seed: int = 42,
                    recipe: str = "torchvision") -> DataFrame:
     """Augmented copies of the training images (flips, rotation, jitter) by
     one of the fixed recipes."""
-    return ops.augment(decode_images(spark, root), "sample_id", copies, seed, recipe)
+    return ops.augment(_readable(spark, root), "sample_id", copies, seed, recipe)
 
 
 def _mix_inputs(spark: SparkSession, root: str):
-    return split_jobs.mix_pairs(spark, root), decode_images(spark, root)
+    """The pairs, and the compressed files that their images are read from."""
+    return split_jobs.mix_pairs(spark, root), labelled_files(spark, root).where(F.col("content").isNotNull())
 
 
 def cutmix_images(spark: SparkSession, root: str, alpha: float = 0.9, seed: int = 42) -> DataFrame:
@@ -363,8 +384,8 @@ def mixup_images(spark: SparkSession, root: str, alpha: float = 0.8, seed: int =
 
 def class_contact_sheets(spark: SparkSession, root: str, columns: int = 5, per_sheet: int = 100) -> DataFrame:
     """Thumbnail montages per class, split into bounded sheets."""
-    images = decode_images(spark, root)
-    ranked = with_group_rank(images, ["target"], ["sample_id"], "_slot")
+    thumbnails = ops.resize(_readable(spark, root), ["sample_id", "target"], (32, 32))
+    ranked = with_group_rank(thumbnails, ["target"], ["sample_id"], "_slot")
     return ops.contact_sheets(ranked, "_slot", "target", columns, per_sheet)
 
 
@@ -391,23 +412,21 @@ def image_store_audit(spark: SparkSession, root: str, root_folder: str | None =
     unlisted = in_store.select("path").join(named, "path", "left_anti") \
         .select(F.lit("unlisted").alias("problem"), "path", F.lit(0).cast("bigint").alias("n"))
     present = named.join(in_store, "path")
-    checked = ops.decode(present.select("path", "n", "content"))
-    unreadable = checked.where(F.col("data").isNull()).select(F.lit("unreadable").alias("problem"), "path", "n")
+    checked = ops.image_statistics(present.select("path", "n", "content"))
+    unreadable = checked.where(F.col("height").isNull()).select(F.lit("unreadable").alias("problem"), "path", "n")
     relisted = named.where((F.col("_dir") == "train/") & (F.col("_ids") > 1)) \
         .select(F.lit("relisted").alias("problem"), "path", "n")
     return missing.unionByName(unlisted).unionByName(unreadable).unionByName(relisted)
 
 
-def _decoded_test(spark: SparkSession, root: str) -> DataFrame:
-    """Test manifest paths joined to their store files (under ``test/``)
-    and decoded, as in :func:`_decoded`."""
+def test_files(spark: SparkSession, root: str) -> DataFrame:
+    """Test manifest paths beside the compressed bytes of their files (under
+    ``test/``), as in :func:`labelled_files`."""
     files = _files(spark, root)
     manifest = read_table(spark, root, "sketch_test").select("image_path").where(F.col("image_path").isNotNull()) \
         .distinct().withColumn("_path", F.concat(store_root_of(files), F.lit("test/"), F.col("image_path")))
     stored = files.select(F.col("path").alias("_path"), "path", "content")
-    decoded = ops.decode(manifest.join(stored, "_path", "left").drop("_path"))
-    return decoded.withColumn("status", F.when(F.col("path").isNull(), "missing")
-                              .when(F.col("data").isNull(), "undecodable").otherwise("ok"))
+    return manifest.join(stored, "_path", "left").drop("_path")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -429,17 +448,17 @@ def embed_images(spark: SparkSession, root: str, model, path: str | None = None,
     out = path or output_dir(spark, "embeddings")
     images_path = f"{out}/_images"
     if not path_exists(spark, f"{images_path}/_SUCCESS"):
-        # staged by status and bucket, so each bucket's job reads only its own folders
-        staged = _decoded(spark, root).withColumn("bucket", F.pmod(seeded_hash(0, "embed", "sample_id"),
-                                                                   F.lit(buckets)).cast("int"))
-        sinks.write_table(staged, images_path, ["status", "bucket"])
-    staged = spark.read.parquet(images_path).where(F.col("status") == "ok")
+        # compressed files staged by bucket, so each bucket's job reads only its own folder
+        staged = labelled_files(spark, root).where(F.col("content").isNotNull()).withColumn(
+            "bucket", F.pmod(seeded_hash(0, "embed", "sample_id"), F.lit(buckets)).cast("int"))
+        sinks.write_table(staged, images_path, ["bucket"])
+    staged = spark.read.parquet(images_path)
     for bucket in range(buckets):
         target = f"{out}/table/bucket={bucket}"
         if path_exists(spark, f"{target}/_SUCCESS"):
             continue
-        part = staged.where(F.col("bucket") == bucket) \
-            .select("sample_id", "target", "height", "width", "channels", "data")
+        part = ops.decode(staged.where(F.col("bucket") == bucket).select("sample_id", "target", "content")) \
+            .where(F.col("data").isNotNull())
         embedded = ops.apply_model(part, ["sample_id", "target"], model, "embedding", T.ArrayType(T.FloatType()),
                                    batch_size)
         sinks.write_table(embedded, target)
@@ -452,7 +471,7 @@ def score_models(spark: SparkSession, root: str, models: dict, path: str | None
     undecodable and missing images are written to a quarantine. Each batch
     is decoded and preprocessed once for all models."""
     out = path or output_dir(spark, "scores")
-    sinks.write_table(_decoded_test(spark, root), f"{out}/_images", ["status"])
+    sinks.write_table(ops.decode(test_files(spark, root)).select("*", read_status("data")), f"{out}/_images", ["status"])
     decoded = spark.read.parquet(f"{out}/_images")
     images = decoded.where(F.col("status") == "ok")
     scored = run_models(images, ["image_path"], models, "scores", batch_size)
@@ -460,6 +479,25 @@ def score_models(spark: SparkSession, root: str, models: dict, path: str | None
     return spark.read.parquet(f"{out}/table").select("model_id", "image_path", "scores")
 
 
+def train_test_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Size, shape and colour of training and test images side by side: rows and
+    mean on each side, and the largest gap between the two distributions."""
+    files = _files(spark, root)
+    base = store_root_of(files)
+    sides = files.select("path", "content", F.col("length").cast("double").alias("length"), F.when(
+        F.startswith("path", F.concat(base, F.lit("train/"))), True).when(
+        F.startswith("path", F.concat(base, F.lit("test/"))), False).alias("is_train")).where(F.col("is_train").isNotNull())
+    seen = ops.image_statistics(sides).where(F.col("height").isNotNull()) \
+        .withColumn("img_aspect_ratio", F.col("width") / F.col("height"))
+    names = ["height", "width", "img_aspect_ratio", "mean_red", "mean_green", "mean_blue", "length"]
+    values = seen.select("is_train", F.explode(F.create_map(*[x for name in names for x in (F.lit(name), F.col(name).cast("double"))]))
+                         .alias("statistic", "value"))
+    every = spark.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("statistic"))
+    return every.join(profile.distribution_gaps(values, "statistic", "is_train"), "statistic", "left").select(
+        "statistic", F.coalesce("n_a", F.lit(0)).alias("n_train"), F.coalesce("n_b", F.lit(0)).alias("n_test"),
+        F.col("mean_a").alias("mean_train"), F.col("mean_b").alias("mean_test"), "max_gap")
+
+
 def misclassified_images(spark: SparkSession, root: str) -> DataFrame:
     """Decoded images of held-out misses (``run_id, image_path, target,
     pred`` beside the pixels); the filter runs before any decoding."""

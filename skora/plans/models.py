@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skora.functions.keys import first_digits_id
-from skora.operators import evaluate, models, splits
-from skora.session import output_dir
+from skora.functions.keys import first_digits_id, seeded_hash
+from skora.operators import dedup, evaluate, models, splits
+from skora.operators.lookup import spread_lookup
+from skora.operators.positions import with_group_rank
+from skora.session import cut_lineage, output_dir
 from skora.sources import sinks
 from skora.tables import read_table
 
@@ -125,3 +127,60 @@ def calibration_table(spark: SparkSession, root: str, bins: int = 10, fraction:
     holdout_train_predict(spark, root, fraction, seed, out)
     held = spark.read.parquet(f"{out}/valid_predictions")
     return evaluate.calibration(held, "max_prob", bins)
+
+
+def curation_effect(spark: SparkSession, root: str, threshold: float = 0.97, fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Whether removing near-duplicates helps: one head fitted on the curated
+    training rows, one on these and the removed copies, both compared on the same
+    held-out rows. Copies of held-out rows are left out of both."""
+    emb = _embeddings(spark, root)
+    pairs = cut_lineage(dedup.similar_pairs(emb, threshold).select("id_a", "id_b", "target_a", "target_b"))
+    removed = pairs.where("target_a = target_b").select(F.col("id_b").alias("sample_id")).distinct()
+    sides = cut_lineage(splits.protect_rare_classes(emb.join(removed, "sample_id", "left_anti"), fraction, seed).select("sample_id", "split"))
+    held_out = sides.where("split = 'valid'").select("sample_id")
+    near = [pairs.join(held_out.withColumnRenamed("sample_id", a), a, "left_semi").select(F.col(b).alias("sample_id"))
+            for a, b in (("id_a", "id_b"), ("id_b", "id_a"))]
+    copies = removed.join(near[0].union(near[1]).distinct(), "sample_id", "left_anti")
+    data = emb.join(sides.union(copies.withColumn("split", F.lit("copy"))), "sample_id").cache()
+    out = output_dir(spark, "curation-effect")
+    try:
+        for name, used in (("curated", ["train"]), ("full", ["train", "copy"])):
+            rows = data.where(F.col("split").isin(used))
+            scored = models.score(models.fit_linear_head(rows, num_classes=NUM_CLASSES), data.where("split = 'valid'"))
+            sinks.write_table(scored.select("target", "pred", F.lit(rows.count()).alias("n_train")), f"{out}/training_set={name}")
+    finally:
+        data.unpersist()
+    scored = spark.read.parquet(out)
+    right = scored.groupBy("training_set", "n_train").agg(
+        F.count(F.lit(1)).alias("n_valid"), F.avg((F.col("target") == F.col("pred")).cast("int")).alias("accuracy"))
+    return right.join(evaluate.macro_f1(scored, ["training_set"]), "training_set") \
+        .select("training_set", "n_train", "n_valid", "accuracy", "macro_f1")
+
+
+def learning_curve(spark: SparkSession, root: str, percents: tuple[int, ...] = (10, 25, 50, 100), threshold: float = 0.97,
+                   fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Whether more labelled images would help: heads fitted on growing parts of
+    every class, each part within the next, and compared on the same held-out rows."""
+    emb = _embeddings(spark, root)
+    kept = cut_lineage(dedup.drop_near_duplicates(emb, threshold).select("sample_id", "target"))
+    sides = splits.protect_rare_classes(kept, fraction, seed).select("sample_id", "target", "split") \
+        .withColumn("_order", seeded_hash(seed, "learning-curve", "sample_id"))
+    ranked = with_group_rank(sides, ["split", "target"], ["_order", "sample_id"], "_rank")
+    sizes = ranked.groupBy("split", "target").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = spread_lookup(ranked, sizes, ["split", "target"], ["sample_id"])
+    # the smallest of the percents whose part of the class holds the row: rank < ceil(percent * n / 100)
+    parts = [F.when(F.col("_rank") * 100 < F.col("_n") * percent, percent) for percent in sorted(percents)]
+    data = emb.join(ranked.select("sample_id", "split", F.coalesce(*parts).alias("_from")), "sample_id").cache()
+    out = output_dir(spark, "learning-curve")
+    try:
+        for percent in percents:
+            used = (F.col("split") == "train") & (F.col("_from") <= percent)
+            model = models.fit_linear_head(data.where(used), num_classes=NUM_CLASSES)
+            scored = models.score(model, data.where(used | (F.col("split") == "valid")))
+            sinks.write_table(scored.select("split", (F.col("target") == F.col("pred")).alias("right")), f"{out}/percent={percent}")
+    finally:
+        data.unpersist()
+    valid, right = F.col("split") == "valid", F.col("right").cast("int")
+    return spark.read.parquet(out).groupBy("percent").agg(
+        F.count_if(~valid).alias("n_train"), F.count_if(valid).alias("n_valid"),
+        F.avg(F.when(~valid, right)).alias("train_accuracy"), F.avg(F.when(valid, right)).alias("valid_accuracy"))
