@@ -34,6 +34,8 @@ EDIT_SHARE = 0.08
 PASSAGE = 64
 #: bytes of benchmark text that are sent to every task at once
 SLICE_CHARS = 8 << 20
+#: bytes of items and texts that are aligned at once
+ALIGN_CELLS = 1 << 20
 _CODES = LOWER_BYTE_CODES.copy()
 _CODES[SPACE] = LOWER_BYTE_CODES[32]
 _PACE = np.uint64(0x9E3779B97F4A7C15)
@@ -96,8 +98,9 @@ class Items:
         return at[whole], self.item[entry[whole]], self.place[entry[whole]]
 
     def regions(self, data: np.ndarray, offsets: np.ndarray, at: np.ndarray, item: np.ndarray,
-                place: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(text, item, first byte) of every band that reaches the bound."""
+                place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, item and first byte of every band that reaches the bound. Of two
+        such bands that overlap, the first is enough: its alignment covers both."""
         diagonal = at - place
         length = np.array([len(t) for t in self.texts])
         budget = edit_budget(length)
@@ -105,16 +108,21 @@ class Items:
         bound = length + 1 - Q - Q * budget
         below = length // width + 2  # bands before the first byte of the data
         span = np.int64(len(data) + int(below.max(initial=0)) + 2)
-        found = set()
+        found = []
         for shift in (0, 1):
             moved = shift * (budget + 1)
             band = (diagonal + moved[item]) // width[item] + below[item]
             _, first, counts = np.unique(item * span + band, return_index=True, return_counts=True)
-            for i in first[counts >= bound[item[first]]]:
-                number = int(item[i])
-                found.add((number, int((band[i] - below[number]) * width[number] - moved[number]), int(at[i])))
-        for number, start, seen in sorted(found):
-            yield int(np.searchsorted(offsets, seen, side="right") - 1), number, start
+            first = first[counts >= bound[item[first]]]
+            number = item[first]
+            text = np.searchsorted(offsets, at[first], side="right") - 1
+            found.append(np.stack([text, number, (band[first] - below[number]) * width[number] - moved[number]]))
+        found = np.concatenate(found, axis=1)
+        text, number, start = found[:, np.lexsort(found[::-1])]
+        follows = (np.diff(text, prepend=-1) == 0) & (np.diff(number, prepend=-1) == 0) & (np.diff(start, prepend=0) == budget[number] + 1)
+        place = np.arange(len(text))
+        keep = (place - np.maximum.accumulate(np.where(follows, 0, place))) % 2 == 0
+        return text[keep], number[keep], start[keep]
 
 
 def banded_edits(item: np.ndarray, passage: np.ndarray, width: int) -> tuple[int, int]:
@@ -134,6 +142,45 @@ def banded_edits(item: np.ndarray, passage: np.ndarray, width: int) -> tuple[int
     return int(row[end]), min(len(passage), len(item) + end)
 
 
+def _whole_items(data: np.ndarray, offsets: np.ndarray, items: Items, text: np.ndarray, item: np.ndarray,
+                 start: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """(text, item, end in the data, edits) of the regions that hold their item
+    within its budget. Items of one budget, whose lengths are close, advance
+    together, and a region is given up as soon as it needs more edits."""
+    length = np.array([len(t) for t in items.texts])[item]
+    budgets = edit_budget(length)
+    order = np.argsort(budgets, kind="stable")
+    groups = np.split(order, np.flatnonzero(np.diff(budgets[order])) + 1) if len(order) else []
+    for group in groups:
+        budget = int(budgets[group[0]])
+        steps = np.arange(4 * budget + 4)
+        size = int(length[group].max())
+        for some in np.split(group, range(ALIGN_CELLS // (size + len(steps)) + 1, len(group), ALIGN_CELLS // (size + len(steps)) + 1)):
+            wanted = np.full((len(some), size), -2, np.int16)
+            for row, number in zip(wanted, item[some]):
+                row[:len(items.texts[number])] = _LETTERS[items.texts[number]]
+            # nothing stands before the text, but a passage at its start may lose letters and move there
+            begin = start[some] - budget
+            stop = np.minimum(offsets[text[some] + 1], start[some] + length[some] + 4 * budget + 4)
+            where = begin[:, None] + np.arange(size + len(steps))
+            inside = (where >= offsets[text[some]][:, None]) & (where < stop[:, None])
+            found = np.where(inside, _LETTERS[data[np.clip(where, 0, len(data) - 1)]], -1).astype(np.int16)
+            edits = np.zeros((len(some), len(steps)), np.int64)  # edits[d]: the item so far against the data up to d bytes further
+            for i in range(size):
+                best = edits + (found[:, i:i + len(steps)] != wanted[:, i:i + 1])
+                best[:, :-1] = np.minimum(best[:, :-1], edits[:, 1:] + 1)  # a byte of the item is missing in the data
+                edits = np.minimum.accumulate(best - steps, axis=1) + steps  # extra bytes in the data
+                least = edits.min(axis=1)
+                for row in np.flatnonzero((length[some] == i + 1) & (least <= budget)):
+                    one, end = some[row], i + 1 + int(edits[row].argmin())
+                    yield int(text[one]), int(item[one]), int(min(stop[row], begin[row] + end)), int(least[row])
+                alive = (least <= budget) & (length[some] > i + 1)
+                if 4 * alive.sum() < 3 * len(some) or not alive.any():
+                    some, wanted, found, edits, begin, stop = (x[alive] for x in (some, wanted, found, edits, begin, stop))
+                    if not len(some):
+                        break
+
+
 def _dense(at: np.ndarray, item: np.ndarray, place: np.ndarray) -> np.ndarray:
     """Which shared q-grams begin a stretch of ``PASSAGE`` bytes of their item that reaches the bound."""
     budget = int(edit_budget(np.array(PASSAGE)))
@@ -222,20 +269,13 @@ def _leaks(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, int]
     shared = items.shared(data, offsets)
     best: dict[tuple[int, int, int], tuple[int, int]] = {}
     known = []
-    for row, number, start in items.regions(data, offsets, *shared):
-        item = items.texts[number]
-        budget = int(edit_budget(np.array(len(item))))
-        # nothing stands before the text, but a passage at its start may lose letters and move there
-        begin, low = start - budget, max(int(offsets[row]), start - budget)
-        stop = min(int(offsets[row + 1]), start + len(item) + 4 * budget + 4)
-        passage = np.concatenate([np.full(low - begin, -1), _CODES[data[low:stop]].view(np.int64)])
-        edits, end = banded_edits(_CODES[item].view(np.int64), passage, 4 * budget + 4)
-        if edits <= budget:
-            known.append((number, begin + end - len(item) - budget, begin + end + budget))
-            end += begin - int(offsets[row])
-            key = (row, int(items.ids[number]), end)
-            value = edits, max(0, end - len(item))
-            best[key] = min(best.get(key, value), value)
+    for row, number, end, edits in _whole_items(data, offsets, items, *items.regions(data, offsets, *shared)):
+        length = len(items.texts[number])
+        budget = int(edit_budget(np.array(length)))
+        known.append((number, end - length - budget, end + budget))
+        end -= int(offsets[row])
+        key, value = (row, int(items.ids[number]), end), (edits, max(0, end - length))
+        best[key] = min(best.get(key, value), value)
     parts = [(row, int(items.ids[number]), *found) for row, number, *found in _parts(data, offsets, items, *shared, known)]
     return [(row, item_id, start, end, edits) for (row, item_id, end), (edits, start) in sorted(best.items())] + parts
 

@@ -7,9 +7,11 @@ import collections
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -446,3 +448,49 @@ def test_digest_queries_cover_the_table(spark, query):
     if query is personal_data.personal_data_report:
         assert any(r.n_email for r in rows.values())
         assert {r.base_sha256 for r in rows.values() if not r.spans} == {hashlib.sha256(b"").hexdigest()}
+
+
+def fewest_edits(item: str, text: str) -> int:
+    """Edits between ``item`` and the stretch of ``text`` most like it."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(text, 1):
+            last, row[j] = row[j], min(last + (a != b), row[j] + 1, row[j - 1] + 1)
+    return min(row)
+
+
+def test_leaks_match_brute_force(spark):
+    """Items too short to have reportable parts, in texts made up of edited copies of them."""
+    rng = random.Random(11)
+    items = ["".join(rng.choices("abcd ", k=rng.randrange(16, 63))).replace("  ", " b") for _ in range(25)]
+    items += [items[0][:30] + "".join(rng.choices("abcd", k=20)) for _ in range(10)]
+    texts = []
+    for i in range(60):
+        copy = list(rng.choice(items))
+        for _ in range(rng.randrange(5)):
+            at = rng.randrange(len(copy))
+            copy[at:at + rng.randrange(2)] = rng.choices("abcd", k=rng.randrange(2))
+        texts.append("".join(rng.choices("abcd ", k=rng.randrange(40))) + "".join(copy) + "".join(rng.choices("abcd ", k=rng.randrange(40))))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    want = {(i, j) for i, text in enumerate(texts) for j, item in enumerate(items)
+            if fewest_edits(item, text) <= int(decontamination.edit_budget(np.array(len(item))))}
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert got == want and 40 < len(want) < 200
+
+
+def test_many_items_with_one_opening_take_little_time():
+    """A thousand questions made up with the same first words, against texts that share only these."""
+    rng = random.Random(12)
+    opening = "which of the following statements about the world "
+
+    def made_up():
+        return opening + "".join(rng.choices("abcdefghij", k=30))
+
+    items = decontamination.Items.build(list(range(1000)), [made_up() for _ in range(1000)])
+    texts = [made_up() for _ in range(40)] + [bytes(items.texts[7]).decode()]
+    start = time.process_time()
+    leaks = decontamination._leaks(pa.array(texts), items)
+    assert [leak[:2] for leak in leaks] == [(40, 7)]
+    assert time.process_time() - start < 5
