@@ -71,6 +71,8 @@ class Items:
     item: np.ndarray
     place: np.ndarray
     present: np.ndarray  # by the top bits of a q-gram's hash
+    letters: np.ndarray  # of all texts in a row
+    opens: np.ndarray  # where each text starts in them
 
     @classmethod
     def build(cls, ids: list[int], texts: list[str]) -> Items:
@@ -82,7 +84,8 @@ class Items:
         order = np.argsort(every, kind="stable")
         present = np.zeros(1 << _FILTER_BITS, bool)
         present[every >> np.uint64(64 - _FILTER_BITS)] = True
-        return cls(np.array(ids, np.int64), data, every[order], item[order], place[order], present)
+        opens = np.cumsum([0, *map(len, data)])[:-1]
+        return cls(np.array(ids, np.int64), data, every[order], item[order], place[order], present, _LETTERS[np.concatenate(data)], opens)
 
     def shared(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Position, item and place in the item of every q-gram that a text shares with an item, by position."""
@@ -153,7 +156,7 @@ def _whole_items(data: np.ndarray, offsets: np.ndarray, items: Items, text: np.n
     groups = np.split(order, np.flatnonzero(np.diff(budgets[order])) + 1) if len(order) else []
     for group in groups:
         budget = int(budgets[group[0]])
-        steps = np.arange(4 * budget + 4)
+        steps = np.arange(4 * budget + 4, dtype=np.int32)
         size = int(length[group].max())
         for some in np.split(group, range(ALIGN_CELLS // (size + len(steps)) + 1, len(group), ALIGN_CELLS // (size + len(steps)) + 1)):
             wanted = np.full((len(some), size), -2, np.int16)
@@ -165,7 +168,7 @@ def _whole_items(data: np.ndarray, offsets: np.ndarray, items: Items, text: np.n
             where = begin[:, None] + np.arange(size + len(steps))
             inside = (where >= offsets[text[some]][:, None]) & (where < stop[:, None])
             found = np.where(inside, _LETTERS[data[np.clip(where, 0, len(data) - 1)]], -1).astype(np.int16)
-            edits = np.zeros((len(some), len(steps)), np.int64)  # edits[d]: the item so far against the data up to d bytes further
+            edits = np.zeros((len(some), len(steps)), np.int32)  # edits[d]: the item so far against the data up to d bytes further
             for i in range(size):
                 best = edits + (found[:, i:i + len(steps)] != wanted[:, i:i + 1])
                 best[:, :-1] = np.minimum(best[:, :-1], edits[:, 1:] + 1)  # a byte of the item is missing in the data
@@ -211,6 +214,22 @@ def _passage_edits(wanted: np.ndarray, found: np.ndarray, budget: int) -> tuple[
     return row[np.arange(len(row)), end], end - budget
 
 
+def _may_match(wanted: np.ndarray, found: np.ndarray, budget: int) -> np.ndarray:
+    """The rows that ``_passage_edits`` may find within the budget. They are
+    compared from their ends, since all begin alike, and given up early."""
+    steps = np.arange(2 * budget + 1, dtype=np.int16)
+    rows, edits = np.arange(len(wanted)), np.zeros((len(wanted), len(steps)), np.int16)
+    for i in reversed(range(wanted.shape[1])):
+        best = edits + (found[:, i:i + len(steps)] != wanted[:, i:i + 1])
+        best[:, 1:] = np.minimum(best[:, 1:], edits[:, :-1] + 1)
+        edits = np.minimum.accumulate((best + steps)[:, ::-1], axis=1)[:, ::-1] - steps
+        if i % 4 == 0:
+            alive = edits.min(axis=1) <= budget
+            if 4 * alive.sum() < 3 * len(rows) or i == 0:
+                rows, edits, wanted, found = rows[alive], edits[alive], wanted[alive], found[alive]
+    return rows
+
+
 def _parts(data: np.ndarray, offsets: np.ndarray, items: Items, at: np.ndarray, item: np.ndarray, place: np.ndarray,
            known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int, int]]:
     """(text, item, start, end, edits) of the parts of items in the texts,
@@ -229,14 +248,15 @@ def _parts(data: np.ndarray, offsets: np.ndarray, items: Items, at: np.ndarray,
     first = np.flatnonzero(_dense(at, item, place) & (place + PASSAGE <= length[item]))
     at, item, place = at[first], item[first], place[first]
     text = np.searchsorted(offsets, at, side="right") - 1
-    edits, longer = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+    edits, longer = np.full(len(at), budget + 1), np.zeros(len(at), np.int64)
     for i in range(0, len(at), 4096):
         some = slice(i, i + 4096)
-        wanted = np.stack([_LETTERS[items.texts[n][p:p + PASSAGE]] for n, p in zip(item[some], place[some])])
+        wanted = items.letters[(items.opens[item[some]] + place[some])[:, None] + np.arange(PASSAGE)]
         where = at[some, None] + np.arange(-budget, PASSAGE + budget)
         inside = (where >= at[some, None]) & (where < offsets[text[some] + 1][:, None])
-        found = np.where(inside, _LETTERS[data[np.clip(where, 0, len(data) - 1)]], -1)
-        edits[some], longer[some] = _passage_edits(wanted, found, budget)
+        found = np.where(inside, _LETTERS[data[np.clip(where, 0, len(data) - 1)]], np.int16(-1))
+        rows = _may_match(wanted, found, budget)
+        edits[i + rows], longer[i + rows] = _passage_edits(wanted[rows], found[rows], budget)
     right = np.flatnonzero(edits <= budget)
     right = right[np.lexsort((place[right], at[right], item[right], text[right]))]
     runs: list[list[int]] = []  # text, item, start, end, place of the start, end in the item, lowest, highest and last diagonal
