@@ -1,12 +1,9 @@
 """Exact top-k search by inner product, without an index.
 
-Every query is scored against every candidate, in blocks. No scores are kept.
-Each round counts them in a histogram per query over the range that must hold
-its k-th best score, then narrows that range to one bin. Once a bin is a single
-score, one last pass keeps what reaches it. A block reports only its highest
-bins that cover k scores, because lower ones cannot hold the k-th best of all,
-and of equal scores only the k smallest ids. A vector that half of the table
-repeats therefore never fills a task or a result.
+Every query is scored against every candidate, block by block. A task keeps
+only the k best candidates of each query in its block, of equal scores those
+with the smallest ids, so a vector that half of the table repeats never fills
+a task or a result. The best of all tasks are then merged per query.
 """
 
 from __future__ import annotations
@@ -18,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skora.operators.blocks import hits, in_cells, share_of, wanted_cells
 from skora.session import cut_lineage
 
-QUERY_BLOCK = 512
+QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 4096
-BIN_BITS = 10
+HELD_QUERIES = 1 << 16  # queries that one task holds
 SCORE_BITS = 62  # scores beyond +-2^62 count as that
-_BLOCK = "block int, ids binary, codes binary, low binary, need binary, width int"
+NO_SCORE = -(1 << SCORE_BITS) - 1
 
 
 def integer_codes(vectors: DataFrame, vec_id: str, embedding: str, scale: int) -> DataFrame:
@@ -40,24 +38,12 @@ def integer_codes(vectors: DataFrame, vec_id: str, embedding: str, scale: int) -
             .select("id", codes.alias("codes")))
 
 
-def _blocks(rows: DataFrame, size: int, width: int) -> tuple[DataFrame, int]:
-    """Pack rows (id, codes, low, need) into blocks of about ``size`` rows."""
-    count = max(1, -(-rows.count() // size))
-
-    def pack(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        codes = np.zeros((table.num_rows, width))
-        for i, row in enumerate(table["codes"]):
-            codes[i, :len(row)] = row.values.to_numpy(zero_copy_only=False)
-        values = [table["block"][0].as_py(), table["id"].to_numpy().astype(np.int64).tobytes(), codes.tobytes(),
-                  table["low"].to_numpy().astype(np.int64).tobytes(), table["need"].to_numpy().astype(np.int64).tobytes(),
-                  width]
-        kinds = [pa.int32(), *[pa.binary()] * 4, pa.int32()]
-        return pa.Table.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)],
-                                    ["block", "ids", "codes", "low", "need", "width"])
-
-    numbered = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count)).cast("int"))
-    return numbered.groupBy("block").applyInArrow(pack, _BLOCK), count
+def _matrix(codes: pa.ListArray, width: int) -> np.ndarray:
+    """The codes as rows of ``width`` numbers; shorter ones end in zeros."""
+    sizes = np.diff(codes.offsets.to_numpy())
+    out = np.zeros((len(codes), width))
+    out[np.arange(width) < sizes[:, None]] = codes.flatten().to_numpy()
+    return out
 
 
 def _scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
@@ -79,59 +65,63 @@ def _scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     return out
 
 
-def _scored(queries: DataFrame, n_queries: int, candidates: DataFrame, n_candidates: int,
-            keep: Callable[..., tuple[np.ndarray, np.ndarray, np.ndarray]], schema: str) -> DataFrame:
-    """Score all pairs of blocks and keep what ``keep`` selects from each."""
-    left = queries.select(*[F.col(c).alias(f"q_{c}") for c in ("block", "ids", "codes", "low", "need", "width")],
-                          F.explode(F.sequence(F.lit(0), F.lit(n_candidates - 1))).alias("c_block"))
-    right = candidates.select(F.col("block").alias("c_block"), F.col("ids").alias("c_ids"), F.col("codes").alias("c_codes"),
-                              F.explode(F.sequence(F.lit(0), F.lit(n_queries - 1))).alias("q_block"))
-    names = [f.split()[0] for f in schema.split(", ")]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _Best:
+    """The k best candidates seen so far of each query of a block."""
+
+    def __init__(self, ids: np.ndarray, codes: np.ndarray, k: int):
+        self.ids, self.codes, self.k = ids, codes, k
+        self.score = np.full((len(ids), k), NO_SCORE)
+        self.found = np.zeros((len(ids), k), np.int64)
+
+    def add(self, ids: np.ndarray, codes: np.ndarray) -> None:
+        scores = _scores(self.codes, codes)
+        least = self.score[:, -1]
+        if len(ids) > self.k + 1 and (least == NO_SCORE).any():
+            # one more than k, as the query itself may be among them
+            at = len(ids) - self.k - 1
+            least = np.maximum(least, np.partition(scores, at, axis=1)[:, at])
+        query, at = hits(scores >= least[:, None])
+        other = self.ids[query] != ids[at]
+        query, at = query[other], at[other]
+        if not len(query):
+            return
+        old, slot = np.nonzero(self.score != NO_SCORE)
+        value = np.concatenate([self.score[old, slot], scores[query, at]])
+        found = np.concatenate([self.found[old, slot], ids[at]])
+        query = np.concatenate([old, query])
+        order = np.lexsort((found, -value, query))
+        query, value, found = query[order], value[order], found[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        kept = rank < self.k
+        self.score[query[kept], rank[kept]] = value[kept]
+        self.found[query[kept], rank[kept]] = found[kept]
+
+    def rows(self) -> pa.RecordBatch:
+        query, slot = np.nonzero(self.score != NO_SCORE)
+        return pa.RecordBatch.from_arrays([pa.array(self.ids[query]), pa.array(self.found[query, slot]), pa.array(self.score[query, slot])],
+                                          ["query_id", "vec_id", "score"])
+
+
+def _search(k: int, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The k best of each query among the candidates of one cell."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks: list[_Best] = []
         for batch in batches:
-            for row in batch.to_pylist():
-                width = row["q_width"]
-                q_ids, c_ids = np.frombuffer(row["q_ids"], np.int64), np.frombuffer(row["c_ids"], np.int64)
-                scores = _scores(np.frombuffer(row["q_codes"]).reshape(-1, width),
-                                 np.frombuffer(row["c_codes"]).reshape(-1, width))
-                found = keep(scores, q_ids[:, None] != c_ids[None, :], c_ids, np.frombuffer(row["q_low"], np.int64),
-                             np.frombuffer(row["q_need"], np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(q_ids[found[0]]), *map(pa.array, found[1:])], names)
-
-    return left.join(right, ["q_block", "c_block"]).mapInArrow(score, schema)
-
-
-def _histogram(shift: int) -> Callable[..., tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Counts per query and bin of 2^shift scores from ``low`` on, highest bins
-    first until they cover what the query still needs."""
-
-    def keep(scores, other, _, low, need):
-        bins = (scores - low[:, None]) >> shift
-        inside = other & (bins >= 0) & (bins < 1 << BIN_BITS)
-        query, at = np.nonzero(inside)
-        counts = np.bincount((query << BIN_BITS) + bins[query, at], minlength=len(scores) << BIN_BITS)
-        counts = counts.reshape(len(scores), -1)
-        above = np.cumsum(counts[:, ::-1], axis=1)[:, ::-1] - counts
-        query, at = np.nonzero((counts > 0) & (above < need[:, None]))
-        return query, at, counts[query, at]
-
-    return keep
-
-
-def _best(k: int) -> Callable[..., tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Scores from ``low`` on; the k first by score and id where a block has more."""
-
-    def keep(scores, other, ids, low, _):
-        query, at = np.nonzero(other & (scores >= low[:, None]))
-        value = scores[query, at]
-        order = np.lexsort((ids[at], -value, query))
-        query, at, value = query[order], at[order], value[order]
-        first = np.searchsorted(query, query)
-        chosen = np.arange(len(query)) - first < k
-        return query[chosen], ids[at[chosen]], value[chosen]
-
-    return keep
+            ids, codes, is_candidate = batch["id"].to_numpy(), _matrix(batch["codes"], width), batch["_side"].to_numpy() == 1
+            queries = np.flatnonzero(~is_candidate)
+            for start in range(0, len(queries), QUERY_BLOCK):
+                rows = queries[start:start + QUERY_BLOCK]
+                blocks.append(_Best(ids[rows], codes[rows], k))
+            candidates = np.flatnonzero(is_candidate)
+            for start in range(0, len(candidates), CANDIDATE_BLOCK):
+                rows = candidates[start:start + CANDIDATE_BLOCK]
+                for block in blocks:
+                    block.add(ids[rows], codes[rows])
+        for block in blocks:
+            yield block.rows()
+
+    return search
 
 
 def exact_top_k(vectors: DataFrame, k: int, is_query: Column, vec_id: str = "vec_id", embedding: str = "embedding",
@@ -144,31 +134,16 @@ def exact_top_k(vectors: DataFrame, k: int, is_query: Column, vec_id: str = "vec
     table gives an empty result. Shorter vectors count as padded with zeros.
     """
     rows = cut_lineage(integer_codes(vectors, vec_id, embedding, scale))
-    size = rows.agg(F.max(F.size("codes")), F.max(F.aggregate("codes", F.lit(0.0), lambda a, x: a + x * x))).first()
-    width = max(1, size[0] or 0)
-    bits = min(SCORE_BITS, int(np.log2(max(1.0, size[1] or 0.0))) + 2)  # |score| <= largest squared norm < 2^(bits-1)
-    rounds = -(-(bits + 1) // BIN_BITS)
-    shift = rounds * BIN_BITS
-    low = -(1 << min(SCORE_BITS, shift - 1))
-    candidates, n_candidates = _blocks(rows.withColumns({"low": F.lit(0).cast("long"), "need": F.lit(0).cast("long")}),
-                                       CANDIDATE_BLOCK, width)
-    candidates = cut_lineage(candidates)
-    queries = rows.where(is_query).withColumns({"low": F.lit(low).cast("long"), "need": F.lit(k).cast("long")})
-    for _ in range(rounds):
-        shift -= BIN_BITS
-        blocks, n_queries = _blocks(queries, QUERY_BLOCK, width)
-        counts = (_scored(blocks, n_queries, candidates, n_candidates, _histogram(shift), "id long, bin long, n long")
-                  .groupBy("id", "bin").agg(F.sum("n").alias("n")))
-        down = Window.partitionBy("id").orderBy(F.desc("bin"))
-        found = (counts.withColumn("above", F.sum("n").over(down) - F.col("n"))
-                 .join(queries.select("id", "need"), "id").where("above < need")
-                 .groupBy("id").agg(F.min(F.struct("bin", "above")).alias("at")))
-        # the lowest bin that is still needed holds the k-th best score
-        queries = cut_lineage(queries.join(found, "id", "left").select(
-            "id", "codes", (F.col("low") + F.coalesce(F.col("at.bin"), F.lit(0)) * (1 << shift)).alias("low"),
-            (F.col("need") - F.coalesce(F.col("at.above"), F.lit(0))).alias("need")))
-    blocks, n_queries = _blocks(queries, QUERY_BLOCK, width)
-    best = _scored(blocks, n_queries, candidates, n_candidates, _best(k), "query_id long, vec_id long, score long")
+    width, n_queries = rows.agg(F.max(F.size("codes")), F.count_if(is_query)).first()
+    query_shares = max(1, -(-n_queries // HELD_QUERIES))
+    shares = -(-wanted_cells(vectors.sparkSession) // query_shares)
+    own, first = share_of("id", shares), share_of("id", query_shares) * shares
+    queries = rows.where(is_query).select("id", "codes", F.lit(0).alias("_side"),
+                                          F.explode(F.sequence(first, first + (shares - 1))).alias("_cell"))
+    candidates = rows.select("id", "codes", F.lit(1).alias("_side"), F.explode(
+        F.sequence(own, own + shares * (query_shares - 1), F.lit(shares))).alias("_cell"))
+    best = in_cells(queries.union(candidates), query_shares * shares).select("id", "codes", "_side") \
+        .mapInArrow(_search(k, max(1, width or 0)), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

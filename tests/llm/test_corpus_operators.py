@@ -249,6 +249,20 @@ def test_top_k_matches_full_sort(spark):
     assert topk_search.exact_top_k(df.where("false"), 5, F.col("id") == 0).count() == 0
 
 
+def test_top_k_merges_shares_of_queries_without_a_join(spark, monkeypatch):
+    monkeypatch.setattr(topk_search, "HELD_QUERIES", 30)
+    vectors = np.random.default_rng(4).integers(-9, 9, (200, 4)).astype(float)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = topk_search.exact_top_k(df, 3, F.col("id") % 2 == 0, scale=1)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in found.collect()}
+    assert len(got) == 300
+    for query in range(0, 200, 2):
+        scores = vectors @ vectors[query]
+        order = [i for i in np.lexsort((np.arange(200), -scores)) if i != query][:3]
+        assert [got[query, rank] for rank in (1, 2, 3)] == [(i, scores[i]) for i in order]
+
+
 def test_near_duplicates_match_all_pairs(docs, odd, empty):
     sets = {}
     for doc_id, text, *_ in corpus():
