@@ -153,6 +153,12 @@ def test_plan_has_no_cartesian_product(spark):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_rows_are_copied_a_few_times_whatever_the_table_size():
+    assert dedup.grid_shares(500, 36) == 1
+    assert dedup.grid_shares(100_000, 36) == dedup.grid_shares(1_000_000, 36) == 9
+    assert dedup.grid_shares(8_000_000, 36) == 20
+
+
 def test_intersect_keeps_left_repeats(spark):
     rows = spark.createDataFrame([("a/1.png",), ("a/1.png",), ("b/2.png",), ("c/3.png",)], "image_path string")
     other = spark.createDataFrame([("x/y/z/a/1.png",), ("x/y/z/a/1.png",), ("x/y/z/b/2.png",), ("q/r/B/2.png",)],
