@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skora.llm.decontamination import drop_leaks
 from skora.llm.language import UNKNOWN, fit_language_model, label_languages
 from skora.llm.near_duplicates import drop_near_duplicates
-from skora.llm.packing import packed_documents
+from skora.llm.packing import training_sequences
 from skora.llm.personal_data import find_personal_data, mask_personal_data
 from skora.llm.tokens import tokenizer_file
 from skora.session import output_dir
@@ -49,8 +49,8 @@ def masked_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens."""
-    return packed_documents(docs, tokenizer_file("byte_bpe_50k.json"), 0, 2048)
+    """Sequences of up to 2048 tokens, ready for training, with the pieces they hold."""
+    return training_sequences(docs, tokenizer_file("byte_bpe_50k.json"), 0, 2048)
 
 
 STAGES = [

@@ -210,6 +210,18 @@ def packed_sequences(pieces: DataFrame, places: DataFrame) -> DataFrame:
     return rows.groupBy("sequence_id").agg(F.flatten(F.transform(ordered, lambda x: x["ids"])).alias("ids"))
 
 
+def training_sequences(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+    """All documents as packed sequences: sequence_id, the ids of the sequence,
+    and its pieces in order, each with doc_id, piece, start, length, ids_crc32 and
+    its offset. Documents may share an id."""
+    pieces = cut_lineage(token_pieces(docs, tokenizer, end_id, capacity).withColumn("_row", F.monotonically_increasing_id()))
+    places = pack(pieces.drop("ids"), capacity, "length", ["doc_id", "piece", "ids_crc32", "_row"])
+    ordered = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "start", "length", "ids_crc32", "ids")))
+    return places.join(pieces.select("_row", "ids"), "_row").groupBy("sequence_id").agg(ordered.alias("_all")).select(
+        "sequence_id", F.flatten(F.transform("_all", lambda x: x["ids"])).alias("ids"),
+        F.transform("_all", lambda x: x.dropFields("ids")).alias("pieces"))
+
+
 def pack_documents(spark: SparkSession, sf_dir: str, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:
     """Pack all documents into as few sequences of ``capacity`` ids as possible."""
     return packed_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"),

@@ -130,6 +130,21 @@ def test_packing_loses_nothing_and_wastes_little(docs, odd, empty):
     assert packing.packed_documents(empty, path, 0, 64).count() == 0
 
 
+def test_training_sequences_hold_the_tokens_of_every_document(spark):
+    texts = ["one two three " * n for n in range(1, 60)] + [None, ""]
+    rows = [(min(i, 50), text) for i, text in enumerate(texts)]  # the last documents share an id
+    path = tokenizer_file("byte_bpe_50k.json")
+    found = packing.training_sequences(spark.createDataFrame(rows, "doc_id long, text string"), path, 0, 64).collect()
+    encode = Tokenizer.from_file(path).encode
+    want = collections.Counter(x for text in texts for x in [*encode(text or "", add_special_tokens=False).ids, 0])
+    assert collections.Counter(x for row in found for x in row.ids) == want
+    for row in found:
+        assert len(row.ids) <= 64 and sum(p.length for p in row.pieces) == len(row.ids)
+        for p in row.pieces:
+            ids = np.array(row.ids[p.offset:p.offset + p.length], "<u4")
+            assert zlib.crc32(ids.tobytes()) == p.ids_crc32
+
+
 def test_histogram_packing_uses_every_length():
     rng = np.random.default_rng(1)
     histogram = np.bincount(rng.integers(1, 257, 5000), minlength=257)
