@@ -156,3 +156,11 @@ def test_halving_finds_the_best_setting_with_fewer_passes(spark):
     assert [(r.regParam, r.passes) for r in found][:2] == [(1e-4, 16), (0.3, 8)]
     assert len(found) == 4 and {r.passes for r in found[2:]} == {4}
     assert found[0].log_loss < found[1].log_loss
+
+
+def test_fits_merge_one_gradient_per_core_at_most(spark):
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(1000).repartition(50 * cores)
+    rows = models.for_fitting(many)
+    assert rows.rdd.getNumPartitions() <= cores
+    assert rows.count() == 1000
