@@ -59,6 +59,13 @@ def test_tensor_layout_and_normalisation():
     assert t[2, 3, 5] == pytest.approx((1 - 0.406) / 0.225, abs=1e-5)
 
 
+def test_tensors_hold_whole_pixel_values():
+    img = made_up_image(5, 8)
+    pixel_values = (pixels.to_tensor(img, (16, 24)) * pixels.STD[:, None, None] + pixels.MEAN[:, None, None]) * 255
+    assert np.abs(pixel_values - np.rint(pixel_values)).max() < 1e-3
+    assert np.abs(pixel_values - pixels.resize_chw(img, 16, 24)).max() < 0.501
+
+
 def test_cutmix_box_worked_example(spark):
     df = spark.createDataFrame([(0.75, 1.0, 1.0)], "lam double, cx double, cy double")
     box = ops.cutmix_box(F.col("lam"), F.col("cx"), F.col("cy"), 8, 8)
