@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from skora.functions import pixels
 from skora.functions.keys import seeded_hash, uniform
 from skora.functions.png import decode_png, encode_png
+from skora.operators.blocks import wanted_cells
 
 IMAGE_EXTENSIONS = ("jpg", "jpeg", "png", "ppm", "bmp", "pgm", "tif", "tiff", "webp")
 CHUNK_ROWS = 32
@@ -55,6 +56,13 @@ def _field(df: DataFrame, name: str) -> T.StructField:
     return df.schema[name]
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Compressed files dealt evenly over a few tasks per core. An image grows up
+    to a thousandfold when it is read, so the number of tasks that read images
+    must not follow from the few bytes of their files."""
+    return files.repartition(wanted_cells(files.sparkSession))
+
+
 # -- decoding -----------------------------------------------------------------
 
 IMAGE_FIELDS = [
@@ -399,10 +407,11 @@ def augment(images: DataFrame, id_col: str, copies: int = 2, seed: int = 42,
 
 
 def _pair_images(pairs: DataFrame, images: DataFrame, id_col: str) -> DataFrame:
-    """The pairs with the compressed files of both sides, ``content_a`` and ``content_b``."""
+    """The pairs with the compressed files of both sides, ``content_a`` and
+    ``content_b``, spread for the tasks that read them."""
     a, b = [images.select(F.col(id_col).alias(key), F.col("content").alias(name))
             for key, name in (("anchor_id", "content_a"), ("partner_id", "content_b"))]
-    return pairs.join(a, "anchor_id").join(b, "partner_id")
+    return spread(pairs.join(a, "anchor_id").join(b, "partner_id"))
 
 
 def _tensor_pairs(part: pa.RecordBatch, size: tuple[int, int]) -> tuple[pa.RecordBatch, list[tuple[np.ndarray, np.ndarray]]]:

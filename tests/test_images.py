@@ -66,6 +66,12 @@ def test_tensors_hold_whole_pixel_values():
     assert np.abs(pixel_values - pixels.resize_chw(img, 16, 24)).max() < 0.501
 
 
+def test_pairs_are_read_by_many_tasks_however_small_their_files(spark):
+    files = spark.createDataFrame([(i, b"") for i in range(40)], "sample_id long, content binary")
+    pairs = spark.createDataFrame([(i, i + 1) for i in range(39)], "anchor_id long, partner_id long")
+    assert ops._pair_images(pairs, files, "sample_id").rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_cutmix_box_worked_example(spark):
     df = spark.createDataFrame([(0.75, 1.0, 1.0)], "lam double, cx double, cy double")
     box = ops.cutmix_box(F.col("lam"), F.col("cx"), F.col("cy"), 8, 8)
