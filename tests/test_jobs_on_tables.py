@@ -115,6 +115,10 @@ def test_model_inputs_have_the_tensor_shape(spark, root001):
     assert all(list(r.shape) == [3, 224, 224] and len(r.tensor) == 150528 for r in rows)
 
 
+def test_images_are_preprocessed_by_many_tasks_however_small_their_files(spark, root001):
+    assert images.preprocess_images(spark, root001).rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_cutmix_rows_report_box_and_area(spark, root001):
     for r in images.cutmix_images(spark, root001).drop("tensor").collect():
         assert 0.1 <= r["lambda"] <= 0.9
