@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skora.llm.tokens import encoded, id_checksums, tokenizer_file
+from skora.llm.tokens import encoded, encoder, id_checksums, tokenizer_file
 from skora.operators.positions import with_position
 from skora.session import cut_lineage
 
@@ -210,16 +210,54 @@ def packed_sequences(pieces: DataFrame, places: DataFrame) -> DataFrame:
     return rows.groupBy("sequence_id").agg(F.flatten(F.transform(ordered, lambda x: x["ids"])).alias("ids"))
 
 
+def _id_type(tokenizer: str, end_id: int) -> str:
+    """Unsigned integers that hold every id: two bytes each for vocabularies up to 65,536."""
+    return "<u2" if max(encoder(tokenizer).tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
+
+
+def _with_short_ids(pieces: DataFrame, id_type: str) -> DataFrame:
+    """Rows of :func:`token_pieces` with ``ids`` as bytes, which take half the space or less on their way."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, at = batch["ids"].flatten().to_numpy().astype(id_type), batch.schema.get_field_index("ids")
+            ends = np.cumsum(batch["length"].to_numpy()) * ids.itemsize
+            short = pa.Array.from_buffers(pa.binary(), batch.num_rows, [
+                None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(ids.tobytes())])
+            yield batch.set_column(at, "ids", short)
+
+    fields = ", ".join(f"{f.name} {'binary' if f.name == 'ids' else f.dataType.simpleString()}" for f in pieces.schema)
+    return pieces.mapInArrow(shorten, fields)
+
+
+def _with_whole_ids(sequences: DataFrame, id_type: str) -> DataFrame:
+    """sequence_id, ids and pieces of rows that hold the short ids of each piece in ``_short``."""
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.frombuffer(b"".join(short), id_type) for short in batch["_short"].to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            flat = np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch["sequence_id"], pa.ListArray.from_arrays(ends, flat), batch["pieces"]],
+                                             ["sequence_id", "ids", "pieces"])
+
+    pieces = sequences.schema["pieces"].dataType.simpleString()
+    return sequences.select("sequence_id", "_short", "pieces").mapInArrow(widen, f"sequence_id long, ids array<int>, pieces {pieces}")
+
+
 def training_sequences(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """All documents as packed sequences: sequence_id, the ids of the sequence,
     and its pieces in order, each with doc_id, piece, start, length, ids_crc32 and
     its offset. Documents may share an id."""
-    pieces = cut_lineage(token_pieces(docs, tokenizer, end_id, capacity).withColumn("_row", F.monotonically_increasing_id()))
+    id_type = _id_type(tokenizer, end_id)
+    short = _with_short_ids(token_pieces(docs, tokenizer, end_id, capacity), id_type)
+    pieces = cut_lineage(short.withColumn("_row", F.monotonically_increasing_id()))
     places = pack(pieces.drop("ids"), capacity, "length", ["doc_id", "piece", "ids_crc32", "_row"])
     ordered = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "start", "length", "ids_crc32", "ids")))
-    return places.join(pieces.select("_row", "ids"), "_row").groupBy("sequence_id").agg(ordered.alias("_all")).select(
-        "sequence_id", F.flatten(F.transform("_all", lambda x: x["ids"])).alias("ids"),
+    sequences = places.join(pieces.select("_row", "ids"), "_row").groupBy("sequence_id").agg(ordered.alias("_all")).select(
+        "sequence_id", F.transform("_all", lambda x: x["ids"]).alias("_short"),
         F.transform("_all", lambda x: x.dropFields("ids")).alias("pieces"))
+    return _with_whole_ids(sequences, id_type)
 
 
 def pack_documents(spark: SparkSession, sf_dir: str, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:

@@ -145,6 +145,15 @@ def test_training_sequences_hold_the_tokens_of_every_document(spark):
             assert zlib.crc32(ids.tobytes()) == p.ids_crc32
 
 
+def test_ids_travel_in_two_bytes_where_the_vocabulary_allows(spark):
+    path = tokenizer_file("byte_bpe_50k.json")
+    assert packing._id_type(path, 0) == "<u2" and packing._id_type(path, 1 << 16) == "<u4"
+    pieces = packing.token_pieces(spark.createDataFrame([(1, "one two three"), (2, None)], "doc_id long, text string"), path, 0, 64)
+    whole = {row.doc_id: row.ids for row in pieces.collect()}
+    short = {row.doc_id: bytes(row.ids) for row in packing._with_short_ids(pieces, "<u2").collect()}
+    assert short == {key: np.array(ids, "<u2").tobytes() for key, ids in whole.items()}
+
+
 def test_histogram_packing_uses_every_length():
     rng = np.random.default_rng(1)
     histogram = np.bincount(rng.integers(1, 257, 5000), minlength=257)
