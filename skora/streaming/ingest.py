@@ -84,8 +84,10 @@ def ingest_images(files: DataFrame, manifest: DataFrame, out: str, marker: str =
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
     """The image table written by :func:`ingest_images`: one row per
-    sample_id (a file that landed twice is kept once)."""
-    rows = spark.read.parquet(f"{out}/images")
+    sample_id (a file that landed twice is kept once). Rows are compared without
+    their pixels, which are read once and not sorted."""
+    rows = spark.read.parquet(f"{out}/images").withColumns({"_file": F.col("_metadata.file_path"), "_at": F.col("_metadata.row_index")})
     latest = Window.partitionBy("sample_id").orderBy(F.desc("modification_time"), F.asc("path"), F.desc("batch"))
-    return rows.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1) \
+    older = rows.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") > 1).select("_file", "_at")
+    return rows.join(older, ["_file", "_at"], "left_anti") \
         .select("sample_id", "target", "height", "width", "channels", "data")

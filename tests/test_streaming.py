@@ -125,3 +125,14 @@ def test_image_folder_source_and_file_stream(spark, tmp_path):
                                  listed_manifest, out)
     query.awaitTermination()
     assert sorted(r.sample_id for r in ingest.read_ingested(spark, out).collect()) == list(range(6))
+
+
+def test_ingested_images_are_compared_without_their_pixels(spark, tmp_path):
+    fields = "sample_id long, target int, path string, modification_time timestamp, height int, width int, channels int, data binary"
+    for batch, rows in enumerate([[(1, "old", 1), (2, "only", 1)], [(1, "new", 2)]]):
+        spark.createDataFrame([(i, 0, "p", datetime.datetime(2024, 1, day), 1, 1, 3, text.encode()) for i, text, day in rows], fields) \
+            .write.parquet(f"{tmp_path}/images/batch={batch}")
+    found = ingest.read_ingested(spark, str(tmp_path))
+    assert {r.sample_id: bytes(r.data) for r in found.collect()} == {1: b"new", 2: b"only"} and found.count() == 2
+    below_window = found._jdf.queryExecution().optimizedPlan().toString().split("Window [")[1]
+    assert " data#" not in next(line for line in below_window.splitlines() if "Project [" in line)
