@@ -8,6 +8,7 @@ so that large tensors never pile up in one batch.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -146,6 +147,12 @@ def _coverage(size: int, factor: float) -> np.ndarray:
     return inside * factor
 
 
+@functools.lru_cache(maxsize=1024)
+def _field_shares(size: int, cells: int) -> np.ndarray:
+    """What each row adds to the means of ``cells`` equal fields; most images share a few sizes."""
+    return _coverage(size, cells / size)
+
+
 def scale(images: DataFrame, keep: list[str], factor: float) -> DataFrame:
     """Decoded images scaled by one factor, each new pixel the mean of the area
     that it covers. Sides are rounded, halves to the even number, and at least 1."""
@@ -204,8 +211,9 @@ def colour_grid(df: DataFrame, content_col: str = "content", cells: int = 8) ->
         image = decode_png(blob)
         if image is None:
             return None
-        rows, columns = (_coverage(side, cells / side) for side in image.shape[:2])
-        return np.einsum("yi,xj,ijc->yxc", rows, columns, image, optimize=True) / 255
+        height, width, channels = image.shape
+        rows, columns = (_field_shares(side, cells) for side in (height, width))
+        return columns @ (rows @ image.reshape(height, -1).astype(np.float64)).reshape(cells, width, channels) / 255
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -66,6 +66,11 @@ def test_tensors_hold_whole_pixel_values():
     assert np.abs(pixel_values - pixels.resize_chw(img, 16, 24)).max() < 0.501
 
 
+def test_shares_of_fields_are_worked_out_once_per_size():
+    shares = ops._field_shares(60, 8)
+    assert np.allclose(shares.sum(axis=1), 1) and ops._field_shares(60, 8) is shares
+
+
 def test_pairs_are_read_by_many_tasks_however_small_their_files(spark):
     files = spark.createDataFrame([(i, b"") for i in range(40)], "sample_id long, content binary")
     pairs = spark.createDataFrame([(i, i + 1) for i in range(39)], "anchor_id long, partner_id long")
