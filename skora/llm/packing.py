@@ -167,11 +167,13 @@ def pack(pieces: DataFrame, capacity: int, length: str, keys: list[str]) -> Data
     return fixed.select(*pieces.columns, "_position").mapInArrow(place, f"{fields}, sequence_id long, offset long")
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, id_type: str | None = None) -> DataFrame:
     """doc_id, piece, start, length, ids_crc32 and ids of each document's pieces.
 
     A document is its ids and ``end_id``; a null text is an empty document.
     Longer documents are cut so that only piece 0 may be shorter than ``capacity``.
+    With ``id_type`` the ids are bytes of that integer type, made in the same Python
+    worker: a second one beside it would double the memory that a task takes.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,14 +186,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
             begin = np.where(piece == 0, 0, short[row] + (piece - 1) * capacity)
             length = np.where(piece == 0, short[row], capacity)
             bounds = np.append(starts[row] + begin, len(ids))
-            yield pa.RecordBatch.from_arrays(
+            found = pa.RecordBatch.from_arrays(
                 [rows["doc_id"].cast(pa.int64()).take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(begin),
                  pa.array(length), pa.array(id_checksums(ids, bounds)),
                  pa.ListArray.from_arrays(bounds.astype(np.int32), ids)],
                 ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+            yield _shortened(found, id_type) if id_type else found
 
     return docs.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
+        cut, f"doc_id long, piece int, start long, length long, ids_crc32 long, ids {'binary' if id_type else 'array<int>'}")
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
@@ -215,19 +218,19 @@ def _id_type(tokenizer: str, end_id: int) -> str:
     return "<u2" if max(encoder(tokenizer).tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4"
 
 
-def _with_short_ids(pieces: DataFrame, id_type: str) -> DataFrame:
-    """Rows of :func:`token_pieces` with ``ids`` as bytes, which take half the space or less on their way."""
+def _shortened(pieces: pa.RecordBatch, id_type: str) -> pa.RecordBatch:
+    """The batch with ``ids`` as bytes, which take half the space or less on their way."""
+    ids, at = pieces["ids"].flatten().to_numpy().astype(id_type), pieces.schema.get_field_index("ids")
+    ends = np.cumsum(pieces["length"].to_numpy()) * ids.itemsize
+    short = pa.Array.from_buffers(pa.binary(), pieces.num_rows, [
+        None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(ids.tobytes())])
+    return pieces.set_column(at, "ids", short)
 
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, at = batch["ids"].flatten().to_numpy().astype(id_type), batch.schema.get_field_index("ids")
-            ends = np.cumsum(batch["length"].to_numpy()) * ids.itemsize
-            short = pa.Array.from_buffers(pa.binary(), batch.num_rows, [
-                None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(ids.tobytes())])
-            yield batch.set_column(at, "ids", short)
 
+def _with_short_ids(pieces: DataFrame, id_type: str) -> DataFrame:
+    """Rows of :func:`token_pieces` that hold whole ids, with their ids as bytes."""
     fields = ", ".join(f"{f.name} {'binary' if f.name == 'ids' else f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.mapInArrow(shorten, fields)
+    return pieces.mapInArrow(lambda batches: (_shortened(batch, id_type) for batch in batches), fields)
 
 
 def _with_whole_ids(sequences: DataFrame, id_type: str) -> DataFrame:
@@ -250,7 +253,7 @@ def training_sequences(docs: DataFrame, tokenizer: str, end_id: int, capacity: i
     and its pieces in order, each with doc_id, piece, start, length, ids_crc32 and
     its offset. Documents may share an id."""
     id_type = _id_type(tokenizer, end_id)
-    short = _with_short_ids(token_pieces(docs, tokenizer, end_id, capacity), id_type)
+    short = token_pieces(docs, tokenizer, end_id, capacity, id_type)
     pieces = cut_lineage(short.withColumn("_row", F.monotonically_increasing_id()))
     places = pack(pieces.drop("ids"), capacity, "length", ["doc_id", "piece", "ids_crc32", "_row"])
     ordered = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "start", "length", "ids_crc32", "ids")))

@@ -31,6 +31,7 @@ from skora.llm import (
     topk_search,
 )
 from skora.llm.tokens import Encoder, tokenizer_file
+from skora.session import cut_lineage
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 VOCABULARY = [a + b + c for a in ("ka", "mo", "ti", "su") for b in ("ra", "ne", "lo", "vi") for c in ("", "n", "st", "m")]
@@ -154,6 +155,19 @@ def test_ids_travel_in_two_bytes_where_the_vocabulary_allows(spark):
     assert short == {key: np.array(ids, "<u2").tobytes() for key, ids in whole.items()}
 
 
+def test_ids_are_made_and_shortened_in_one_python_worker(spark, monkeypatch):
+    plans = []
+
+    def kept(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(packing, "cut_lineage", kept)
+    docs = spark.createDataFrame([(1, "one two three"), (2, None)], "doc_id long, text string")
+    assert packing.training_sequences(docs, tokenizer_file("byte_bpe_50k.json"), 0, 64).count() == 1
+    assert [plan.count("MapInArrow") for plan in plans] == [1]
+
+
 def test_histogram_packing_uses_every_length():
     rng = np.random.default_rng(1)
     histogram = np.bincount(rng.integers(1, 257, 5000), minlength=257)
