@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skora.operators.models import linear_head, vectorize
+from skora.operators.models import fit_linear_head, vectorize
 
 CELLS = 8
 
@@ -20,7 +20,7 @@ def fit_image_classifier(grids: DataFrame, label_col: str = "target", max_iter:
     that these rows hold can be predicted."""
     rows = grids.where(F.col("grid").isNotNull() & F.col(label_col).isNotNull())
     classes = StringIndexer(inputCol=label_col, outputCol="label", stringOrderType="alphabetAsc").fit(rows)
-    head = linear_head(max_iter).fit(classes.transform(vectorize(rows, "grid")))
+    head = fit_linear_head(classes.transform(rows), "label", "grid", max_iter, num_classes=len(classes.labels))
     return PipelineModel([head, IndexToString(inputCol="prediction", outputCol="_class", labels=classes.labels)])
 
 
