cutmix_images: pick the files of the pairs before moving them

Symptom: cutmix_images shuffled four times the bytes it read, because every labelled image file was moved once for the anchors and once for the partners.
Evidence: two shuffles of 32 MB each by sample_id, of which the joins with the pairs kept 6 MB each.
Fix: semi joins with the ids of the pairs come first; Spark runs them on the manifest, before the files are joined and moved. mixup_images shares this step.
Effect: at 1 GB of input CPU 3333 -> 3535 s, shuffle 1.34 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 94 -> 111 s, peak JVM execution memory of a task 105 -> 103 MB; at 6 GB of input CPU 17742 -> 17495 s, shuffle 8.12 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 572 -> 513 s, peak JVM execution memory of a task 110 -> 109 MB; with hot keys, at 1 GB of input CPU 3417 -> 3194 s, shuffle 1.34 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 96 -> 96 s, peak JVM execution memory of a task 105 -> 103 MB.

@@ -416,8 +416,9 @@ def augment(images: DataFrame, id_col: str, copies: int = 2, seed: int = 42,
 
 def _pair_images(pairs: DataFrame, images: DataFrame, id_col: str) -> DataFrame:
     """The pairs with the compressed files of both sides, ``content_a`` and
-    ``content_b``, spread for the tasks that read them."""
-    a, b = [images.select(F.col(id_col).alias(key), F.col("content").alias(name))
+    ``content_b``, spread for the tasks that read them. Few images are in a pair:
+    the semi joins pick these by id before any file is moved to its pair."""
+    a, b = [images.select(F.col(id_col).alias(key), F.col("content").alias(name)).join(pairs.select(key), key, "left_semi")
             for key, name in (("anchor_id", "content_a"), ("partner_id", "content_b"))]
     return spread(pairs.join(a, "anchor_id").join(b, "partner_id"))
 

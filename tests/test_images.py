@@ -1,5 +1,7 @@
 """Image codec, pixel helpers and image-table jobs on small made-up images."""
 
+import itertools
+import re
 import struct
 import zlib
 
@@ -77,6 +79,29 @@ def test_pairs_are_read_by_many_tasks_however_small_their_files(spark):
     assert ops._pair_images(pairs, files, "sample_id").rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
 
 
+def test_only_files_of_pairs_are_joined_and_moved(spark, tmp_path):
+    spark.createDataFrame([(i, f"{i}.png") for i in range(40)], "sample_id long, path string").write.parquet(f"{tmp_path}/list")
+    spark.createDataFrame([(f"{i}.png", b"") for i in range(40)], "path string, content binary").write.parquet(f"{tmp_path}/files")
+    files = spark.read.parquet(f"{tmp_path}/list").join(spark.read.parquet(f"{tmp_path}/files"), "path")
+    pairs = spark.createDataFrame([(1, 2)], "anchor_id long, partner_id long")
+    plan = ops._pair_images(pairs, files, "sample_id")._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    semi = [i for i, line in enumerate(plan) if "Join LeftSemi" in line]
+    assert len(semi) == 2
+    for i in semi:
+        depth = plan[i].index("Join")
+        below = itertools.takewhile(lambda line: re.search(r"\w", line).start() > depth, plan[i + 1:])
+        assert "content" not in "".join(below)
+
+
+def test_pairs_keep_repeats_and_drop_unknown_ids(spark):
+    files = spark.createDataFrame([(1, b"a"), (2, b"b"), (2, b"c"), (3, None), (None, b"d"), (4, b"e")], "sample_id long, content binary")
+    pairs = spark.createDataFrame([(1, 2), (1, 2), (1, 3), (2, 2), (None, 1), (1, None), (4, 9)], "anchor_id long, partner_id long")
+    found = [(r.anchor_id, r.partner_id, r.content_a and bytes(r.content_a), r.content_b and bytes(r.content_b))
+             for r in ops._pair_images(pairs, files, "sample_id").collect()]
+    assert sorted(found, key=str) == sorted(
+        2 * [(1, 2, b"a", b"b"), (1, 2, b"a", b"c")] + [(1, 3, b"a", None)] + [(2, 2, x, y) for x in (b"b", b"c") for y in (b"b", b"c")], key=str)
+
+
 def test_cutmix_box_worked_example(spark):
     df = spark.createDataFrame([(0.75, 1.0, 1.0)], "lam double, cx double, cy double")
     box = ops.cutmix_box(F.col("lam"), F.col("cx"), F.col("cy"), 8, 8)
