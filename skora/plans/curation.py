nearest_training_images: find images listed twice by id, not by vector

Symptom: nearest_training_images shuffled every training vector twice before its search began.
Evidence: a window over the image paths moved whole rows, 27 of the 58 MB shuffled, only to find the smallest id of each path.
Fix: group ids and paths alone, then join the ids found with the vectors, which are already dealt by id.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 832 -> 456 s, shuffle 0.61 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.35 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 75 -> 147 MB; at 6 GB of input CPU 23423 -> 6970 s, shuffle 4.01 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 3.30 GB, longest task 54 -> 21 s, peak JVM execution memory of a task 117 -> 235 MB; with hot keys, at 1 GB of input CPU 1133 -> 451 s, shuffle 0.61 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.35 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 75 -> 147 MB.

@@ -244,6 +244,17 @@ def survivor_class_shift(spark: SparkSession, root: str, threshold: float = 0.97
         (F.col("after") / F.sum("after").over(whole)).alias("share_after"))
 
 
+def first_of_each_path(vectors: DataFrame, paths: DataFrame) -> DataFrame:
+    """The vectors with their ``train_path``: of those that share a path the one
+    with the smallest ``sample_id``, and every one without a path. Both tables hold
+    one row per ``sample_id``. Only ids and paths are grouped, so no vector is moved
+    by its path."""
+    listed = vectors.select("sample_id").join(paths, "sample_id", "left")
+    no_path = F.when(F.col("train_path").isNull(), F.col("sample_id"))
+    first = listed.groupBy("train_path", no_path).agg(F.min("sample_id").alias("sample_id"))
+    return vectors.join(first.select("sample_id", "train_path"), "sample_id")
+
+
 def nearest_training_images(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """For every test image the ``k`` labelled images most like it, to review
     predictions and to find test images that copy training images.
@@ -252,9 +263,7 @@ def nearest_training_images(spark: SparkSession, root: str, k: int = 3) -> DataF
     embedding.
     """
     paths = read_table(spark, root, "sketch_train").groupBy("sample_id").agg(F.min(slash_path("image_path")).alias("train_path"))
-    listed = dedup.distinct_embeddings(read_table(spark, root, "sketch_embeddings")).join(paths, "sample_id", "left")
-    again = Window.partitionBy("train_path", F.when(F.col("train_path").isNull(), F.col("sample_id")))
-    images = cut_lineage(listed.withColumn("_first", F.min("sample_id").over(again)).where("sample_id = _first").drop("_first"))
+    images = cut_lineage(first_of_each_path(dedup.distinct_embeddings(read_table(spark, root, "sketch_embeddings")), paths))
     queries = dedup.distinct_embeddings(read_table(spark, root, "test_embeddings"), "image_path")
     found = nearest_rows(queries, images, "image_path", "sample_id", k=k)
     return found.join(images.select("sample_id", "train_path", "target"), "sample_id") \

@@ -45,6 +45,16 @@ def test_nearest_training_images_match_sql(spark, root01):
     assert_matches_sql(curation.nearest_training_images(spark, root01), root01, curation.NEAREST_TRAINING_IMAGES_SQL)
 
 
+def test_images_listed_twice_count_once_and_no_vector_is_grouped(spark, tmp_path):
+    rows = [(3, [1.0]), (2, [2.0]), (5, [3.0]), (4, None), (None, [4.0]), (7, [5.0])]
+    spark.createDataFrame(rows, "sample_id long, embedding array<float>").write.parquet(f"{tmp_path}/vectors")
+    paths = spark.createDataFrame([(1, "a"), (2, "a"), (3, "a"), (4, None), (7, "b"), (None, "b")], "sample_id long, train_path string")
+    first = curation.first_of_each_path(spark.read.parquet(f"{tmp_path}/vectors"), paths)
+    assert {(r.sample_id, r.train_path) for r in first.collect()} == {(2, "a"), (5, None), (4, None), (7, "b")}
+    plan = first._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "embedding" not in plan[plan.index("Aggregate"):plan.rindex("Relation")]
+
+
 def test_gaps_match_a_direct_computation(spark):
     rng = np.random.default_rng(3)
     sides = {"mixed": (rng.integers(0, 9, 300), rng.integers(2, 12, 70)), "equal": ([1, 2, 2], [2, 1, 2, 1, 2, 2]),
