nearest_training_images: rank rows only where they can be among the best

Symptom: the search compares every test image with every training image, so its time grows faster than the tables and soon outweighs the rest.
Evidence: half of the time per pair went into ranking all rows of each block, although few rows after the first blocks can still reach the best three.
Fix: candidates are found in single precision against the similarity to beat, and ranked only when too many pass; double precision still decides.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 832 -> 456 s, shuffle 0.61 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.35 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 75 -> 147 MB; at 6 GB of input CPU 23423 -> 6970 s, shuffle 4.01 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 3.30 GB, longest task 54 -> 21 s, peak JVM execution memory of a task 117 -> 235 MB; with hot keys, at 1 GB of input CPU 1133 -> 451 s, shuffle 0.61 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.35 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 75 -> 147 MB.

@@ -15,14 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skora.functions.vectors import list_matrix, unit_rows
+from skora.operators.blocks import hits
 from skora.operators.topk import top_k_per_group
 from skora.session import output_dir
 
 #: queries sent to every task at once, and the steps in which a task compares them with its rows
 SLICE_QUERIES = 8192
 QUERY_STEP, ROW_STEP, PAIR_STEP = 1024, 2048, 1 << 16
-#: products of the same two vectors may differ by this much with their place in a matrix
-ROUNDING = 1e-9
+
+
+def _rounding(length: int) -> float:
+    """More than the products of unit vectors in single precision can be off, twice over."""
+    return (length + 4) * float(np.finfo(np.float32).eps)
 
 
 def _cosines(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -41,13 +45,18 @@ class _Best:
 
     def add(self, ids: np.ndarray, rows: np.ndarray) -> None:
         found = [(self.query, self.ids, self.similarity)]
+        single, margin = rows.astype(np.float32).T, _rounding(rows.shape[1])
         for start in range(0, len(self.queries), QUERY_STEP):
             part = self.queries[start:start + QUERY_STEP]
-            rough = part @ rows.T
+            # single precision finds the candidates, double precision decides
+            rough = part.astype(np.float32) @ single
             bar = self.least[start:start + QUERY_STEP]
-            if len(ids) > self.k:
-                bar = np.maximum(bar, np.partition(rough, len(ids) - self.k, axis=1)[:, len(ids) - self.k])
-            i, j = np.nonzero(rough >= bar[:, None] - ROUNDING)
+            near = rough >= (bar - margin).astype(np.float32)[:, None]
+            if np.count_nonzero(near) > self.k * len(part):
+                # rarely after the first rows: only the best k of these rows can count
+                best = np.partition(rough, len(ids) - self.k, axis=1)[:, len(ids) - self.k]
+                near = rough >= (np.maximum(bar, best) - margin).astype(np.float32)[:, None]
+            i, j = hits(near)
             found.append((i + start, ids[j], _cosines(part, rows, i, j)))
         query, ids, similarity = map(np.concatenate, zip(*found))
         order = np.lexsort((ids, -similarity, query))

@@ -5,6 +5,8 @@ import pytest
 
 from table_checks import assert_matches_sql
 from skora.functions import pixels
+from skora.functions.vectors import unit_rows
+from skora.operators import nearest
 from skora.operators.nearest import nearest_rows
 from skora.operators.profile import distribution_gaps
 from skora.plans import curation
@@ -33,6 +35,20 @@ def test_neighbours_match_brute_force_with_ties(spark):
     assert [i for i, _ in got["q0"]] == [7, 100, 101, 102] and [i for i, _ in got["q2"]] == [0, 1, 2, 3]
 
 
+def test_rows_are_ranked_only_until_there_is_a_bar_to_reach(monkeypatch):
+    rng = np.random.default_rng(11)
+    rows, queries = (unit_rows(rng.standard_normal((n, 16))) for n in (6000, 50))
+    rows[4000:4040] = unit_rows(queries[:1] + rng.standard_normal((40, 16)) * 1e-5)  # closer together than single precision can tell
+    ranked, partition = [], np.partition
+    monkeypatch.setattr(np, "partition", lambda *a, **b: ranked.append(1) or partition(*a, **b))
+    best = nearest._Best(queries, 3)
+    for start in range(0, len(rows), 300):
+        best.add(np.arange(start, start + 300), rows[start:start + 300])
+    want = np.argsort(-(queries[:, None] * rows[None]).sum(axis=2), axis=1, kind="stable")[:, :3]
+    assert np.array_equal(best.ids.reshape(-1, 3), want)
+    assert len(ranked) <= 3
+
+
 def test_neighbours_in_small_tables(spark):
     one = spark.createDataFrame([(1, [1.0, 0.0])], "id bigint, embedding array<float>")
     none = one.where("id = 0")
