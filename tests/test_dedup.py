@@ -94,6 +94,21 @@ def test_same_label_pairs_equal_brute_force(spark, block_rows):
     assert got == want
 
 
+@pytest.mark.parametrize("sent", [0, 10_000])
+def test_vectors_are_not_moved_to_learn_the_size_of_their_group(spark, monkeypatch, sent):
+    monkeypatch.setattr(dedup, "SENT_GROUPS", sent)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = made_up_rows()
+        pairs = dedup.same_label_pairs(spark.createDataFrame([*rows, (10**6, None, rows[0][2])], SCHEMA), 0.9, block_rows=5)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert ("BroadcastHashJoin" in plan, "SortMergeJoin" in plan) == (sent > 0, sent == 0)
+        assert {(r.id_a, r.id_b) for r in pairs.collect()} == brute_force(rows[:-1], 0.9, same_label=True)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_result_does_not_depend_on_partitioning(spark):
     rows = made_up_rows()
     one = spark.createDataFrame(rows, SCHEMA).coalesce(1)
