@@ -109,6 +109,26 @@ def test_vectors_are_not_moved_to_learn_the_size_of_their_group(spark, monkeypat
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_blocks_are_compared_in_tiles(monkeypatch):
+    rng = np.random.default_rng(4)
+    unit = rng.standard_normal((50, 3))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    close, blocks = unit @ unit.T > 0.9, np.arange(50) % 2
+    monkeypatch.setattr(dedup, "TILE_ROWS", 7)
+    for lo, hi in ((0, 0), (0, 1)):
+        part = blocks <= hi if lo != hi else blocks == lo
+        at = np.flatnonzero(part)
+        i, j, _ = map(np.concatenate, zip(*dedup._unit_pairs(at, blocks[at], unit[at], lo, hi, 0.9)))
+        want = {(a, b) for a in at for b in at if a < b and close[a, b] and (lo == hi or blocks[a] != blocks[b])}
+        assert len(i) == len(want) and {tuple(sorted(x)) for x in zip(at[i], at[j])} == want
+
+
+def test_a_large_group_is_dealt_evenly(spark):
+    rows = spark.range(600).selectExpr("1 AS g", "id AS _id", "6L AS _nb", "id % 6 AS _blk")
+    packs = dedup._packed(rows, ["g"], 7, 17).groupBy("_pack").agg(F.count_distinct("_lo", "_hi").alias("n")).collect()
+    assert [r.n for r in packs] == [3] * 7  # 21 pairs of blocks
+
+
 def test_result_does_not_depend_on_partitioning(spark):
     rows = made_up_rows()
     one = spark.createDataFrame(rows, SCHEMA).coalesce(1)
